@@ -1,0 +1,43 @@
+"""Joins whose strategy is chosen from a checked size.
+
+A side is broadcast only after counting it against a row limit; larger sides go through a
+shuffle join in which the big side's rows are spread over salt buckets, so one hot key (a park
+holding a third of all rows) is split over many tasks instead of landing in one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is broadcast to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_SALT_BUCKETS = 32
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def size_checked_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
+                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                      salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+    """Equi-join ``big`` to ``small`` on the columns ``on`` (``inner`` or ``left``).
+
+    ``small`` is broadcast when it has at most ``max_broadcast_rows`` rows.  Otherwise each
+    ``big`` row gets a deterministic salt (a hash of the whole row, stable across task
+    retries) and ``small`` is replicated once per salt, so a skewed key is spread over
+    ``salt_buckets`` reducers.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
+    on = list(on)
+    if has_at_most(small, max_broadcast_rows):
+        return big.join(F.broadcast(small), on=on, how=how)
+    salted_big = big.withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return salted_big.join(salted_small, on=[*on, "_salt"], how=how).drop("_salt")

@@ -1,0 +1,69 @@
+"""Bounded-memory frequency sketch: mergeable Misra-Gries heavy hitters.
+
+Each task folds its Arrow batches into a summary of at most ``capacity`` counters (the batch's
+exact counts are merged in, then every counter is lowered by the ``capacity + 1``-th largest
+one); summaries of all tasks are then added up by one small shuffle.  An estimate never exceeds
+the true count and falls short of it by at most ``rows / (capacity + 1)``.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_SUMMARY_SCHEMA = T.StructType([
+    T.StructField("item", T.StringType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("rows", T.LongType()),
+])
+
+
+def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    lowered = counts - cut
+    return lowered[lowered > 0]
+
+
+def _summarize(column: str, capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        rows = 0
+        for pdf in batches:
+            rows += len(pdf)
+            batch = pdf[column].dropna().value_counts()
+            counters = _reduce(counters.add(batch, fill_value=0).astype("int64"), capacity)
+        yield pd.DataFrame({
+            "item": [*counters.index.astype(str), None],
+            "count": [*counters.to_numpy(dtype="int64"), 0],
+            "rows": [0] * len(counters) + [rows],
+        })
+    return run
+
+
+def heavy_hitters(df: DataFrame, column: str, support: float,
+                  error: float) -> DataFrame:
+    """Values of ``column`` holding at least ``support`` of all rows, found in one pass.
+
+    Returns ``(item, est_count)`` for every value whose estimate is at least
+    ``(support - error) * rows``: every value with ``support`` of the rows is reported, none
+    below ``support - 2 * error`` is, and each estimate is within ``error * rows`` of the
+    true count.  Memory per task is ``O(1 / error)`` counters plus one Arrow batch.
+    """
+    if not 0 < error < support:
+        raise ValueError("need 0 < error < support")
+    capacity = math.ceil(1.0 / error)
+    summaries = (df.select(F.col(column).cast("string").alias(column))
+                   .mapInPandas(_summarize(column, capacity), _SUMMARY_SCHEMA))
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("est_count"),
+                                           F.sum("rows").alias("rows"))
+    total_rows = merged.agg(F.sum("rows")).scalar()
+    return (merged.where(F.col("item").isNotNull())
+                  .where(F.col("est_count") >= F.lit(support - error) * total_rows)
+                  .select("item", "est_count"))
