@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -56,8 +56,20 @@ def assert_same_rows(spark_df, con, sql, ordered: bool = False):
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     cols = con.execute(sql).description
     assert [c[0] for c in cols] == spark_df.columns
-    key = lambda r: tuple((x is None, repr(x)) for x in r)
     if not ordered:
-        got, want = sorted(got, key=key), sorted(want, key=key)
+        got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _same(g, w), f"{g} != {w}"
+
+
+def _sort_key(row):
+    return tuple((x is None, repr(float(f"{x:.6g}")) if isinstance(x, float) else repr(x))
+                 for x in row)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
