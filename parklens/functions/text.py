@@ -46,10 +46,21 @@ def to_count(c: Column | str, strict: bool = True) -> Column:
     return c.cast("bigint") if strict else c.try_cast("bigint")
 
 
+def strip(c: Column | str) -> Column:
+    """Text with leading and trailing white space removed (tabs and line breaks included)."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def int_or_null(c: Column | str) -> Column:
     """Integer text (``07``, `` 2019 ``) as INT; anything else, or out of range, as NULL."""
     c = _col(c)
-    return F.when(c.rlike(INTEGER_TEXT), F.trim(c).try_cast("int"))
+    return F.when(c.rlike(INTEGER_TEXT), strip(c).try_cast("int"))
+
+
+def bigint_or_null(c: Column | str) -> Column:
+    """Integer text as BIGINT; anything else, or beyond BIGINT, as NULL."""
+    c = _col(c)
+    return F.when(c.rlike(INTEGER_TEXT), strip(c).try_cast("bigint"))
 
 
 def month_number(c: Column | str) -> Column:
