@@ -9,9 +9,11 @@ the true count and falls short of it by at most ``rows / (capacity + 1)``.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +61,8 @@ def heavy_hitters(df: DataFrame, column: str, support: float,
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
     capacity = math.ceil(1.0 / error)
+    # Ship this module's code with the task, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     summaries = (df.select(F.col(column).cast("string").alias(column))
                    .mapInPandas(_summarize(column, capacity), _SUMMARY_SCHEMA))
     merged = summaries.groupBy("item").agg(F.sum("count").alias("est_count"),
