@@ -20,6 +20,22 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _bare(location: str) -> str:
+    """A location without a ``file:`` scheme or trailing slash, for comparing paths."""
+    text = location.rstrip("/")
+    if text.startswith("file:"):
+        text = "/" + text[len("file:"):].lstrip("/")
+    return text
+
+
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Storage location of a registered table, if the catalog reports one."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect():
+        if row.col_name == "Location":
+            return row.data_type
+    return None
+
+
 def register_table(spark: SparkSession, name: str, schema: T.StructType | None, path: str,
                    partition_by: Sequence[str] = ()) -> DataFrame:
     """Register a Parquet folder as table ``name`` unless it exists, then refresh it.
@@ -27,7 +43,13 @@ def register_table(spark: SparkSession, name: str, schema: T.StructType | None,
     With a ``schema`` the declared shape is applied on read (partition values stay text, so
     ``007`` is not read as 7); without one the schema is taken from the files.  Partitioned
     tables have their partitions recovered from the folder, so every partition is visible.
+    A table already registered on another folder is re-registered on ``path`` (dropping an
+    unmanaged table removes only its catalog entry, never its files).
     """
+    if spark.catalog.tableExists(name):
+        current = table_location(spark, name)
+        if current is not None and _bare(current) != _bare(path):
+            spark.sql(f"DROP TABLE {_quote(name)}")
     if not spark.catalog.tableExists(name):
         columns = ""
         if schema is not None:
