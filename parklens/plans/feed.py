@@ -142,18 +142,18 @@ def run_activity_feed_changes(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB).
 
-_SQL_DOC = ('{"data":[{"id":"VARCHAR","name":"VARCHAR","parks":[{"states":"VARCHAR",'
+SQL_FEED_DOCUMENT = ('{"data":[{"id":"VARCHAR","name":"VARCHAR","parks":[{"states":"VARCHAR",'
             '"parkCode":"VARCHAR","designation":"VARCHAR","fullName":"VARCHAR","url":"VARCHAR",'
             '"name":"VARCHAR"}]}]}')
 
-_SQL_ELEMENTS = f"""
+SQL_FEED_ELEMENTS = f"""
 p AS (SELECT DISTINCT ON (response_id) * FROM activity_pages),
-u AS (SELECT *, from_json(body, '{_SQL_DOC}') AS doc FROM p
+u AS (SELECT *, from_json(body, '{SQL_FEED_DOCUMENT}') AS doc FROM p
       WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.data') = 'ARRAY'),
 e AS (SELECT response_id, fetched_at, page, unnest(doc.data) AS el FROM u)
 """
 
-_SQL_ENTRIES = _SQL_ELEMENTS + """,
+SQL_FEED_ENTRIES = SQL_FEED_ELEMENTS + """,
 x AS (SELECT response_id, fetched_at, page, el.id AS id, el.name AS name, unnest(el.parks) AS pk FROM e),
 r AS (SELECT response_id, fetched_at, page,
              NULLIF(pk.states, '') AS park_states, NULLIF(pk.parkCode, '') AS park_parkCode,
@@ -163,13 +163,13 @@ r AS (SELECT response_id, fetched_at, page,
       FROM x)
 """
 
-PARSE_ACTIVITY_PAGES_SQL = "WITH " + _SQL_ELEMENTS + """
+PARSE_ACTIVITY_PAGES_SQL = "WITH " + SQL_FEED_ELEMENTS + """
 SELECT response_id, fetched_at, page, el.id AS activity_id, el.name AS activity_name,
        CAST(COALESCE(len(el.parks), 0) AS INTEGER) AS park_count
 FROM e
 """
 
-EXTRACT_ACTIVITIES_SQL = "WITH " + _SQL_ENTRIES + """
+EXTRACT_ACTIVITIES_SQL = "WITH " + SQL_FEED_ENTRIES + """
 SELECT park_states, park_parkCode, park_designation, park_fullName, park_url, park_name, id, name
 FROM r WHERE fetched_at = (SELECT MAX(fetched_at) FROM activity_pages)
 """
@@ -191,7 +191,7 @@ SELECT fetched_at, COUNT(DISTINCT response_id) AS pages, COUNT(*) AS deliveries,
 FROM d GROUP BY fetched_at
 """
 
-ACTIVITY_FEED_CHANGES_SQL = "WITH " + _SQL_ENTRIES + """,
+ACTIVITY_FEED_CHANGES_SQL = "WITH " + SQL_FEED_ENTRIES + """,
 s AS (SELECT DISTINCT fetched_at, id, park_parkCode FROM r),
 f AS (SELECT fetched_at, LAG(fetched_at) OVER (ORDER BY fetched_at) AS prev
       FROM (SELECT DISTINCT fetched_at FROM s)),

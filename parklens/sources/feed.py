@@ -51,23 +51,29 @@ def is_usable() -> Column:
     return (F.col("http_status") == 200) & F.col("_doc.data").isNotNull()
 
 
-def usable_pages(pages: DataFrame) -> DataFrame:
-    """Usable pages, each ``response_id`` once (a redelivered page is an exact copy)."""
-    return with_document(pages.dropDuplicates(["response_id"])).where(is_usable())
+def usable_pages(pages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Usable pages, each ``response_id`` once (a redelivered page is an exact copy).
+
+    ``dedupe=False`` keeps redeliveries, for callers whose result is the same either way
+    (such as streams that de-duplicate their own output rows).
+    """
+    if dedupe:
+        pages = pages.dropDuplicates(["response_id"])
+    return with_document(pages).where(is_usable())
 
 
-def elements(pages: DataFrame) -> DataFrame:
+def elements(pages: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per ``data`` element of usable pages: page columns plus ``_el``."""
-    return usable_pages(pages).select("response_id", "fetched_at", "received_at", "page",
-                                      F.explode("_doc.data").alias("_el"))
+    return usable_pages(pages, dedupe).select("response_id", "fetched_at", "received_at", "page",
+                                              F.explode("_doc.data").alias("_el"))
 
 
-def entry_rows(pages: DataFrame) -> DataFrame:
+def entry_rows(pages: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per park entry of usable pages, as flat extract columns plus page columns.
 
     Missing fields and empty strings become NULL; all other text is kept exactly.
     """
-    parks = elements(pages).select("response_id", "fetched_at", "page",
+    parks = elements(pages, dedupe).select("response_id", "fetched_at", "page",
                                    F.col("_el.id").alias("id"), F.col("_el.name").alias("name"),
                                    F.explode("_el.parks").alias("_p"))
     return parks.select("response_id", "fetched_at", "page",

@@ -1,0 +1,58 @@
+"""A table replaced whole by each micro-batch, safe against a crash at any point.
+
+Structured Streaming's ``foreachBatch`` may run a batch again after a failure.  The table keeps
+two slot folders and a small commit log: a batch reads the committed slot, writes its result to
+the other slot, and only then appends ``(batch_id, slot)`` to the log.  A crash before the log
+append leaves the committed slot untouched and the rerun overwrites the half-written one; a
+batch already in the log is skipped.  Storage stays at two copies of the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
+                            T.StructField("slot", T.IntegerType())])
+
+
+class SlottedTable:
+    """Crash-safe, replace-whole table at ``path`` (see module docstring)."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _slot_path(self, slot: int) -> str:
+        return f"{self.path}/slot_{slot}"
+
+    @property
+    def _log_path(self) -> str:
+        return f"{self.path}/_commits"
+
+    def last_commit(self) -> tuple[int, int] | None:
+        """``(batch_id, slot)`` of the latest committed batch, or None before the first."""
+        try:
+            row = (self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
+                       .orderBy(F.col("batch_id").desc()).first())
+        except AnalysisException:
+            return None
+        return None if row is None else (row.batch_id, row.slot)
+
+    def read(self) -> DataFrame | None:
+        """The committed table, or None when nothing was committed yet."""
+        last = self.last_commit()
+        return None if last is None else self.spark.read.parquet(self._slot_path(last[1]))
+
+    def commit(self, df: DataFrame, batch_id: int) -> bool:
+        """Store ``df`` as the table's content for ``batch_id``; False if already committed."""
+        last = self.last_commit()
+        if last is not None and last[0] >= batch_id:
+            return False
+        slot = 0 if last is None else 1 - last[1]
+        df.write.mode("overwrite").parquet(self._slot_path(slot))
+        (self.spark.createDataFrame([(int(batch_id), slot)], _LOG_SCHEMA)
+             .coalesce(1).write.mode("append").parquet(self._log_path))
+        return True
