@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parklens.plans.economics import ECONOMIC_IMPACT_SQL
-from parklens.plans.feed import EXTRACT_FOLDER, extract_activities
+from parklens.plans.feed import EXTRACT_ACTIVITIES_SQL, EXTRACT_FOLDER, extract_activities
 from parklens.plans.ingest import backfill_monthly_by_year, ingest, ingest_revenue_typed
 from parklens.plans.reports import (MOST_POPULAR_PARKS_SQL, SEASONAL_PATTERN_SQL, VISIT_TREND_SQL,
                                     economic_impact, most_popular_parks, seasonal_pattern,
@@ -210,3 +210,14 @@ def main(argv: list[str] | None = None) -> int:
 
 if __name__ == "__main__":
     sys.exit(main())
+
+
+REFRESH_ALL_SQL = f"""
+WITH x AS ({EXTRACT_ACTIVITIES_SQL})
+SELECT 'activity_extract' AS dataset, 'ok' AS status, (SELECT COUNT(*) FROM x) AS row_count,
+       CAST(NULL AS VARCHAR) AS error
+UNION ALL SELECT 'activities', 'ok', (SELECT COUNT(*) FROM x), NULL
+UNION ALL SELECT 'revenue', 'ok', (SELECT COUNT(*) FROM revenue_raw), NULL
+UNION ALL SELECT 'visits_by_month', 'ok', (SELECT COUNT(*) FROM visits_monthly), NULL
+UNION ALL SELECT 'visits_by_year', 'ok', (SELECT COUNT(*) FROM visits_yearly), NULL
+"""
