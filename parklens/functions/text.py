@@ -46,21 +46,18 @@ def to_count(c: Column | str, strict: bool = True) -> Column:
     return c.cast("bigint") if strict else c.try_cast("bigint")
 
 
-def strip(c: Column | str) -> Column:
-    """Text with leading and trailing white space removed (tabs and line breaks included)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-
-
 def int_or_null(c: Column | str) -> Column:
-    """Integer text (``07``, `` 2019 ``) as INT; anything else, or out of range, as NULL."""
-    c = _col(c)
-    return F.when(c.rlike(INTEGER_TEXT), strip(c).try_cast("int"))
+    """Integer text (``07``, `` 2019 ``) as INT; anything else, or out of range, as NULL.
+
+    Spark's cast accepts exactly an optionally signed run of ASCII digits with surrounding
+    white space, so ``12.7``, ``1,000`` and ``1e3`` give NULL; no regular expression is needed.
+    """
+    return _col(c).try_cast("int")
 
 
 def bigint_or_null(c: Column | str) -> Column:
     """Integer text as BIGINT; anything else, or beyond BIGINT, as NULL."""
-    c = _col(c)
-    return F.when(c.rlike(INTEGER_TEXT), strip(c).try_cast("bigint"))
+    return _col(c).try_cast("bigint")
 
 
 def month_number(c: Column | str) -> Column:
@@ -71,8 +68,7 @@ def month_number(c: Column | str) -> Column:
 
 def grouped_int(c: Column | str) -> Column:
     """Counts such as ``242,712``: drop every comma, trim, read a signed INT, else NULL."""
-    s = F.trim(F.regexp_replace(_col(c), ",", ""))
-    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("int"))
+    return F.translate(_col(c), ",", "").try_cast("int")
 
 
 def money(c: Column | str) -> Column:
