@@ -140,49 +140,57 @@ def activity_catalog_conflicts(activities: DataFrame) -> DataFrame:
                     .where(F.size("fields") > 0))
 
 
-def deletion_variants(keys: DataFrame, max_deletions: int = 2) -> DataFrame:
-    """Every string made from ``key`` by deleting up to two characters: ``(key, variant)``.
+def deletion_variants(keys: DataFrame, max_deletions: int = 2, min_length: int = 0) -> DataFrame:
+    """Every distinct string made from ``key`` by deleting up to ``max_deletions`` (1 or 2)
+    characters, the key itself included: ``(key, variant)``.
 
     Two strings are within edit distance ``k`` only if deleting at most ``k`` characters from
-    each makes them equal, so joining on shared variants finds every such pair exactly.
+    each makes them equal, so grouping keys by shared variants finds every such pair exactly.
+    Keys shorter than ``min_length`` give no variants.  The variants of a key are built as one
+    array and de-duplicated in place, so no shuffle is needed to make them distinct; the bound
+    sits in the generator rather than in a filter, so the optimizer does not push the key
+    computation down to every source row.
     """
     if max_deletions not in (1, 2):
         raise ValueError("max_deletions must be 1 or 2")
-    n = F.char_length("key")
-    one = (keys.select("key", F.explode(F.sequence(F.lit(1), n)).alias("i"))
-               .select("key", F.expr("concat(substring(key, 1, i - 1), substring(key, i + 1))")
-                       .alias("variant")))
-    parts = [keys.select("key", F.col("key").alias("variant")), one]
-    if max_deletions == 2:
-        two = (keys.select("key", F.explode(F.sequence(F.lit(1), n)).alias("i"))
-                   .where(F.col("i") < n)
-                   .select("key", "i", F.explode(F.sequence(F.col("i") + 1, n)).alias("j"))
-                   .select("key", F.expr("concat(substring(key, 1, i - 1), "
-                                         "substring(key, i + 1, j - i - 1), substring(key, j + 1))")
-                           .alias("variant")))
-        parts.append(two)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionAll(p)
-    return out.distinct()
-
-
-def near_duplicate_pairs(keys: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Pairs ``(src, dst)`` of distinct keys, ``src < dst``, within ``max_distance`` edits."""
-    variants = deletion_variants(keys, max_distance)
-    a = variants.select(F.col("key").alias("src"), "variant")
-    b = variants.select(F.col("key").alias("dst"), "variant")
-    candidates = a.join(b, on="variant").where(F.col("src") < F.col("dst")).select("src", "dst").distinct()
+    # Each key expands into hundreds of variants; spread the keys first so the expansion runs
+    # in parallel (a small distinct-key result would otherwise be coalesced into one task).
+    keys = keys.repartition(keys.sparkSession.sparkContext.defaultParallelism, "key")
+    one = "transform(sequence(1, n), i -> concat(substring(key, 1, i - 1), substring(key, i + 1)))"
+    two = ("flatten(transform(sequence(1, n - 1), i -> transform(sequence(i + 1, n), j -> "
+           "concat(substring(key, 1, i - 1), substring(key, i + 1, j - i - 1), substring(key, j + 1)))))")
+    parts = ["array(key)", one] + ([two] if max_deletions == 2 else [])
+    variants = F.expr(f"array_distinct(concat({', '.join(parts)}))")
+    long_enough = F.col("n") >= F.greatest(F.lit(min_length), F.lit(max_deletions))
+    return (keys.withColumn("n", F.char_length("key"))
+                .select("key", F.explode(F.when(long_enough, variants)).alias("variant")))
+
+
+def near_duplicate_pairs(keys: DataFrame, max_distance: int = 2, min_length: int = 0) -> DataFrame:
+    """Pairs ``(src, dst)`` of distinct keys, ``src < dst``, within ``max_distance`` edits,
+    both at least ``min_length`` characters long.
+
+    Keys are grouped by shared deletion variant; only variants shared by two or more keys are
+    kept, and candidate pairs come from those buckets, which hold near-identical strings only.
+    """
+    buckets = (deletion_variants(keys, max_distance, min_length)
+               .groupBy("variant").agg(F.array_sort(F.collect_set("key")).alias("keys"))
+               .where(F.size("keys") >= 2))
+    candidates = (buckets.select("keys", F.posexplode("keys").alias("p", "src"))
+                         .select("src", F.explode(F.slice("keys", F.col("p") + 2, F.size("keys"))).alias("dst"))
+                         .distinct())
     return candidates.where(F.levenshtein("src", "dst", max_distance) >= 0)
 
 
 def park_name_clusters(yearly: DataFrame, monthly: DataFrame, activities: DataFrame,
                        units: DataFrame, min_length: int = 8, max_distance: int = 2) -> DataFrame:
     """Clusters of name keys linked by chains of small spelling differences."""
-    keys = (park_names(yearly, monthly, activities, units)
-            .select(name_key("name").alias("key")).distinct()
-            .where(F.char_length("key") >= min_length))
-    edges = near_duplicate_pairs(keys, max_distance)
+    # The repartition keeps the per-name aggregate: without it the optimizer folds it into the
+    # key aggregate and evaluates the key expression on every source row.
+    names = park_names(yearly, monthly, activities, units)
+    keys = (names.repartition(names.sparkSession.sparkContext.defaultParallelism)
+                 .select(name_key("name").alias("key")).distinct())
+    edges = near_duplicate_pairs(keys, max_distance, min_length)
     vertices = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
     labels = connected_components(vertices, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("int").alias("cluster_size"))
