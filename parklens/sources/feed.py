@@ -79,3 +79,12 @@ def entry_rows(pages: DataFrame, dedupe: bool = True) -> DataFrame:
     return parks.select("response_id", "fetched_at", "page",
                         *[empty_as_null(F.col(f"_p.{src}")).alias(dst) for src, dst in ENTRY_COLUMNS],
                         empty_as_null("id").alias("id"), empty_as_null("name").alias("name"))
+
+
+def read_saved_responses(spark, path: str) -> DataFrame:
+    """Saved feed responses (one JSON document per file) read with the declared schema.
+
+    Each file is one body such as a page of the feed written to storage; the result has one
+    row per file with the envelope fields and the ``data`` array.
+    """
+    return spark.read.schema(BODY_SCHEMA).option("multiLine", True).option("mode", "PERMISSIVE").json(path)

@@ -112,3 +112,15 @@ def test_rest_pages_read_in_parallel_from_files(spark):
 
 def test_mask_url_hides_credentials():
     assert mask_url("https://x.org/a?api_key=SECRET&limit=5") == "https://x.org/a?api_key=***&limit=5"
+
+
+def test_saved_responses_read_with_declared_schema(spark):
+    folder = fresh()
+    body = {"total": "1", "limit": "1", "start": "0",
+            "data": [{"id": "A1", "name": "Hiking", "parks": [{"parkCode": "abcd", "fullName": "Made Up"}]}]}
+    with open(os.path.join(folder, "page-1.json"), "w") as fh:
+        json.dump(body, fh, indent=2)
+    from parklens.sources.feed import read_saved_responses
+    df = read_saved_responses(spark, folder)
+    row = df.select(F.explode("data").alias("el")).select("el.id", F.explode("el.parks").alias("p")).first()
+    assert row.id == "A1" and row.p.parkCode == "abcd" and row.p.url is None
