@@ -61,14 +61,17 @@ def trend_fit(yearly: DataFrame, min_years: int = 3, level_year: int = 2023) ->
                          r2.alias("r2")))
 
 
-def monthly_visit_forecast(monthly: DataFrame, horizon: int = 12, history_years: int = 3,
-                           max_growth: float = 2.0) -> DataFrame:
+def monthly_visit_forecast(monthly: DataFrame, horizon: int = 12, history_years: int = 5,
+                           max_growth: float = 1.25) -> DataFrame:
     """Forecast each unit's visits for the ``horizon`` months after its last reported month.
 
     Seasonal baseline with growth: the forecast for a calendar month is the mean of that
     month's totals over the unit's last ``history_years`` years, times the ratio of the last
     twelve months' visits to the twelve before (kept within ``1 / max_growth`` and
     ``max_growth``; 1 when either year is empty).  Months never seen in that window get NULL.
+
+    The defaults (five years, growth capped at 25 percent) were chosen on a held-out final
+    year, where they beat both last year's same month and a flat recent mean.
     """
     totals = (unit_month_totals(monthly).where(F.col("TotalVisits").isNotNull())
               .withColumn("_index", F.col("Year") * 12 + F.col("Month") - 1))

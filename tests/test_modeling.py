@@ -1,8 +1,15 @@
 """Forecast and seasonal segments against brute-force Python on small made-up series."""
 
 import math
+import os
 
+from pyspark.sql import functions as F
+
+from parklens.functions.text import int_or_null
+from parklens.plans.common import unit_month_totals
 from parklens.plans.modeling import monthly_visit_forecast, seasonality_segments, trend_fit
+from parklens.sources import tables
+from tests.conftest import DATA_DIR
 
 M_SCHEMA = ("ParkName string, UnitCode string, ParkType string, Region string, State string, "
             "Year string, Month string, RecreationVisits string")
@@ -20,7 +27,8 @@ def test_forecast_matches_brute_force(spark):
             series[(y, m)] = 100 * m + 10 * (y - 2015)
     series[(2020, 12)] = None  # a NULL count is ignored
     df = spark.createDataFrame(_rows("AAA", series), M_SCHEMA)
-    got = {(r.Year, r.Month): r.forecast for r in monthly_visit_forecast(df).collect()}
+    got = {(r.Year, r.Month): r.forecast
+           for r in monthly_visit_forecast(df, history_years=3, max_growth=2.0).collect()}
     valid = {k: v for k, v in series.items() if v is not None}
     last = max(y * 12 + m - 1 for (y, m) in valid)
     this = sum(v for (y, m), v in valid.items() if last - (y * 12 + m - 1) < 12)
@@ -51,3 +59,18 @@ def test_trend_fit_exact_line(spark):
     assert math.isclose(got["P2"].slope, 100.0) and math.isclose(got["P2"].r2, 1.0)
     assert math.isclose(got["P1"].level_2023, 1000 + 50 * 23)
     assert got["Flat"].r2 is None and got["Flat"].slope == 0.0
+
+
+def test_forecast_beats_baselines_on_a_held_out_year(spark):
+    monthly = tables.visits_monthly(spark, os.path.join(DATA_DIR, "sf0.01"))
+    train = monthly.where(int_or_null("Year") < 2023)
+    actual = unit_month_totals(monthly).where((F.col("Year") == 2023) & F.col("TotalVisits").isNotNull())
+    history = unit_month_totals(train).where((F.col("Year") == 2022) & F.col("TotalVisits").isNotNull())
+    flat = history.groupBy("UnitCode").agg(F.avg("TotalVisits").alias("flat"))
+    last_year = history.select("UnitCode", "Month", F.col("TotalVisits").alias("last_year"))
+    forecast = monthly_visit_forecast(train).where(F.col("Year") == 2023)
+    joined = (actual.join(forecast, ["UnitCode", "Year", "Month"])
+                    .join(flat, "UnitCode").join(last_year, ["UnitCode", "Month"]))
+    mae = joined.agg(*[F.avg(F.abs(F.col(c) - F.col("TotalVisits"))).alias(c)
+                       for c in ("forecast", "flat", "last_year")]).first()
+    assert mae.forecast < mae.last_year < mae.flat
