@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parklens.session import storage_root
+from parklens.session import checkpoint_root, storage_root
 from parklens.sources import tables
 from parklens.sources.feed import elements, entry_rows, is_usable, with_document
 from parklens.sources.files import read_csv, write_csv, write_parquet
@@ -92,26 +92,29 @@ def fetch_pairs(pages: DataFrame) -> DataFrame:
 def activity_feed_changes(pages: DataFrame) -> DataFrame:
     """Activity-park pairs added or removed between consecutive fetches.
 
-    Each fetch's set is compared with the previous fetch's set by anti-joins on the pair; the
-    fetch sequence itself is one row per fetch, ordered in a single small window.
+    The pairs listed per fetch are computed once and checkpointed (page bodies are parsed a
+    single time).  Fetches are numbered in time order in one small window over the distinct
+    fetch times; then, per pair, the fetches listing it are ordered: a pair is added at a fetch
+    whose predecessor did not list it, and removed at the fetch after one that listed it when
+    that next fetch does not.
     """
-    pairs = fetch_pairs(pages)
-    fetches = pairs.select("fetched_at").distinct()
-    previous = (fetches.withColumn("prev_fetch", F.lag("fetched_at").over(Window.orderBy("fetched_at")))
-                       .where(F.col("prev_fetch").isNotNull()))
-    now = pairs.join(previous, on="fetched_at")
-    before = (pairs.withColumnRenamed("fetched_at", "prev_fetch")
-                   .join(previous, on="prev_fetch"))
-
-    def missing_from(a: DataFrame, b: DataFrame) -> DataFrame:
-        cond = ((a.fetched_at == b.fetched_at) & (a.id.eqNullSafe(b.id))
-                & (a.park_parkCode.eqNullSafe(b.park_parkCode)))
-        return a.join(b, cond, "left_anti")
-
-    added = missing_from(now, before).select("fetched_at", F.lit("added").alias("change"),
-                                             "id", "park_parkCode")
-    removed = missing_from(before, now).select("fetched_at", F.lit("removed").alias("change"),
-                                               "id", "park_parkCode")
+    checkpoint_root(pages.sparkSession)
+    pairs = fetch_pairs(pages).checkpoint()
+    ordinals = (pairs.select("fetched_at").distinct()
+                     .withColumn("_k", F.row_number().over(Window.orderBy("fetched_at"))))
+    last = ordinals.agg(F.max("_k")).scalar()
+    per_pair = Window.partitionBy("id", "park_parkCode").orderBy("_k")
+    listed = (pairs.join(ordinals, on="fetched_at")
+                   .withColumn("_prev", F.lag("_k").over(per_pair))
+                   .withColumn("_next", F.lead("_k").over(per_pair)))
+    added = (listed.where((F.col("_k") > 1)
+                          & (F.col("_prev").isNull() | (F.col("_prev") != F.col("_k") - 1)))
+                   .select("fetched_at", F.lit("added").alias("change"), "id", "park_parkCode"))
+    gone = (listed.where((F.col("_k") < last)
+                         & (F.col("_next").isNull() | (F.col("_next") != F.col("_k") + 1)))
+                  .select((F.col("_k") + 1).alias("_k"), "id", "park_parkCode"))
+    removed = (gone.join(ordinals, on="_k")
+                   .select("fetched_at", F.lit("removed").alias("change"), "id", "park_parkCode"))
     return added.unionByName(removed)
 
 

@@ -21,12 +21,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parklens.plans.feed import SQL_FEED_ELEMENTS, SQL_FEED_ENTRIES
 from parklens.session import checkpoint_root, storage_root
-from parklens.sources.feed import elements, entry_rows
+from parklens.sources.feed import elements
 from parklens.sources.tables import FEED_PAGE_SCHEMA
 from parklens.streaming.state import SlottedTable
 
 LATEST_COLUMNS = ["id", "name", "park_parkCode", "park_fullName", "park_states",
                   "park_designation", "park_url", "park_name", "fetched_at"]
+# Park entry field -> column of the current table, in the table's order.
+_ENTRY_SOURCES = [("parkCode", "park_parkCode"), ("fullName", "park_fullName"), ("states", "park_states"),
+                  ("designation", "park_designation"), ("url", "park_url"), ("name", "park_name")]
 _ENTRY_FIELDS = ["name", "park_fullName", "park_states", "park_designation", "park_url",
                  "park_name", "fetched_at"]
 
@@ -67,18 +70,19 @@ def land_feed_pages(pages: DataFrame, target: str, checkpoint: str, lateness: st
 
 
 def _latest_rows(batch: DataFrame) -> DataFrame:
-    """Park entries of a batch's usable pages, plus one marker row per listed element.
+    """Park entries of a batch's usable pages; an element without parks gives one marker row.
 
     The marker records that an activity was listed in a fetch even when its parks array is
-    empty, so such a listing still supersedes older fetches.
+    empty, so such a listing still supersedes older fetches.  Bodies are parsed once.
     """
-    entries = entry_rows(batch).select(*LATEST_COLUMNS, F.lit(False).alias("is_marker"))
-    markers = (elements(batch)
-               .select(F.nullif(F.col("_el.id"), F.lit("")).alias("id"),
-                       F.nullif(F.col("_el.name"), F.lit("")).alias("name"),
-                       *[F.lit(None).cast("string").alias(c) for c in LATEST_COLUMNS[2:8]],
-                       "fetched_at", F.lit(True).alias("is_marker")))
-    return entries.unionByName(markers)
+    listed = elements(batch).select(
+        "fetched_at", F.col("_el.id").alias("_id"), F.col("_el.name").alias("_name"),
+        F.explode_outer("_el.parks").alias("_p"))
+    return listed.select(
+        F.nullif(F.col("_id"), F.lit("")).alias("id"),
+        F.nullif(F.col("_name"), F.lit("")).alias("name"),
+        *[F.nullif(F.col(f"_p.{src}"), F.lit("")).alias(dst) for src, dst in _ENTRY_SOURCES],
+        "fetched_at", F.col("_p").isNull().alias("is_marker"))
 
 
 def keep_current_fetch(rows: DataFrame) -> DataFrame:
