@@ -49,12 +49,13 @@ def missing_months(monthly: DataFrame) -> DataFrame:
     rows = (monthly.where(F.col("UnitCode").isNotNull())
                    .select("UnitCode", int_or_null("Year").alias("Year"),
                            month_number("Month").alias("Month"))
-                   .where(F.col("Year").isNotNull() & F.col("Month").isNotNull())
-                   .distinct())
-    present = rows.groupBy("UnitCode", "Year").agg(F.collect_set("Month").alias("_months"))
+                   .where(F.col("Year").isNotNull() & F.col("Month").isNotNull()))
+    # Months present as a 12-bit mask: one partial aggregation, however many rows a unit has.
+    present = rows.groupBy("UnitCode", "Year").agg(F.expr("bit_or(shiftleft(1, Month))").alias("_mask"))
+    absent = F.expr("filter(sequence(1, 12), m -> (_mask & shiftleft(1, m)) = 0)")
     return (present.select("UnitCode", "Year",
-                           F.size("_months").cast("int").alias("months_present"),
-                           F.array_except(F.sequence(F.lit(1), F.lit(12)), "_months").alias("missing"))
+                           F.bit_count("_mask").cast("int").alias("months_present"),
+                           absent.alias("missing"))
                    .where(F.col("months_present") < 12))
 
 

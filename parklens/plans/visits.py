@@ -196,11 +196,14 @@ def yearly_monthly_gap(yearly: DataFrame, monthly: DataFrame) -> DataFrame:
     y = (yearly.where(F.col("ParkName").isNotNull() & F.col("Year").isNotNull())
                .groupBy("ParkName", "Year")
                .agg(F.sum(to_count("RecreationVisits")).alias("yearly_total")))
-    per_month = (monthly.where(F.col("ParkName").isNotNull() & F.col("Year").isNotNull())
-                        .groupBy("ParkName", "Year", month_number("Month").alias("_month"))
-                        .agg(F.sum(to_count("RecreationVisits")).alias("_total")))
-    m = per_month.groupBy("ParkName", "Year").agg(F.sum("_total").alias("monthly_total"),
-                                                  F.count("_month").cast("int").alias("_months"))
+    # Months present are kept as a 12-bit mask, so one partial aggregation counts them.
+    m = (monthly.where(F.col("ParkName").isNotNull() & F.col("Year").isNotNull())
+                .select("ParkName", "Year", to_count("RecreationVisits").alias("_visits"),
+                        month_number("Month").alias("_month"))
+                .groupBy("ParkName", "Year")
+                .agg(F.sum("_visits").alias("monthly_total"),
+                     F.expr("bit_count(coalesce(bit_or(shiftleft(1, _month)), 0))").cast("int")
+                      .alias("_months")))
     return (y.join(m, on=["ParkName", "Year"], how="full")
              .select("ParkName", "Year", "yearly_total", "monthly_total",
                      (F.col("yearly_total") - F.col("monthly_total")).alias("difference"),
