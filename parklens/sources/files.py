@@ -50,8 +50,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     """Write Snappy Parquet to ``path``, replacing it.
 
     With ``dynamic_partitions`` only the partitions present in ``df`` are replaced and all
-    others are left untouched.
+    others are left untouched.  A partitioned write is rebalanced on its partition columns first,
+    so each partition value is written by a few tasks (adaptive execution splits a value that
+    holds a large share of the rows and merges small ones) instead of one file per task and value.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("compression", "snappy")
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
