@@ -24,11 +24,6 @@ def total_by(df: DataFrame, keys: Sequence[str | Column], value: str = "Recreati
     return df.groupBy(*keys).agg(F.sum(to_count(value, strict)).alias(alias))
 
 
-def max_by_group(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
-    """Largest ``value`` per group."""
-    return df.groupBy(*keys).agg(F.max(value).alias(alias))
-
-
 def attach_group_total(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
     """Add the sum of ``value`` over each ``keys`` group to every row of the group.
 

@@ -136,8 +136,6 @@ SELECT Year,
 FROM r
 """
 
-INGEST_REVENUE_TYPED_SQL = SQL_CLEAN_REVENUE
-
 VISITS_VS_REVENUE_SQL = f"""
 WITH r AS ({SQL_CLEAN_REVENUE}),
 m AS (SELECT {sql_int('Year')} AS Year, {sql_sum('RecreationVisits')} AS monthly_total

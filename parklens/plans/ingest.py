@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parklens.plans.economics import INGEST_REVENUE_TYPED_SQL, clean_revenue
+from parklens.plans.economics import SQL_CLEAN_REVENUE, clean_revenue
 from parklens.session import storage_root
 from parklens.sources import tables
 from parklens.sources.catalog import register_table
@@ -97,8 +97,10 @@ def run_backfill_monthly_by_year(spark: SparkSession, root: str) -> DataFrame:
     return backfill_monthly_by_year(spark, tables.visits_monthly(spark, root), storage_root(spark))
 
 
-# Reference SQL (DuckDB): loads keep every row and value; the typed load is
-# INGEST_REVENUE_TYPED_SQL, the cleaning rules of the economic report.
+# Reference SQL (DuckDB): loads keep every row and value; the typed load applies the cleaning
+# rules of the economic report.
+
+INGEST_REVENUE_TYPED_SQL = SQL_CLEAN_REVENUE
 
 INGEST_VISITS_BY_YEAR_SQL = "SELECT ParkName, Region, State, Year, RecreationVisits FROM visits_yearly"
 INGEST_VISITS_BY_MONTH_SQL = ("SELECT ParkName, UnitCode, ParkType, Region, State, Year, Month, "
