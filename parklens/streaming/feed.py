@@ -55,16 +55,21 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
     return writer.start()
 
 
-def land_feed_pages(pages: DataFrame, target: str, checkpoint: str, lateness: str = "1 day",
+def land_feed_pages(pages: DataFrame, target: str, checkpoint: str, lateness: str | None = None,
                     available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Append each delivered response once to the Parquet table at ``target``.
 
-    A redelivery is the same row again, with the same ``received_at``; de-duplication state
-    is kept per ``response_id`` until the watermark on ``received_at`` (arrival time, so
-    non-decreasing) passes it by ``lateness``.  The file sink commits each batch atomically.
+    A redelivery is the same row again.  By default the de-duplication state keeps every
+    ``response_id`` seen (one key per response), so no delivery is ever dropped, whatever order
+    files are picked up in after a restart.  With ``lateness`` the state is bounded instead: keys
+    are kept until the watermark on ``received_at`` passes them by that delay, and deliveries
+    older than the watermark are dropped.  The file sink commits each batch atomically.
     """
-    deduped = (pages.withWatermark("received_at", lateness)
-                    .dropDuplicates(["response_id", "received_at"]))
+    if lateness:
+        deduped = (pages.withWatermark("received_at", lateness)
+                        .dropDuplicatesWithinWatermark(["response_id"]))
+    else:
+        deduped = pages.dropDuplicates(["response_id"])
     writer = deduped.writeStream.format("parquet").option("path", target).outputMode("append")
     return _start(writer, checkpoint, available_now, processing_time)
 

@@ -56,6 +56,12 @@ def test_land_feed_pages_exactly_once_across_restarts(spark, delivery_files):
     assert_same_rows(landed, duck(sf_dir()), LAND_FEED_PAGES_SQL)
 
 
+def test_land_feed_pages_keeps_deliveries_picked_up_out_of_order(spark, delivery_files):
+    # Deliveries span more than a day; files read newest first must still all land.
+    target = _run_in_two_legs(spark, delivery_files, land_feed_pages, lambda fs: list(reversed(fs)))
+    assert_same_rows(spark.read.parquet(target), duck(sf_dir()), LAND_FEED_PAGES_SQL)
+
+
 def test_feed_latest_is_order_independent(spark, delivery_files):
     expected_sql = ACTIVITY_FEED_LATEST_SQL
     for order in (None, lambda fs: list(reversed(fs))):
