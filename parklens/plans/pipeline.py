@@ -19,6 +19,7 @@ import argparse
 import re
 import sys
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,36 +63,44 @@ def safe_message(error: BaseException, limit: int = 500) -> str:
 Loader = Callable[[], DataFrame]
 
 
-def refresh_all(spark: SparkSession, sources: Mapping[str, Loader], storage: str) -> DataFrame:
+def refresh_all(spark: SparkSession, sources: Mapping[str, Loader], storage: str,
+                concurrency: int = 3) -> DataFrame:
     """Run every load of a refresh and return one status row per dataset.
 
     ``sources`` maps ``activity_pages``, ``revenue_raw``, ``visits_monthly`` and
     ``visits_yearly`` to functions that read them, so that a missing input fails only its own
-    load.  ``row_count`` is the number of rows stored; ``error`` never contains credentials.
+    load.  Independent loads run as concurrent Spark jobs (``concurrency`` at a time); the
+    activity load follows the extract it reads.  ``row_count`` is the number of rows stored;
+    ``error`` never contains credentials.
     """
-    results: list[tuple] = []
 
-    def attempt(name: str, load: Loader) -> bool:
+    def attempt(name: str, load: Loader) -> tuple:
         try:
             stored = load()
-            results.append((name, "ok", stored.count(), None))
-            return True
+            return (name, "ok", stored.count(), None)
         except Exception as error:  # each load's failure is reported, not raised
-            results.append((name, "failed", None, safe_message(error)))
-            return False
+            return (name, "failed", None, safe_message(error))
 
-    extracted = attempt("activity_extract",
-                        lambda: extract_activities(spark, sources["activity_pages"](), storage))
-    if extracted:
+    def feed_chain() -> list[tuple]:
+        extract = attempt("activity_extract",
+                          lambda: extract_activities(spark, sources["activity_pages"](), storage))
+        if extract[1] != "ok":
+            return [extract, ("activities", "failed", None, "skipped: the activity extract failed")]
         landing = f"{storage.rstrip('/')}/raw/{EXTRACT_FOLDER}"
-        attempt("activities",
-                lambda: ingest(spark, read_csv(spark, landing, ACTIVITIES.schema), ACTIVITIES, storage))
-    else:
-        results.append(("activities", "failed", None, "skipped: the activity extract failed"))
-    attempt("revenue", lambda: ingest(spark, sources["revenue_raw"](), REVENUE_RAW, storage,
-                                      register=False))
-    attempt("visits_by_month", lambda: ingest(spark, sources["visits_monthly"](), VISITS_BY_MONTH, storage))
-    attempt("visits_by_year", lambda: ingest(spark, sources["visits_yearly"](), VISITS_BY_YEAR, storage))
+        return [extract, attempt("activities", lambda: ingest(
+            spark, read_csv(spark, landing, ACTIVITIES.schema), ACTIVITIES, storage))]
+
+    loads = [
+        feed_chain,
+        lambda: [attempt("revenue", lambda: ingest(spark, sources["revenue_raw"](), REVENUE_RAW,
+                                                   storage, register=False))],
+        lambda: [attempt("visits_by_month",
+                         lambda: ingest(spark, sources["visits_monthly"](), VISITS_BY_MONTH, storage))],
+        lambda: [attempt("visits_by_year",
+                         lambda: ingest(spark, sources["visits_yearly"](), VISITS_BY_YEAR, storage))],
+    ]
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        results = [row for rows in pool.map(lambda run: run(), loads) for row in rows]
     return spark.createDataFrame(results, STATUS_SCHEMA)
 
 
