@@ -210,6 +210,42 @@ def yearly_monthly_gap(yearly: DataFrame, monthly: DataFrame) -> DataFrame:
                      F.coalesce(F.col("_months"), F.lit(0)).alias("months_reported")))
 
 
+def region_visit_trend(yearly: DataFrame) -> DataFrame:
+    """Year-over-year change of each region's visits against the calendar year before.
+
+    Totals per Region and integer Year (NULL regions and non-integer years ignored); the
+    change and percent change are NULL when the year before is absent (or zero, for percent).
+    """
+    rows = (yearly.where(F.col("Region").isNotNull())
+                  .select("Region", int_or_null("Year").alias("Year"),
+                          to_count("RecreationVisits").alias("_visits"))
+                  .where(F.col("Year").isNotNull()))
+    totals = rows.groupBy("Region", "Year").agg(F.sum("_visits").alias("total_visits"))
+    with_prev = with_calendar_previous(totals, ["Region"], "Year", "total_visits", "prev_total")
+    change = F.col("total_visits") - F.col("prev_total")
+    return with_prev.select("Region", "Year", "total_visits", "prev_total", change.alias("change"),
+                            F.try_divide(change.cast("double") * 100.0, F.col("prev_total").cast("double"))
+                             .alias("pct_change"),
+                            trend_label(change).alias("Trend"))
+
+
+def monthly_yoy_change(monthly: DataFrame) -> DataFrame:
+    """Change of each unit's monthly total against the same month of the year before.
+
+    Comparing a month with itself a year earlier removes the seasonal swing that month-over-
+    month changes carry.  The window holds one unit's totals for one calendar month.
+    """
+    totals = unit_month_totals(monthly)
+    with_prev = with_calendar_previous(totals, ["UnitCode", "Month"], "Year", "TotalVisits",
+                                       "prev_year_visits")
+    change = F.col("TotalVisits") - F.col("prev_year_visits")
+    return with_prev.select("UnitCode", "Year", "Month", "TotalVisits", "prev_year_visits",
+                            change.alias("change"),
+                            F.try_divide(change.cast("double") * 100.0,
+                                         F.col("prev_year_visits").cast("double")).alias("pct_change"),
+                            trend_label(change).alias("Trend"))
+
+
 # Jobs over the tables stored under a root folder.
 
 def run_region_year_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -268,6 +304,14 @@ def run_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     return monthly_trend(tables.visits_monthly(spark, root))
 
 
+def run_region_visit_trend(spark: SparkSession, root: str) -> DataFrame:
+    return region_visit_trend(tables.visits_yearly(spark, root))
+
+
+def run_monthly_yoy_change(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_yoy_change(tables.visits_monthly(spark, root))
+
+
 def run_yearly_monthly_gap(spark: SparkSession, root: str) -> DataFrame:
     return yearly_monthly_gap(tables.visits_yearly(spark, root), tables.visits_monthly(spark, root))
 
@@ -421,3 +465,29 @@ SELECT COALESCE(y.ParkName, m.ParkName) AS ParkName, COALESCE(y.Year, m.Year) AS
        COALESCE(m.months, 0) AS months_reported
 FROM y FULL OUTER JOIN m ON y.ParkName = m.ParkName AND y.Year = m.Year
 """
+
+_TREND_SQL = ("CASE WHEN change IS NULL THEN 'No Data' WHEN change > 0 THEN 'Increasing' "
+              "WHEN change < 0 THEN 'Decreasing' ELSE 'No Change' END")
+
+REGION_VISIT_TREND_SQL = f"""
+WITH t AS (SELECT Region, {_YEAR} AS Year, {sql_sum('RecreationVisits')} AS total_visits
+           FROM visits_yearly WHERE Region IS NOT NULL AND {_YEAR} IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT a.Region, a.Year, a.total_visits, b.total_visits AS prev_total,
+             a.total_visits - b.total_visits AS change
+      FROM t a LEFT JOIN t b ON a.Region = b.Region AND b.Year = a.Year - 1)
+SELECT Region, Year, total_visits, prev_total, change,
+       (CAST(change AS DOUBLE) * 100.0) / NULLIF(CAST(prev_total AS DOUBLE), 0) AS pct_change,
+       {_TREND_SQL} AS Trend
+FROM c
+"""
+
+MONTHLY_YOY_CHANGE_SQL = f"""
+WITH t AS ({SQL_UNIT_MONTH_TOTALS}),
+c AS (SELECT a.UnitCode, a.Year, a.Month, a.TotalVisits, b.TotalVisits AS prev_year_visits,
+             a.TotalVisits - b.TotalVisits AS change
+      FROM t a LEFT JOIN t b ON a.UnitCode = b.UnitCode AND a.Month = b.Month AND b.Year = a.Year - 1)
+SELECT UnitCode, Year, Month, TotalVisits, prev_year_visits, change,
+       (CAST(change AS DOUBLE) * 100.0) / NULLIF(CAST(prev_year_visits AS DOUBLE), 0) AS pct_change,
+       {_TREND_SQL} AS Trend
+FROM c
+"""
