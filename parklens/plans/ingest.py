@@ -81,12 +81,12 @@ def run_ingest_activities(spark: SparkSession, root: str) -> DataFrame:
 
 def run_ingest_park_codes(spark: SparkSession, root: str) -> DataFrame:
     source = spark.read.schema(PARK_CODES.schema).parquet(f"{root}/park_units.parquet")
-    return ingest(spark, source, PARK_CODES, storage_root(spark), register=False)
+    return ingest(spark, source, PARK_CODES, storage_root(spark))
 
 
 def run_ingest_revenue_raw(spark: SparkSession, root: str) -> DataFrame:
     source = spark.read.schema(REVENUE_RAW.schema).parquet(f"{root}/revenue_raw.parquet")
-    return ingest(spark, source, REVENUE_RAW, storage_root(spark), register=False)
+    return ingest(spark, source, REVENUE_RAW, storage_root(spark))
 
 
 def run_ingest_revenue_typed(spark: SparkSession, root: str) -> DataFrame:

@@ -93,7 +93,7 @@ def refresh_all(spark: SparkSession, sources: Mapping[str, Loader], storage: str
     loads = [
         feed_chain,
         lambda: [attempt("revenue", lambda: ingest(spark, sources["revenue_raw"](), REVENUE_RAW,
-                                                   storage, register=False))],
+                                                   storage))],
         lambda: [attempt("visits_by_month",
                          lambda: ingest(spark, sources["visits_monthly"](), VISITS_BY_MONTH, storage))],
         lambda: [attempt("visits_by_year",
@@ -205,8 +205,8 @@ def main(argv: list[str] | None = None) -> int:
         "ingest_activities": lambda: ingest(spark, loaders["park_activities"](), ACTIVITIES, storage),
         "ingest_visits_by_year": lambda: ingest(spark, loaders["visits_yearly"](), VISITS_BY_YEAR, storage),
         "ingest_visits_by_month": lambda: ingest(spark, loaders["visits_monthly"](), VISITS_BY_MONTH, storage),
-        "ingest_park_codes": lambda: ingest(spark, loaders["park_units"](), PARK_CODES, storage, register=False),
-        "ingest_revenue_raw": lambda: ingest(spark, loaders["revenue_raw"](), REVENUE_RAW, storage, register=False),
+        "ingest_park_codes": lambda: ingest(spark, loaders["park_units"](), PARK_CODES, storage),
+        "ingest_revenue_raw": lambda: ingest(spark, loaders["revenue_raw"](), REVENUE_RAW, storage),
         "ingest_revenue_typed": lambda: ingest_revenue_typed(spark, loaders["revenue_raw"](), storage),
         "backfill_monthly_by_year": lambda: backfill_monthly_by_year(spark, loaders["visits_monthly"](), storage),
         "curate_reports": lambda: curate_reports(spark, loaders["visits_yearly"](), loaders["visits_monthly"](),
