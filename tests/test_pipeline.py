@@ -54,6 +54,7 @@ def test_refresh_reports_each_failure_and_goes_on(spark):
 
 
 def test_safe_message_masks_urls_with_users():
+    # A made-up URL with a user, password and token.
     msg = safe_message(ValueError("cannot open s3://user:pw@bucket/x; token=abc"))
     assert "pw" not in msg and "abc" not in msg
 
