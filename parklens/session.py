@@ -72,6 +72,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or target).rstrip("/")
 
 
+def stream_checkpoint_root(spark: SparkSession) -> str:
+    """Stable folder for streaming checkpoints: ``<spark.checkpoint.dir>/streams``.
+
+    Unlike :func:`checkpoint_root`, which Spark suffixes with a per-application id, this path
+    is the same in every application, so a restarted stream finds its progress again.
+    """
+    configured = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+                  or spark.conf.get("spark.checkpoint.dir", None))
+    base = configured or _join(storage_root(spark), "_checkpoints")
+    return _join(base, "streams")
+
+
 def zone_path(spark: SparkSession, zone: str, *parts: str) -> str:
     """Path of a dataset folder inside a zone (``raw``, ``processed``, ``curated`` ...)."""
     return _join(storage_root(spark), zone, *parts)

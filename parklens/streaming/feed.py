@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parklens.plans.feed import SQL_FEED_ELEMENTS, SQL_FEED_ENTRIES
-from parklens.session import checkpoint_root, storage_root
+from parklens.session import storage_root, stream_checkpoint_root
 from parklens.sources.feed import elements
 from parklens.sources.tables import FEED_PAGE_SCHEMA
 from parklens.streaming.state import SlottedTable
@@ -112,6 +112,8 @@ def activity_feed_latest(pages: DataFrame, target: str, checkpoint: str,
     table = SlottedTable(spark, target)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if table.has_committed(batch_id):
+            return  # a batch replayed after a restart; its result is already stored
         incoming = _latest_rows(batch)
         current = table.read()
         combined = incoming if current is None else current.unionByName(incoming)
@@ -165,13 +167,23 @@ def activity_parks_per_fetch(pages: DataFrame, target: str, checkpoint: str,
     keys = ["fetched_at", "id"]
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
+        if table.has_committed(batch_id):
+            # A batch replayed after a restart: run it so the state stores commit this batch
+            # again, but keep the stored table, which already holds its result.
+            changed.write.format("noop").mode("overwrite").save()
+            return
         current = table.read()
         if current is None:
-            merged = changed
+            merged = changed.select(*keys, "parks", "pages")
         else:
-            cond = (current.fetched_at == changed.fetched_at) & current.id.eqNullSafe(changed.id)
-            merged = current.join(changed, cond, "left_anti").unionByName(changed)
-        table.commit(merged.select(*keys, "parks", "pages"), batch_id)
+            # One full outer join uses the batch once; a changed group replaces the stored one.
+            c, n = current.alias("c"), changed.alias("n")
+            cond = (F.col("c.fetched_at") == F.col("n.fetched_at")) & F.col("c.id").eqNullSafe(F.col("n.id"))
+            is_new = F.col("n.fetched_at").isNotNull()
+            merged = c.join(n, cond, "full").select(
+                *[F.when(is_new, F.col(f"n.{col}")).otherwise(F.col(f"c.{col}")).alias(col)
+                  for col in (*keys, "parks", "pages")])
+        table.commit(merged, batch_id)
 
     writer = parks_per_fetch_counts(pages, lateness).writeStream.outputMode("update").foreachBatch(upsert)
     return _start(writer, checkpoint, available_now, processing_time)
@@ -186,10 +198,15 @@ def read_parks_per_fetch(spark: SparkSession, target: str) -> DataFrame:
 
 # Jobs over the delivery table stored under a root folder, run until caught up.
 
+# Version of the on-disk layout of stream outputs and checkpoints; a new layout starts afresh
+# instead of resuming state written by an older one.
+STREAM_LAYOUT = 2
+
+
 def _locations(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
-    tag = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(f"{root.rstrip('/')}|{STREAM_LAYOUT}".encode("utf-8")).hexdigest()[:12]
     return (f"{storage_root(spark)}/streams/{job}-{tag}",
-            f"{checkpoint_root(spark)}/streams/{job}-{tag}")
+            f"{stream_checkpoint_root(spark)}/{job}-{tag}")
 
 
 def _stored_pages(spark: SparkSession, root: str) -> DataFrame:

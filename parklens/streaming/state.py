@@ -41,6 +41,11 @@ class SlottedTable:
             return None
         return None if row is None else (row.batch_id, row.slot)
 
+    def has_committed(self, batch_id: int) -> bool:
+        """True when ``batch_id`` (or a later batch) is already stored."""
+        last = self.last_commit()
+        return last is not None and last[0] >= batch_id
+
     def read(self) -> DataFrame | None:
         """The committed table, or None when nothing was committed yet."""
         last = self.last_commit()

@@ -85,3 +85,30 @@ def test_slotted_table_skips_replayed_batches_and_overwrites_partial_slots(spark
     assert table.commit(spark.createDataFrame([(2,)], "v int"), 1)
     assert not table.commit(spark.createDataFrame([(3,)], "v int"), 1)
     assert [r.v for r in table.read().collect()] == [2]
+
+
+@pytest.mark.parametrize("job, read, sql", [
+    (activity_parks_per_fetch, read_parks_per_fetch, ACTIVITY_PARKS_PER_FETCH_SQL),
+    (activity_feed_latest, read_feed_latest, ACTIVITY_FEED_LATEST_SQL),
+])
+def test_batch_replayed_after_a_crash_counts_once(spark, delivery_files, job, read, sql):
+    work = tempfile.mkdtemp(prefix="run-replay-")
+    incoming, target, checkpoint = (os.path.join(work, p) for p in ("in", "out", "ck"))
+    _feed_in(incoming, delivery_files[:3])
+    job(page_stream(spark, incoming, max_files_per_trigger=1), target, checkpoint).awaitTermination()
+    # Simulate a crash after the table stored the last batch but before Spark recorded it.
+    commits = os.path.join(checkpoint, "commits")
+    last = max(os.listdir(commits), key=lambda n: int(n) if n.isdigit() else -1)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    _feed_in(incoming, delivery_files[3:])
+    job(page_stream(spark, incoming, max_files_per_trigger=1), target, checkpoint).awaitTermination()
+    assert_same_rows(read(spark, target), duck(sf_dir()), sql)
+
+
+def test_stream_checkpoints_do_not_depend_on_the_application(spark):
+    from parklens.session import stream_checkpoint_root
+    root = stream_checkpoint_root(spark)
+    assert root == spark.sparkContext.getConf().get("spark.checkpoint.dir").rstrip("/") + "/streams"
+    assert spark.sparkContext.getCheckpointDir() is None or not spark.sparkContext.getCheckpointDir().startswith(root)
