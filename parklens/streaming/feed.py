@@ -13,14 +13,16 @@ the streaming state store and :class:`SlottedTable` make every batch count exact
 
 from __future__ import annotations
 
+import argparse
 import hashlib
+import sys
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parklens.plans.feed import SQL_FEED_ELEMENTS, SQL_FEED_ENTRIES
-from parklens.session import storage_root, stream_checkpoint_root
+from parklens.session import build_session, storage_root, stream_checkpoint_root
 from parklens.sources.feed import elements
 from parklens.sources.tables import FEED_PAGE_SCHEMA
 from parklens.streaming.state import SlottedTable
@@ -253,3 +255,35 @@ g AS (SELECT fetched_at, id, COUNT(DISTINCT response_id) AS pages FROM ids GROUP
 SELECT g.fetched_at, g.id, COALESCE(c.parks, 0) AS parks, g.pages
 FROM g LEFT JOIN c ON g.fetched_at = c.fetched_at AND g.id IS NOT DISTINCT FROM c.id
 """
+
+
+# Command line.
+
+def main(argv: list[str] | None = None) -> int:
+    """Run one feed stream: until caught up (default) or continuously with ``--every``."""
+    parser = argparse.ArgumentParser(description="parklens feed streams")
+    parser.add_argument("job", choices=["land_feed_pages", "activity_feed_latest", "activity_parks_per_fetch"])
+    parser.add_argument("--source", required=True, help="folder receiving feed delivery files (Parquet)")
+    parser.add_argument("--glob", default=None, help="only read files whose name matches this pattern")
+    parser.add_argument("--target", required=True, help="folder of the maintained table")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder of the stream")
+    parser.add_argument("--every", default=None,
+                        help="trigger interval such as '1 minute'; without it, stop when caught up")
+    parser.add_argument("--lateness", default=None, help="bound de-duplication state by this delay")
+    args = parser.parse_args(argv)
+
+    spark = build_session("parklens-" + args.job)
+    pages = page_stream(spark, args.source, args.glob)
+    timing = {"available_now": args.every is None, "processing_time": args.every}
+    if args.job == "land_feed_pages":
+        query = land_feed_pages(pages, args.target, args.checkpoint, lateness=args.lateness, **timing)
+    elif args.job == "activity_feed_latest":
+        query = activity_feed_latest(pages, args.target, args.checkpoint, **timing)
+    else:
+        query = activity_parks_per_fetch(pages, args.target, args.checkpoint, lateness=args.lateness, **timing)
+    query.awaitTermination()
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -112,3 +112,13 @@ def test_stream_checkpoints_do_not_depend_on_the_application(spark):
     root = stream_checkpoint_root(spark)
     assert root == spark.sparkContext.getConf().get("spark.checkpoint.dir").rstrip("/") + "/streams"
     assert spark.sparkContext.getCheckpointDir() is None or not spark.sparkContext.getCheckpointDir().startswith(root)
+
+
+def test_command_line_runs_a_stream_until_caught_up(spark):
+    from parklens.streaming.feed import main
+    work = tempfile.mkdtemp(prefix="run-cli-stream-")
+    target, checkpoint = os.path.join(work, "out"), os.path.join(work, "ck")
+    args = ["activity_feed_latest", "--source", sf_dir(), "--glob", "activity_pages.parquet",
+            "--target", target, "--checkpoint", checkpoint]
+    assert main(args) == 0 and main(args) == 0
+    assert_same_rows(read_feed_latest(spark, target), duck(sf_dir()), ACTIVITY_FEED_LATEST_SQL)
