@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 _SUMMARY_SCHEMA = T.StructType([
     T.StructField("item", T.StringType()),
     T.StructField("count", T.LongType()),
-    T.StructField("rows", T.LongType()),
 ])
 
 
@@ -36,16 +35,11 @@ def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
 def _summarize(column: str, capacity: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
-        rows = 0
         for pdf in batches:
-            rows += len(pdf)
             batch = pdf[column].dropna().value_counts()
             counters = _reduce(counters.add(batch, fill_value=0).astype("int64"), capacity)
-        yield pd.DataFrame({
-            "item": [*counters.index.astype(str), None],
-            "count": [*counters.to_numpy(dtype="int64"), 0],
-            "rows": [0] * len(counters) + [rows],
-        })
+        yield pd.DataFrame({"item": counters.index.astype(str),
+                            "count": counters.to_numpy(dtype="int64")})
     return run
 
 
@@ -65,9 +59,9 @@ def heavy_hitters(df: DataFrame, column: str, support: float,
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     summaries = (df.select(F.col(column).cast("string").alias(column))
                    .mapInPandas(_summarize(column, capacity), _SUMMARY_SCHEMA))
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("est_count"),
-                                           F.sum("rows").alias("rows"))
-    total_rows = merged.agg(F.sum("rows")).scalar()
-    return (merged.where(F.col("item").isNotNull())
-                  .where(F.col("est_count") >= F.lit(support - error) * total_rows)
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("est_count"))
+    # The row count reads no column (Parquet answers it from file metadata), so the Python
+    # summary pass runs once.
+    total_rows = df.select().agg(F.count(F.lit(1))).scalar()
+    return (merged.where(F.col("est_count") >= F.lit(support - error) * total_rows)
                   .select("item", "est_count"))
