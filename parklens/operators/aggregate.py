@@ -22,14 +22,3 @@ def total_by(df: DataFrame, keys: Sequence[str | Column], value: str = "Recreati
     Keys are compared as exact values and NULL keys form a group of their own.
     """
     return df.groupBy(*keys).agg(F.sum(to_count(value, strict)).alias(alias))
-
-
-def attach_group_total(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
-    """Add the sum of ``value`` over each ``keys`` group to every row of the group.
-
-    Planned as an aggregate joined back on the keys rather than an unbounded window, so no
-    task has to hold a whole group; the aggregate has one row per group and adaptive
-    execution broadcasts it when its measured size is small.
-    """
-    totals = df.groupBy(*keys).agg(F.sum(value).alias(alias))
-    return df.join(totals, on=list(keys), how="left")

@@ -34,14 +34,17 @@ def activity_park_counts(activities: DataFrame) -> DataFrame:
 def activity_cooccurrence(activities: DataFrame) -> DataFrame:
     """Pairs of activity ids offered at the same parks, with the number of such parks.
 
-    The self-join is on the park after de-duplication, so each park contributes each pair
-    once; pairs per park are bounded by the square of the number of distinct activities.
+    Each park's distinct activity ids are gathered into one sorted set (bounded by the number
+    of activities, not by rows), and every park contributes each of its pairs once; the table
+    is read once and no join is needed.
     """
-    pairs = offers(activities)
-    a = pairs.select("code", F.col("id").alias("activity_a"))
-    b = pairs.select("code", F.col("id").alias("activity_b"))
-    return (a.join(b, on="code").where(F.col("activity_a") < F.col("activity_b"))
-             .groupBy("activity_a", "activity_b").agg(F.count(F.lit(1)).alias("parks")))
+    sets = (activities.where(F.col("park_parkCode").isNotNull())
+                      .groupBy(F.lower("park_parkCode").alias("code"))
+                      .agg(F.array_sort(F.collect_set("id")).alias("_ids")))
+    pairs = (sets.select("_ids", F.posexplode("_ids").alias("_p", "activity_a"))
+                 .select("activity_a",
+                         F.explode(F.slice("_ids", F.col("_p") + 2, F.size("_ids"))).alias("activity_b")))
+    return pairs.groupBy("activity_a", "activity_b").agg(F.count(F.lit(1)).alias("parks"))
 
 
 def activity_visits_by_year(yearly: DataFrame, activities: DataFrame) -> DataFrame:

@@ -75,29 +75,35 @@ def monthly_visit_forecast(monthly: DataFrame, horizon: int = 12, history_years:
     """
     totals = (unit_month_totals(monthly).where(F.col("TotalVisits").isNotNull())
               .withColumn("_index", F.col("Year") * 12 + F.col("Month") - 1))
-    last = totals.groupBy("UnitCode").agg(F.max("_index").alias("_last"))
-    recent = totals.join(last, "UnitCode").withColumn("_age", F.col("_last") - F.col("_index"))
-    baseline = (recent.where(F.col("_age") < 12 * history_years)
-                      .groupBy("UnitCode", "Month").agg(F.avg("TotalVisits").alias("_base"),
-                                                        F.count(F.lit(1)).alias("_years")))
-    growth = recent.groupBy("UnitCode").agg(
+    # One pass: the unit's last month by a window over its series, then one aggregate per unit
+    # and calendar month, then one per unit that keeps its (at most twelve) month baselines.
+    series = (totals.withColumn("_last", F.max("_index").over(Window.partitionBy("UnitCode")))
+                    .withColumn("_age", F.col("_last") - F.col("_index")))
+    in_history = F.col("_age") < 12 * history_years
+    per_month = series.groupBy("UnitCode", "Month").agg(
+        F.avg(F.when(in_history, F.col("TotalVisits"))).alias("_base"),
+        F.count(F.when(in_history, F.lit(1))).alias("_years"),
         F.sum(F.when(F.col("_age") < 12, F.col("TotalVisits"))).alias("_this"),
         F.sum(F.when((F.col("_age") >= 12) & (F.col("_age") < 24), F.col("TotalVisits"))).alias("_prev"),
-        F.count(F.lit(1)).alias("history_months"))
+        F.count(F.lit(1)).alias("_months"), F.max("_last").alias("_last"))
+    per_unit = per_month.groupBy("UnitCode").agg(
+        F.map_from_entries(F.collect_list(F.struct("Month", F.struct("_base", "_years")))).alias("_by_month"),
+        F.sum("_this").alias("_this"), F.sum("_prev").alias("_prev"),
+        F.sum("_months").alias("history_months"), F.max("_last").alias("_last"))
     factor = F.coalesce(F.try_divide(F.col("_this").cast("double"), F.nullif(F.col("_prev"), F.lit(0)).cast("double")),
                         F.lit(1.0))
     factor = F.greatest(F.lit(1.0 / max_growth), F.least(F.lit(max_growth), factor))
-    future = (last.select("UnitCode", "_last", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
-                  .withColumn("_index", F.col("_last") + F.col("horizon"))
-                  .select("UnitCode", "horizon",
-                          F.floor(F.col("_index") / 12).cast("int").alias("Year"),
-                          (F.pmod(F.col("_index"), F.lit(12)) + 1).cast("int").alias("Month")))
-    return (future.join(baseline, ["UnitCode", "Month"], "left")
-                  .join(growth, "UnitCode", "left")
-                  .select("UnitCode", "Year", "Month", F.col("horizon").cast("int").alias("horizon"),
-                          (F.col("_base") * factor).alias("forecast"),
-                          F.coalesce(F.col("_years"), F.lit(0)).alias("baseline_years"),
-                          "history_months"))
+    future = (per_unit.withColumn("_factor", factor)
+                      .select("UnitCode", "_by_month", "_factor", "history_months", "_last",
+                              F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+                      .withColumn("_index", F.col("_last") + F.col("horizon"))
+                      .withColumn("Month", (F.pmod(F.col("_index"), F.lit(12)) + 1).cast("int"))
+                      .withColumn("_entry", F.try_element_at("_by_month", F.col("Month"))))
+    return future.select("UnitCode", F.floor(F.col("_index") / 12).cast("int").alias("Year"), "Month",
+                         F.col("horizon").cast("int").alias("horizon"),
+                         (F.col("_entry._base") * F.col("_factor")).alias("forecast"),
+                         F.coalesce(F.col("_entry._years"), F.lit(0).cast("bigint")).alias("baseline_years"),
+                         "history_months")
 
 
 SEASONS = {"winter": (12, 1, 2), "spring": (3, 4, 5), "summer": (6, 7, 8), "autumn": (9, 10, 11)}

@@ -98,14 +98,15 @@ def unmatched_park_names(yearly: DataFrame, activities: DataFrame) -> DataFrame:
     """Yearly-report names with no exact activity-row match, and whether a loose match exists."""
     names = (yearly.where(F.col("ParkName").isNotNull())
                    .groupBy("ParkName").agg(F.count(F.lit(1)).alias("yearly_rows")))
-    exact = activities.select(F.col("park_fullName").alias("ParkName")).distinct()
-    loose = (activities.select(name_key("park_fullName").alias("_key")).distinct()
-                       .withColumn("loose_match", F.lit(True)))
-    unmatched = names.join(exact, on="ParkName", how="left_anti")
-    return (unmatched.withColumn("_key", name_key("ParkName"))
-                     .join(loose, on="_key", how="left")
-                     .select("ParkName", "yearly_rows",
-                             F.coalesce("loose_match", F.lit(False)).alias("loose_match")))
+    # Activity names grouped by loose key, each key with its exact spellings: one read of the
+    # activity rows answers both the exact and the loose match.
+    spellings = (activities.where(F.col("park_fullName").isNotNull())
+                           .groupBy(name_key("park_fullName").alias("_key"))
+                           .agg(F.collect_set("park_fullName").alias("_spellings")))
+    matched = names.withColumn("_key", name_key("ParkName")).join(spellings, on="_key", how="left")
+    exact = F.coalesce(F.array_contains("_spellings", F.col("ParkName")), F.lit(False))
+    return (matched.where(~exact)
+                   .select("ParkName", "yearly_rows", F.col("_spellings").isNotNull().alias("loose_match")))
 
 
 def unit_directory_check(units: DataFrame, monthly: DataFrame) -> DataFrame:

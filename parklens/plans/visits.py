@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parklens.functions.text import int_or_null, month_number, ratio, split_list, to_count, trend_label
-from parklens.operators.aggregate import attach_group_total
 from parklens.operators.series import competition_rank, with_calendar_previous
 from parklens.plans.common import (SQL_PARK_YEAR_TOTALS, SQL_UNIT_MONTH_TOTALS, park_year_totals,
                                    sql_int, sql_month, sql_sum, unit_month_totals)
@@ -61,7 +60,9 @@ def region_share(yearly: DataFrame) -> DataFrame:
                         & F.col("Year").isNotNull())
     parks = (rows.groupBy("ParkName", "Region", "Year")
                  .agg(F.sum(to_count("RecreationVisits")).alias("park_total")))
-    return (attach_group_total(parks, ["Region", "Year"], "park_total", "region_total")
+    # One aggregated row per park of the region and year reaches this window.
+    region_total = F.sum("park_total").over(Window.partitionBy("Region", "Year"))
+    return (parks.withColumn("region_total", region_total)
                  .select("ParkName", "Region", "Year", "park_total", "region_total",
                          ratio("park_total", "region_total").alias("share")))
 
