@@ -205,10 +205,18 @@ def read_parks_per_fetch(spark: SparkSession, target: str) -> DataFrame:
 STREAM_LAYOUT = 2
 
 
+def _tag(*parts: str) -> str:
+    return hashlib.sha1("|".join([*parts, str(STREAM_LAYOUT)]).encode("utf-8")).hexdigest()[:12]
+
+
 def _locations(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
-    tag = hashlib.sha1(f"{root.rstrip('/')}|{STREAM_LAYOUT}".encode("utf-8")).hexdigest()[:12]
-    return (f"{storage_root(spark)}/streams/{job}-{tag}",
-            f"{stream_checkpoint_root(spark)}/{job}-{tag}")
+    """Output and checkpoint folders of a job reading the deliveries under ``root``.
+
+    The checkpoint folder is named after the output folder too: a checkpoint records progress
+    into one output, so a different output (another storage root) never resumes it.
+    """
+    target = f"{storage_root(spark)}/streams/{job}-{_tag(root.rstrip('/'))}"
+    return target, f"{stream_checkpoint_root(spark)}/{job}-{_tag(root.rstrip('/'), target)}"
 
 
 def _stored_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -122,3 +122,14 @@ def test_command_line_runs_a_stream_until_caught_up(spark):
             "--target", target, "--checkpoint", checkpoint]
     assert main(args) == 0 and main(args) == 0
     assert_same_rows(read_feed_latest(spark, target), duck(sf_dir()), ACTIVITY_FEED_LATEST_SQL)
+
+
+def test_each_storage_root_gets_its_own_stream_progress(spark):
+    from parklens.streaming.feed import run_activity_feed_latest
+    before = spark.conf.get("parklens.storage.root")
+    try:
+        for _ in range(2):
+            spark.conf.set("parklens.storage.root", tempfile.mkdtemp(prefix="run-storage-"))
+            assert_same_rows(run_activity_feed_latest(spark, sf_dir()), duck(sf_dir()), ACTIVITY_FEED_LATEST_SQL)
+    finally:
+        spark.conf.set("parklens.storage.root", before)
