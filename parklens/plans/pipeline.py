@@ -10,7 +10,8 @@ Command line (``--input`` holds the landed tables, ``--root`` is the storage roo
     spark-submit --py-files parklens.zip parklens/plans/pipeline.py refresh_all \\
         --input s3://bucket/landing --root s3://bucket/lake
 
-The process exits with status 1 when any load failed.
+The process exits with status 1 when any load failed; with ``--curate`` a fully successful
+refresh also rebuilds the curated tables from the tables it just published.
 """
 
 from __future__ import annotations
@@ -189,6 +190,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--root", required=True, help="storage root of the raw/processed/curated zones")
     parser.add_argument("--format", default="csv", choices=["csv", "parquet"],
                         help="format of the landed text tables")
+    parser.add_argument("--curate", action="store_true",
+                        help="after a refresh in which every load succeeded, rebuild the curated tables")
     args = parser.parse_args(argv)
 
     spark = build_session("parklens-" + args.job)
@@ -199,7 +202,16 @@ def main(argv: list[str] | None = None) -> int:
         rows = statuses.collect()
         for r in rows:
             print(f"{r.dataset}\t{r.status}\t{r.row_count}\t{r.error or ''}")
-        return 0 if all(r.status == "ok" for r in rows) else 1
+        if not all(r.status == "ok" for r in rows):
+            return 1
+        if args.curate:
+            # Curated tables are built from the tables this refresh just published.
+            curated = curate_reports(spark, spark.table(VISITS_BY_YEAR.table),
+                                     spark.table(VISITS_BY_MONTH.table), spark.table(REVENUE_RAW.table),
+                                     storage)
+            for r in curated.collect():
+                print(f"curated.{r.table_name}\tok\t{r.row_count}")
+        return 0
     jobs = {
         "extract_activities": lambda: extract_activities(spark, loaders["activity_pages"](), storage),
         "ingest_activities": lambda: ingest(spark, loaders["park_activities"](), ACTIVITIES, storage),

@@ -18,11 +18,13 @@ def test_refresh_and_typed_revenue_from_landed_csv(spark, capsys):
         write_csv(load(spark, root), os.path.join(landing, f"{name}.csv"))
     tables.activity_pages(spark, root).write.parquet(os.path.join(landing, "activity_pages.parquet"))
 
-    assert main(["refresh_all", "--input", landing, "--root", storage]) == 0
+    assert main(["refresh_all", "--input", landing, "--root", storage, "--curate"]) == 0
     out = capsys.readouterr().out.splitlines()
     counts = {line.split("\t")[0]: line.split("\t")[2] for line in out}
     assert counts["visits_by_year"] == str(tables.visits_yearly(spark, root).count())
     assert counts["visits_by_month"] == str(tables.visits_monthly(spark, root).count())
+    assert counts["curated.visit_trend"] == str(spark.table("curated.visit_trend").count())
+    assert os.path.isdir(os.path.join(storage, "curated", "seasonal_pattern"))
 
     assert main(["ingest_revenue_typed", "--input", landing, "--root", storage]) == 0
     typed = spark.table("parks_revenue_data")
