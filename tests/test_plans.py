@@ -53,3 +53,31 @@ def test_salted_join_equals_broadcast_join(spark):
     assert "BroadcastHashJoin" in plan_of(broadcast)
     assert "_salt" in plan_of(salted)
     assert sorted(map(tuple, broadcast.collect()), key=repr) == sorted(map(tuple, salted.collect()), key=repr)
+
+
+def _read_only_plans():
+    import re as _re
+
+    from parklens.plans import approximate, modeling
+    from tests.test_oracle import CASES
+    writers = _re.compile(r"^(ingest_|backfill_|refresh_|curate_|extract_|land_|activity_feed_latest|"
+                          r"activity_parks_per_fetch|feed_quarantine)")
+    runs = {name: run for name, (run, _) in CASES.items() if not writers.match(name)}
+    for module in (approximate, modeling):
+        for attr in dir(module):
+            if attr.startswith("run_"):
+                runs[attr[len("run_"):]] = getattr(module, attr)
+    return sorted(runs.items())
+
+
+@pytest.mark.parametrize("name, run", _read_only_plans())
+def test_each_table_is_scanned_once(spark, name, run):
+    import collections
+    import re as _re
+    plan = plan_of(run(spark, sf_dir()))
+    scans = collections.Counter(_re.findall(r"/(\w+)\.parquet\]", plan))
+    # The heavy-hitter count reads no column; it is answered from file metadata.
+    allowed = {"visits_monthly": 2} if name == "approx_heavy_units" else {}
+    # The change log reads its checkpointed fetch pairs instead of a table.
+    assert scans or name == "activity_feed_changes"
+    assert all(n <= allowed.get(table, 1) for table, n in scans.items()), dict(scans)
