@@ -1,0 +1,25 @@
+"""A key holding a third of all rows: salted joins spread it and stay exact."""
+
+from pyspark.sql import functions as F
+
+from parklens.operators.joins import size_checked_join
+
+
+def test_salted_join_spreads_a_hot_key(spark):
+    # Made-up visit rows: unit 'hot' holds a third of them.
+    visits = (spark.range(0, 30_000, numPartitions=6)
+                   .select(F.when(F.col("id") % 3 == 0, F.lit("hot"))
+                            .otherwise(F.concat(F.lit("u"), (F.col("id") % 50).cast("string"))).alias("_code"),
+                           F.col("id")))
+    units = spark.createDataFrame([("hot", "H")] + [(f"u{i}", f"P{i}") for i in range(50)],
+                                  "_code string, park_id string")
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = size_checked_join(visits, units, ["_code"], "left", max_broadcast_rows=0, salt_buckets=8)
+        hot = joined.where(F.col("_code") == "hot")
+        assert hot.count() == 10_000 and hot.where(F.col("park_id") == "H").count() == 10_000
+        assert hot.select(F.spark_partition_id()).distinct().count() > 1
+        assert joined.count() == 30_000 and joined.where(F.col("park_id").isNull()).count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
