@@ -434,7 +434,7 @@ i AS (
   FROM l WHERE change > 0),
 s AS (
   SELECT ParkName, run, CAST(COUNT(*) AS INTEGER) AS streak_length, MIN(pos) AS first,
-         arg_min(Year, pos) AS streak_start, arg_max(Year, pos) AS streak_end
+         arg_min_null(Year, pos) AS streak_start, arg_max_null(Year, pos) AS streak_end
   FROM i GROUP BY ParkName, run),
 b AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY ParkName ORDER BY streak_length DESC, first) AS pick

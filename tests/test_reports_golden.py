@@ -87,3 +87,13 @@ def test_null_year_sorts_last_and_keeps_first_year_without_change(spark):
     alder = [tuple(r) for r in visit_trend(rows).collect() if r.ParkName == "Alder"]
     assert alder[0] == ("Alder", "2018", 100, None, "No Data")
     assert alder[-1] == ("Alder", None, 10, -30, "Decreasing")
+
+
+def test_growth_streak_ending_on_a_null_year(spark):
+    from parklens.plans.visits import growth_streaks
+    rows = [("Fir", "R", "S", "2019", "50"), ("Fir", "R", "S", "2020", "40"), ("Fir", "R", "S", "2021", "60"),
+            ("Fir", "R", "S", None, "90"), ("Oak", "R", "S", "2001", "5"), ("Oak", "R", "S", "2003", "6"),
+            ("Oak", "R", "S", "2004", "4"), ("Oak", "R", "S", "2005", "7"), ("Ash", "R", "S", "2001", "5")]
+    got = {r.ParkName: tuple(r)[1:] for r in growth_streaks(spark.createDataFrame(rows, Y_SCHEMA)).collect()}
+    # A missing year does not break a run; the earlier of two equal runs wins; NULL years sort last.
+    assert got == {"Fir": (2, "2021", None), "Oak": (1, "2003", "2003")}
