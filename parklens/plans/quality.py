@@ -193,8 +193,7 @@ def park_name_clusters(yearly: DataFrame, monthly: DataFrame, activities: DataFr
     keys = (names.repartition(names.sparkSession.sparkContext.defaultParallelism)
                  .select(name_key("name").alias("key")).distinct())
     edges = near_duplicate_pairs(keys, max_distance, min_length)
-    vertices = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
-    labels = connected_components(vertices, edges)
+    labels = connected_components(edges).checkpoint()
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("int").alias("cluster_size"))
     return labels.join(sizes, on="component").select(
         F.col("id").alias("name_key"), F.col("component").alias("cluster_id"), "cluster_size")
