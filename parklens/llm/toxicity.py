@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,22 +26,21 @@ DIMENSIONS = 16
 FOCUS = 8.0
 # Labelled texts that are learnt from at most: toxic ones and others.  The rare toxic texts get
 # more than their share, so that insults of less common languages are among them.
-SAMPLE_TOXIC, SAMPLE_OTHERS = 1_200, 1_800
+SAMPLE_TOXIC, SAMPLE_OTHERS = 1_000, 1_500
 # Different words that are learnt from a text at most.
 SAMPLE_WORDS = 5_000
 # Remembered word scores per Python worker; the memory starts anew when it is full.
-MEMORY = 500_000
+MEMORY = 300_000
 
 
 def ngrams(word: str) -> list[int]:
-    """Buckets of a word's n-grams of 3 to 5 letters, edges marked, and of the word itself."""
-    edged = f"<{word}>"
-    parts = {edged[i:i + n] for n in (3, 4, 5) for i in range(len(edged) - n + 1)} | {edged}
-    return [zlib.crc32(p.encode()) % BUCKETS for p in sorted(parts)]
+    """Buckets of a word's n-grams of 3 to 5 bytes, with its edges marked."""
+    edged = f"<{word}>".encode()
+    return [zlib.crc32(edged[i:i + n]) % BUCKETS for n in (3, 4, 5) for i in range(len(edged) - n + 1)]
 
 
-def words_of(text: str | None) -> list[str]:
-    return sorted(set(WORDS.findall((text or "").lower())))
+def words_of(text: str | None) -> set[str]:
+    return set(WORDS.findall((text or "").lower()))
 
 
 class Model:
@@ -48,6 +48,7 @@ class Model:
 
     def __init__(self, weights: np.ndarray, offset: float):
         self.weights, self.offset = weights, offset
+        self._shares = weights.tolist()
         self.memory: dict[str, float] = {}
 
     def _word(self, word: str) -> float:
@@ -55,14 +56,16 @@ class Model:
         if found is None:
             if len(self.memory) >= MEMORY:
                 self.memory.clear()
-            found = self.memory[word] = float(self.weights[ngrams(word)].mean())
+            shares, grams = self._shares, ngrams(word)
+            found = self.memory[word] = sum([shares[g] for g in grams]) / len(grams)
         return found
 
     def score(self, text: str | None) -> float:
         words = words_of(text)
         odds = self.offset
         if words:
-            values = np.array([self._word(w) for w in words])
+            memory = self.memory
+            values = np.array([memory[w] if w in memory else self._word(w) for w in words])
             focus = np.exp(FOCUS * (values - values.max()))
             odds += float(focus @ values / focus.sum())
         return float(1 / (1 + np.exp(-np.clip(odds, -50, 50))))
@@ -77,9 +80,13 @@ def fit(texts: list[list[str]], labels: list[int], epochs: int = 150, rate: floa
         return Model(np.zeros(BUCKETS), offset)
     vocabulary: dict[str, int] = {}
     members = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in t]) for t, _ in known]
-    grams = [ngrams(w) for w in vocabulary]
-    gram_counts = np.array([len(g) for g in grams])
-    gram_at, word_at_gram = np.concatenate(grams), np.repeat(np.arange(len(grams)), gram_counts)
+    grams, counts = array("i"), array("i")
+    for word in vocabulary:
+        found = ngrams(word)
+        grams.extend(found)
+        counts.append(len(found))
+    gram_at, gram_counts = np.array(grams), np.array(counts)
+    word_at_gram = np.repeat(np.arange(len(vocabulary), dtype=np.int32), gram_counts)
     sizes = np.array([len(m) for m in members])
     word_at, starts = np.concatenate(members), np.r_[0, np.cumsum(sizes)[:-1]]
     text_at = np.repeat(np.arange(len(known)), sizes)
@@ -91,13 +98,13 @@ def fit(texts: list[list[str]], labels: list[int], epochs: int = 150, rate: floa
     seen_e, seen_d, seen_o = np.full((BUCKETS, 1), 1e-8), 1e-8, 1e-8
     for epoch in range(epochs):
         focus = FOCUS * min(1.0, 2 * epoch / epochs)  # plain averages first
-        by_word = np.bincount(word_at_gram, (embeddings @ direction)[gram_at], len(grams)) / gram_counts
+        by_word = np.bincount(word_at_gram, (embeddings @ direction)[gram_at], len(vocabulary)) / gram_counts
         values = by_word[word_at]
         weight = np.exp(focus * (values - np.maximum.reduceat(values, starts)[text_at]))
         weight /= np.add.reduceat(weight, starts)[text_at]
         odds = np.clip(np.add.reduceat(weight * values, starts) + offset, -50, 50)
         error = (1 / (1 + np.exp(-odds)) - target) / len(target)
-        word_error = np.bincount(word_at, weight * error[text_at], len(grams)) / gram_counts
+        word_error = np.bincount(word_at, weight * error[text_at], len(vocabulary)) / gram_counts
         gram_error = np.bincount(gram_at, word_error[word_at_gram], BUCKETS)
         step_e, step_d, step_o = np.outer(gram_error, direction), gram_error @ embeddings, error.sum()
         seen_e += (step_e ** 2).mean(1, keepdims=True)
