@@ -32,7 +32,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p
 # The same for lower-case ASCII texts, where it is faster.
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
 # Remembered words per Python worker; the memory starts anew when it is full.
-MEMORY = 500_000
+MEMORY = 300_000
 
 
 def _byte_letters() -> dict[str, int]:
