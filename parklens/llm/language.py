@@ -85,7 +85,8 @@ def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang"
                 vector = profiles.profile(content)
                 if vector is not None:
                     sums[language] = sums.get(language, 0) + vector.astype(np.float64)
-        yield pd.DataFrame({"lang": list(sums), "vector": [v.tolist() for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "vector": [v.tolist() for v in sums.values()]})
 
     rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").isNotNull())
