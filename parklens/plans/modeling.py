@@ -61,47 +61,31 @@ def trend_fit(yearly: DataFrame, min_years: int = 3, level_year: int = 2023) ->
                          r2.alias("r2")))
 
 
-def monthly_visit_forecast(monthly: DataFrame, horizon: int = 12, history_years: int = 5,
-                           max_growth: float = 1.25) -> DataFrame:
+def monthly_visit_forecast(monthly: DataFrame, horizon: int = 12, fading: float = 0.5) -> DataFrame:
     """Forecast each unit's visits for the ``horizon`` months after its last reported month.
 
-    Seasonal baseline with growth: the forecast for a calendar month is the mean of that
-    month's totals over the unit's last ``history_years`` years, times the ratio of the last
-    twelve months' visits to the twelve before (kept within ``1 / max_growth`` and
-    ``max_growth``; 1 when either year is empty).  Months never seen in that window get NULL.
-
-    The defaults (five years, growth capped at 25 percent) were chosen on a held-out final
-    year, where they beat both last year's same month and a flat recent mean.
+    The forecast for a calendar month is the weighted mean of all that month's totals; a total
+    counts ``fading`` times as much as one a year younger, so recent levels prevail, yet a month
+    last reported long ago still has a forecast.  Only months the unit never reported get NULL.
     """
     totals = (unit_month_totals(monthly).where(F.col("TotalVisits").isNotNull())
               .withColumn("_index", F.col("Year") * 12 + F.col("Month") - 1))
-    # One pass: the unit's last month by a window over its series, then one aggregate per unit
-    # and calendar month, then one per unit that keeps its (at most twelve) month baselines.
-    series = (totals.withColumn("_last", F.max("_index").over(Window.partitionBy("UnitCode")))
-                    .withColumn("_age", F.col("_last") - F.col("_index")))
-    in_history = F.col("_age") < 12 * history_years
-    per_month = series.groupBy("UnitCode", "Month").agg(
-        F.avg(F.when(in_history, F.col("TotalVisits"))).alias("_base"),
-        F.count(F.when(in_history, F.lit(1))).alias("_years"),
-        F.sum(F.when(F.col("_age") < 12, F.col("TotalVisits"))).alias("_this"),
-        F.sum(F.when((F.col("_age") >= 12) & (F.col("_age") < 24), F.col("TotalVisits"))).alias("_prev"),
-        F.count(F.lit(1)).alias("_months"), F.max("_last").alias("_last"))
+    # One pass: per calendar month the weights relate to that month's newest year, where they
+    # cancel out of the mean; then one aggregate per unit keeps its (at most twelve) means.
+    newest = F.max("Year").over(Window.partitionBy("UnitCode", "Month"))
+    weight = F.pow(F.lit(fading), newest - F.col("Year"))
+    per_month = totals.withColumn("_weight", weight).groupBy("UnitCode", "Month").agg(
+        (F.sum(F.col("_weight") * F.col("TotalVisits")) / F.sum("_weight")).alias("_base"),
+        F.count(F.lit(1)).alias("_years"), F.max("_index").alias("_last"))
     per_unit = per_month.groupBy("UnitCode").agg(
         F.map_from_entries(F.collect_list(F.struct("Month", F.struct("_base", "_years")))).alias("_by_month"),
-        F.sum("_this").alias("_this"), F.sum("_prev").alias("_prev"),
-        F.sum("_months").alias("history_months"), F.max("_last").alias("_last"))
-    factor = F.coalesce(F.try_divide(F.col("_this").cast("double"), F.nullif(F.col("_prev"), F.lit(0)).cast("double")),
-                        F.lit(1.0))
-    factor = F.greatest(F.lit(1.0 / max_growth), F.least(F.lit(max_growth), factor))
-    future = (per_unit.withColumn("_factor", factor)
-                      .select("UnitCode", "_by_month", "_factor", "history_months", "_last",
-                              F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+        F.sum("_years").alias("history_months"), F.max("_last").alias("_last"))
+    future = (per_unit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
                       .withColumn("_index", F.col("_last") + F.col("horizon"))
                       .withColumn("Month", (F.pmod(F.col("_index"), F.lit(12)) + 1).cast("int"))
                       .withColumn("_entry", F.try_element_at("_by_month", F.col("Month"))))
     return future.select("UnitCode", F.floor(F.col("_index") / 12).cast("int").alias("Year"), "Month",
-                         F.col("horizon").cast("int").alias("horizon"),
-                         (F.col("_entry._base") * F.col("_factor")).alias("forecast"),
+                         F.col("horizon").cast("int").alias("horizon"), F.col("_entry._base").alias("forecast"),
                          F.coalesce(F.col("_entry._years"), F.lit(0).cast("bigint")).alias("baseline_years"),
                          "history_months")
 

@@ -27,19 +27,15 @@ def test_forecast_matches_brute_force(spark):
             series[(y, m)] = 100 * m + 10 * (y - 2015)
     series[(2020, 12)] = None  # a NULL count is ignored
     df = spark.createDataFrame(_rows("AAA", series), M_SCHEMA)
-    got = {(r.Year, r.Month): r.forecast
-           for r in monthly_visit_forecast(df, history_years=3, max_growth=2.0).collect()}
+    got = {(r.Year, r.Month): r.forecast for r in monthly_visit_forecast(df, fading=0.25).collect()}
     valid = {k: v for k, v in series.items() if v is not None}
     last = max(y * 12 + m - 1 for (y, m) in valid)
-    this = sum(v for (y, m), v in valid.items() if last - (y * 12 + m - 1) < 12)
-    prev = sum(v for (y, m), v in valid.items() if 12 <= last - (y * 12 + m - 1) < 24)
-    factor = min(2.0, max(0.5, this / prev))
     assert len(got) == 12
     for h in range(1, 13):
-        idx = last + h
-        y, m = idx // 12, idx % 12 + 1
-        base = [v for (yy, mm), v in valid.items() if mm == m and last - (yy * 12 + mm - 1) < 36]
-        assert math.isclose(got[(y, m)], sum(base) / len(base) * factor, rel_tol=1e-12)
+        y, m = (last + h) // 12, (last + h) % 12 + 1
+        weighted = [(0.25 ** (2020 - yy), v) for (yy, mm), v in valid.items() if mm == m]
+        expected = sum(w * v for w, v in weighted) / sum(w for w, _ in weighted)
+        assert math.isclose(got[(y, m)], expected, rel_tol=1e-12)
 
 
 def test_segments(spark):
@@ -74,3 +70,10 @@ def test_forecast_beats_baselines_on_a_held_out_year(spark):
     mae = joined.agg(*[F.avg(F.abs(F.col(c) - F.col("TotalVisits"))).alias(c)
                        for c in ("forecast", "flat", "last_year")]).first()
     assert mae.forecast < mae.last_year < mae.flat
+
+
+def test_forecast_uses_months_last_reported_long_ago(spark):
+    history = {(2000, 7): 700} | {(y, 1): 100 for y in range(2000, 2015)}
+    got = {r.Month: r.forecast for r in monthly_visit_forecast(
+        spark.createDataFrame(_rows("OLD", history), M_SCHEMA)).collect()}
+    assert got[7] == 700 and math.isclose(got[1], 100) and got[3] is None
