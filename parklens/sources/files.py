@@ -2,20 +2,31 @@
 
 CSV follows RFC 4180: a header row, fields with commas, quotes or line breaks are quoted and
 inner quotes doubled.  Padding is kept as written on both sides, and an empty field reads as
-NULL.  Every write replaces the previous copy of the folder, so reruns are idempotent.
+NULL.  Every write replaces the previous copy of the folder, so reruns are idempotent.  Rows are
+computed into a folder of their own first: if that fails, the previous copy stays as it was.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from parklens.session import checkpoint_root
+
+
+def _computed(df: DataFrame) -> DataFrame:
+    """``df`` computed in full and read back from the checkpoint folder."""
+    staged = f"{checkpoint_root(df.sparkSession)}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    return df.sparkSession.read.schema(df.schema).parquet(staged)
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Land ``df`` as header CSV in ``path``, replacing the previous landing."""
-    (df.write.mode("overwrite")
+    (_computed(df).write.mode("overwrite")
        .option("header", True)
        .option("quote", '"')
        .option("escape", '"')
@@ -24,15 +35,27 @@ def write_csv(df: DataFrame, path: str) -> None:
        .csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read header CSV with a declared schema (no inference); quoted line breaks allowed."""
-    return (spark.read.schema(schema)
-                 .option("header", True)
-                 .option("quote", '"')
-                 .option("escape", '"')
-                 .option("multiLine", True)
-                 .option("mode", "FAILFAST")
-                 .csv(path))
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+    """Read header CSV as the columns of ``schema``, found by their names in the header.
+
+    The order of the columns and further ones don't matter; a missing one is an error, and so are
+    files of one folder whose headers differ, unless one is blank.  A blank first header stands for the first column of
+    ``schema``.  Files are split over tasks; only ``multi_line``, for fields with line breaks, reads
+    each file as a whole.
+    """
+    reader = (spark.read.option("header", True)
+                        .option("quote", '"')
+                        .option("escape", '"')
+                        .option("multiLine", multi_line)
+                        .option("mode", "FAILFAST"))
+    found = reader.csv(path)
+    if not found.columns:
+        return spark.createDataFrame([], schema)
+    if "_c0" not in found.columns:  # the reader's name for a blank header, which no file repeats
+        found = reader.option("enforceSchema", False).csv(path)
+    if schema.fields[0].name not in found.columns:
+        found = found.withColumnRenamed("_c0", schema.fields[0].name)
+    return conform(found, schema)
 
 
 def read_text_table(spark: SparkSession, path: str, schema: T.StructType,
@@ -54,6 +77,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     so each partition value is written by a few tasks (adaptive execution splits a value that
     holds a large share of the rows and merges small ones) instead of one file per task and value.
     """
+    df = _computed(df)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("compression", "snappy")

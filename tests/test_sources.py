@@ -27,10 +27,28 @@ def test_csv_round_trip_keeps_quotes_commas_padding_and_nulls(spark):
     path = os.path.join(fresh(), "landing")
     write_csv(spark.createDataFrame(rows, schema), path)
     write_csv(spark.createDataFrame(rows, schema), path)  # a rerun replaces, never appends
-    back = sorted(tuple(r) for r in read_csv(spark, path, schema).collect())
+    back = sorted(tuple(r) for r in read_csv(spark, path, schema, multi_line=True).collect())
     assert back == sorted(rows)
 
 
+def test_csv_columns_are_found_by_name(spark):
+    folder = fresh()
+    with open(os.path.join(folder, "a.csv"), "w") as file:
+        file.write(",Year,Extra,ParkName\n0,2001,x,Elm\n")
+    rows = read_csv(spark, folder, text_schema(["row_index", "ParkName", "Year"])).collect()
+    assert [tuple(r) for r in rows] == [("0", "Elm", "2001")]
+    with pytest.raises(ValueError, match="Region"):
+        read_csv(spark, folder, text_schema(["row_index", "Region"]))
+
+
+def test_failed_write_keeps_the_previous_copy(spark):
+    path = os.path.join(fresh(), "table")
+    write_parquet(spark.range(3), path)
+    with pytest.raises(Exception, match="broken"):
+        write_parquet(spark.range(3).selectExpr("if(id = 2, raise_error('broken'), id) AS id"), path)
+    assert spark.read.parquet(path).count() == 3
+
+
 def test_parquet_overwrite_and_dynamic_partitions(spark):
     path = os.path.join(fresh(), "t")
     df = spark.createDataFrame([("a", "2001"), ("b", "2002"), ("c", None)], "v string, Year string")
@@ -87,7 +105,7 @@ def test_feed_parsing_skips_unusable_pages(spark):
             {"states": "ME", "parkCode": "efgh", "fullName": "Elm", "name": "Elm"}]},
         {"id": "A2", "name": "Caving", "parks": []}]})
     pages = _pages(spark, [(200, good), (200, good[: len(good) // 2]), (429, '{"error": {}}'),
-                           (200, '{"error": "no data"}')])
+                           (200, '{"error": "no data"}'), (200, '{"data": []} x')])
     assert usable_pages(pages).count() == 1
     rows = sorted(tuple(r) for r in entry_rows(pages).select(*ACTIVITIES.columns).collect())
     assert rows == [("AZ,UT", "abcd", None, 'Big "Rock", Park', "https://example.org/abcd", "Big Rock", "A1", "Hiking"),
