@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parklens.functions.text import empty_as_null
 from parklens.session import checkpoint_root, storage_root
 from parklens.sources import tables
-from parklens.sources.feed import elements, entry_rows, is_usable, with_document
+from parklens.sources.feed import elements, entry_rows, is_usable, usable_pages, with_document
 from parklens.sources.files import read_csv, write_csv, write_parquet
 from parklens.sources.tables import ACTIVITIES, ACTIVITY_COLUMNS
 
@@ -40,12 +41,10 @@ def quarantine(pages: DataFrame) -> DataFrame:
 
     The reason is the HTTP status when it is not 200, else ``invalid_body``.
     """
-    parsed = with_document(pages.dropDuplicates(["response_id"]))
+    parsed = with_document(pages).where(~is_usable()).dropDuplicates(["response_id"])
     reason = (F.when(F.col("http_status") != 200, F.col("http_status").cast("string"))
                .otherwise(F.lit("invalid_body")))
-    return (parsed.where(~is_usable())
-                  .select("response_id", "fetched_at", "page", "http_status",
-                          reason.alias("reason"), "body"))
+    return parsed.select("response_id", "fetched_at", "page", "http_status", reason.alias("reason"), "body")
 
 
 def extract_activities(spark: SparkSession, pages: DataFrame, storage: str) -> DataFrame:
@@ -65,9 +64,10 @@ def parse_activity_pages(pages: DataFrame) -> DataFrame:
     """One row per ``data`` element of usable pages of all fetches, with its park count."""
     parks = F.col("_el.parks")
     return elements(pages).select(
-        "response_id", "fetched_at", "page",
+        "response_id", "fetched_at", "page", "_place",
         F.col("_el.id").alias("activity_id"), F.col("_el.name").alias("activity_name"),
-        F.when(parks.isNull(), F.lit(0)).otherwise(F.size(parks)).cast("int").alias("park_count"))
+        F.when(parks.isNull(), F.lit(0)).otherwise(F.size(parks)).cast("int").alias("park_count")
+    ).dropDuplicates(["response_id", "_place"]).drop("_place")
 
 
 def feed_arrival_lateness(pages: DataFrame) -> DataFrame:
@@ -85,8 +85,15 @@ def feed_arrival_lateness(pages: DataFrame) -> DataFrame:
 
 
 def fetch_pairs(pages: DataFrame) -> DataFrame:
-    """Distinct ``(fetched_at, id, park_parkCode)`` listed in the usable pages of each fetch."""
-    return entry_rows(pages).select("fetched_at", "id", "park_parkCode").distinct()
+    """Distinct ``(fetched_at, id, park_parkCode, listed)`` of the usable pages of each fetch.
+
+    A fetch whose pages list no park at all still has a row, with ``listed`` false.
+    """
+    activities = usable_pages(pages).select("fetched_at", F.explode_outer("_doc.data").alias("_el"))
+    parks = activities.select("fetched_at", F.col("_el.id").alias("id"), F.explode_outer("_el.parks").alias("_p"))
+    return parks.select("fetched_at", F.when(F.col("_p").isNotNull(), empty_as_null("id")).alias("id"),
+                        empty_as_null(F.col("_p.parkCode")).alias("park_parkCode"),
+                        F.col("_p").isNotNull().alias("listed")).distinct()
 
 
 def activity_feed_changes(pages: DataFrame) -> DataFrame:
@@ -104,7 +111,7 @@ def activity_feed_changes(pages: DataFrame) -> DataFrame:
                      .withColumn("_k", F.row_number().over(Window.orderBy("fetched_at"))))
     last = ordinals.agg(F.max("_k")).scalar()
     per_pair = Window.partitionBy("id", "park_parkCode").orderBy("_k")
-    listed = (pairs.join(ordinals, on="fetched_at")
+    listed = (pairs.where("listed").drop("listed").join(ordinals, on="fetched_at")
                    .withColumn("_prev", F.lag("_k").over(per_pair))
                    .withColumn("_next", F.lead("_k").over(per_pair)))
     added = (listed.where((F.col("_k") > 1)
@@ -197,7 +204,7 @@ FROM d GROUP BY fetched_at
 ACTIVITY_FEED_CHANGES_SQL = "WITH " + SQL_FEED_ENTRIES + """,
 s AS (SELECT DISTINCT fetched_at, id, park_parkCode FROM r),
 f AS (SELECT fetched_at, LAG(fetched_at) OVER (ORDER BY fetched_at) AS prev
-      FROM (SELECT DISTINCT fetched_at FROM s)),
+      FROM (SELECT DISTINCT fetched_at FROM u)),
 now AS (SELECT s.*, f.prev FROM s JOIN f USING (fetched_at) WHERE f.prev IS NOT NULL),
 bef AS (SELECT f.fetched_at, s.id, s.park_parkCode FROM s JOIN f ON s.fetched_at = f.prev)
 SELECT fetched_at, 'added' AS change, id, park_parkCode FROM now n

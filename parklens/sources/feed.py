@@ -42,43 +42,48 @@ ENTRY_COLUMNS = [("states", "park_states"), ("parkCode", "park_parkCode"),
 
 
 def with_document(pages: DataFrame) -> DataFrame:
-    """Add ``_doc``, the body parsed with :data:`BODY_SCHEMA` (NULL ``data`` when unusable)."""
-    return pages.withColumn("_doc", F.from_json("body", BODY_SCHEMA, {"mode": "PERMISSIVE"}))
+    """Add ``_doc``, the body parsed with :data:`BODY_SCHEMA` (NULL when unusable).
+
+    The parser stops at the end of a document and would accept text behind it.  Parsed as the only
+    element of an array, the body must be one whole document.
+    """
+    documents = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(BODY_SCHEMA))
+    return pages.withColumn("_doc", F.when(F.size(documents) == 1, F.get(documents, F.lit(0))))
 
 
 def is_usable() -> Column:
     """A page is usable when it is HTTP 200 and its body has a ``data`` array."""
-    return (F.col("http_status") == 200) & F.col("_doc.data").isNotNull()
+    return F.coalesce((F.col("http_status") == 200) & F.col("_doc.data").isNotNull(), F.lit(False))
 
 
-def usable_pages(pages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Usable pages, each ``response_id`` once (a redelivered page is an exact copy).
+def usable_pages(pages: DataFrame) -> DataFrame:
+    """Usable pages with their parsed body; redelivered pages appear again."""
+    return with_document(pages.where(F.col("http_status") == 200)).where(is_usable())
 
-    ``dedupe=False`` keeps redeliveries, for callers whose result is the same either way
-    (such as streams that de-duplicate their own output rows).
-    """
-    if dedupe:
-        pages = pages.dropDuplicates(["response_id"])
-    return with_document(pages).where(is_usable())
 
+def elements(pages: DataFrame) -> DataFrame:
+    """One row per ``data`` element of usable pages: page columns, ``_place`` in the page and ``_el``.
 
-def elements(pages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """One row per ``data`` element of usable pages: page columns plus ``_el``."""
-    return usable_pages(pages, dedupe).select("response_id", "fetched_at", "received_at", "page",
-                                              F.explode("_doc.data").alias("_el"))
+    Redelivered pages appear again.  Callers remove repeats by ``response_id`` and place once they
+    have picked their columns, so page bodies are never shuffled.
+    """
+    return usable_pages(pages).select("response_id", "fetched_at", "received_at", "page",
+                                      F.posexplode("_doc.data").alias("_place", "_el"))
 
 
-def entry_rows(pages: DataFrame, dedupe: bool = True) -> DataFrame:
+def entry_rows(pages: DataFrame) -> DataFrame:
     """One row per park entry of usable pages, as flat extract columns plus page columns.
 
-    Missing fields and empty strings become NULL; all other text is kept exactly.
+    Missing fields and empty strings become NULL; all other text is kept exactly.  An entry counts
+    once however often its page was delivered.
     """
-    parks = elements(pages, dedupe).select("response_id", "fetched_at", "page",
+    parks = elements(pages).select("response_id", "fetched_at", "page", "_place",
                                    F.col("_el.id").alias("id"), F.col("_el.name").alias("name"),
-                                   F.explode("_el.parks").alias("_p"))
-    return parks.select("response_id", "fetched_at", "page",
+                                   F.posexplode("_el.parks").alias("_park_place", "_p"))
+    flat = parks.select("response_id", "fetched_at", "page", "_place", "_park_place",
                         *[empty_as_null(F.col(f"_p.{src}")).alias(dst) for src, dst in ENTRY_COLUMNS],
                         empty_as_null("id").alias("id"), empty_as_null("name").alias("name"))
+    return flat.dropDuplicates(["response_id", "_place", "_park_place"]).drop("_place", "_park_place")
 
 
 def read_saved_responses(spark, path: str) -> DataFrame:

@@ -57,21 +57,15 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
     return writer.start()
 
 
-def land_feed_pages(pages: DataFrame, target: str, checkpoint: str, lateness: str | None = None,
+def land_feed_pages(pages: DataFrame, target: str, checkpoint: str,
                     available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Append each delivered response once to the Parquet table at ``target``.
 
-    A redelivery is the same row again.  By default the de-duplication state keeps every
-    ``response_id`` seen (one key per response), so no delivery is ever dropped, whatever order
-    files are picked up in after a restart.  With ``lateness`` the state is bounded instead: keys
-    are kept until the watermark on ``received_at`` passes them by that delay, and deliveries
-    older than the watermark are dropped.  The file sink commits each batch atomically.
+    A redelivery is the same row again.  The de-duplication state keeps every ``response_id`` seen
+    (one key per response), so no delivery is ever dropped, whatever order files are picked up in
+    after a restart.  The file sink commits each batch atomically.
     """
-    if lateness:
-        deduped = (pages.withWatermark("received_at", lateness)
-                        .dropDuplicatesWithinWatermark(["response_id"]))
-    else:
-        deduped = pages.dropDuplicates(["response_id"])
+    deduped = pages.dropDuplicates(["response_id"])
     writer = deduped.writeStream.format("parquet").option("path", target).outputMode("append")
     return _start(writer, checkpoint, available_now, processing_time)
 
@@ -133,15 +127,14 @@ def read_feed_latest(spark: SparkSession, target: str) -> DataFrame:
     return stored.where(~F.col("is_marker")).select(*LATEST_COLUMNS)
 
 
-def parks_per_fetch_counts(pages: DataFrame, lateness: str | None = None) -> DataFrame:
+def parks_per_fetch_counts(pages: DataFrame) -> DataFrame:
     """Streaming counts of distinct parks and pages per fetch and activity id.
 
     Members ``(fetched_at, id, kind, value)`` are de-duplicated in the state store and then
-    counted, so a redelivered or late page only adds what is new.  With no ``lateness`` no
-    page is ever dropped, and the state keeps every member; a ``lateness`` bounds the state
-    by dropping pages that many time units older than the newest fetch.
+    counted, so a redelivered or late page only adds what is new.  No page is ever dropped: the
+    state keeps every member.
     """
-    listed = elements(pages, dedupe=False)
+    listed = elements(pages)
     parks = (listed.select("fetched_at", F.nullif(F.col("_el.id"), F.lit("")).alias("id"),
                            F.explode("_el.parks").alias("_p"))
                    .select("fetched_at", "id", F.lit("park").alias("kind"),
@@ -151,8 +144,6 @@ def parks_per_fetch_counts(pages: DataFrame, lateness: str | None = None) -> Dat
                                  F.lit("page").alias("kind"),
                                  F.col("response_id").cast("string").alias("value"))
     members = parks.unionByName(page_members)
-    if lateness:
-        members = members.withWatermark("fetched_at", lateness)
     return (members.dropDuplicates(["fetched_at", "id", "kind", "value"])
                    .groupBy("fetched_at", "id")
                    .agg(F.count_if(F.col("kind") == "park").alias("parks"),
@@ -160,7 +151,7 @@ def parks_per_fetch_counts(pages: DataFrame, lateness: str | None = None) -> Dat
 
 
 def activity_parks_per_fetch(pages: DataFrame, target: str, checkpoint: str,
-                             lateness: str | None = None, available_now: bool = True,
+                             available_now: bool = True,
                              processing_time: str | None = None) -> StreamingQuery:
     """Maintain ``target`` with parks and pages per fetch and activity, upserting the groups
     each batch changed."""
@@ -187,7 +178,7 @@ def activity_parks_per_fetch(pages: DataFrame, target: str, checkpoint: str,
                   for col in (*keys, "parks", "pages")])
         table.commit(merged, batch_id)
 
-    writer = parks_per_fetch_counts(pages, lateness).writeStream.outputMode("update").foreachBatch(upsert)
+    writer = parks_per_fetch_counts(pages).writeStream.outputMode("update").foreachBatch(upsert)
     return _start(writer, checkpoint, available_now, processing_time)
 
 
@@ -277,18 +268,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder of the stream")
     parser.add_argument("--every", default=None,
                         help="trigger interval such as '1 minute'; without it, stop when caught up")
-    parser.add_argument("--lateness", default=None, help="bound de-duplication state by this delay")
     args = parser.parse_args(argv)
 
     spark = build_session("parklens-" + args.job)
     pages = page_stream(spark, args.source, args.glob)
     timing = {"available_now": args.every is None, "processing_time": args.every}
     if args.job == "land_feed_pages":
-        query = land_feed_pages(pages, args.target, args.checkpoint, lateness=args.lateness, **timing)
+        query = land_feed_pages(pages, args.target, args.checkpoint, **timing)
     elif args.job == "activity_feed_latest":
         query = activity_feed_latest(pages, args.target, args.checkpoint, **timing)
     else:
-        query = activity_parks_per_fetch(pages, args.target, args.checkpoint, lateness=args.lateness, **timing)
+        query = activity_parks_per_fetch(pages, args.target, args.checkpoint, **timing)
     query.awaitTermination()
     return 0
 
