@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parklens.functions.text import int_or_null, split_list, to_count
-from parklens.operators.joins import size_checked_join
 from parklens.plans.common import sql_int, sql_sum
 from parklens.sources import tables
 from parklens.sources.tables import ACTIVITY_COLUMNS, VISITS_MONTHLY_COLUMNS
@@ -103,14 +102,13 @@ def top_activity_per_region(monthly: DataFrame, activities: DataFrame) -> DataFr
 def park_visits_enriched(monthly: DataFrame, units: DataFrame) -> DataFrame:
     """Every monthly visit row with the park list's id and full name, matched by code.
 
-    The park list is broadcast after its size is checked; beyond the limit the join is a
-    salted shuffle join, so the unit holding a large share of the visit rows is still spread
-    over many tasks.
+    Adaptive execution broadcasts the park list if its measured size allows it, and else splits the
+    rows of a unit that holds a large share of them over several tasks.
     """
     visits = monthly.withColumn("_code", F.lower("UnitCode"))
     listed = units.where(F.col("park_code").isNotNull()).select(
         F.lower("park_code").alias("_code"), "park_id", "full_name")
-    joined = size_checked_join(visits, listed, on=["_code"], how="left")
+    joined = visits.join(listed, on="_code", how="left")
     return joined.select(*VISITS_MONTHLY_COLUMNS, "park_id", "full_name")
 
 

@@ -53,12 +53,11 @@ _CREDENTIAL = re.compile(
 _URL_USER = re.compile(r"(//)[^/@\s:]+:[^/@\s]+@")
 
 
-def safe_message(error: BaseException, limit: int = 500) -> str:
-    """A one-line error message with anything that looks like a credential masked."""
-    text = f"{type(error).__name__}: {str(error).strip().splitlines()[0] if str(error).strip() else ''}"
+def safe_message(error: BaseException) -> str:
+    """The whole error message with anything that looks like a credential masked."""
+    text = f"{type(error).__name__}: {str(error).strip()}"
     text = _CREDENTIAL.sub(r"\1***", text)
-    text = _URL_USER.sub(r"\1***@", text)
-    return text[:limit]
+    return _URL_USER.sub(r"\1***@", text)
 
 
 Loader = Callable[[], DataFrame]

@@ -16,6 +16,7 @@ from parklens.operators.series import competition_rank, with_calendar_previous
 from parklens.plans.common import (SQL_PARK_YEAR_TOTALS, SQL_UNIT_MONTH_TOTALS, park_year_totals,
                                    sql_int, sql_month, sql_sum, unit_month_totals)
 from parklens.plans.reports import visit_trend
+from parklens.session import checkpoint_root
 from parklens.sources import tables
 
 
@@ -60,9 +61,11 @@ def region_share(yearly: DataFrame) -> DataFrame:
                         & F.col("Year").isNotNull())
     parks = (rows.groupBy("ParkName", "Region", "Year")
                  .agg(F.sum(to_count("RecreationVisits")).alias("park_total")))
-    # One aggregated row per park of the region and year reaches this window.
-    region_total = F.sum("park_total").over(Window.partitionBy("Region", "Year"))
-    return (parks.withColumn("region_total", region_total)
+    # Totals are joined back, so no task holds all parks of a region; the source is read once.
+    checkpoint_root(yearly.sparkSession)
+    parks = parks.checkpoint()
+    regions = parks.groupBy("Region", "Year").agg(F.sum("park_total").alias("region_total"))
+    return (parks.join(regions, on=["Region", "Year"])
                  .select("ParkName", "Region", "Year", "park_total", "region_total",
                          ratio("park_total", "region_total").alias("share")))
 

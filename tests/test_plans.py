@@ -2,7 +2,6 @@
 
 import pytest
 
-from parklens.operators.joins import size_checked_join
 from parklens.plans import activities, quality, reports, visits
 from parklens.sources import tables
 from tests.conftest import sf_dir
@@ -45,16 +44,6 @@ def test_no_cartesian_products(spark):
         assert "Join Cross" not in text and "CartesianProduct" not in plan_of(df)
 
 
-def test_salted_join_equals_broadcast_join(spark):
-    monthly = tables.visits_monthly(spark, sf_dir()).selectExpr("*", "lower(UnitCode) AS _code")
-    units = tables.park_units(spark, sf_dir()).selectExpr("lower(park_code) AS _code", "park_id")
-    broadcast = size_checked_join(monthly, units, ["_code"], "left")
-    salted = size_checked_join(monthly, units, ["_code"], "left", max_broadcast_rows=0, salt_buckets=8)
-    assert "BroadcastHashJoin" in plan_of(broadcast)
-    assert "_salt" in plan_of(salted)
-    assert sorted(map(tuple, broadcast.collect()), key=repr) == sorted(map(tuple, salted.collect()), key=repr)
-
-
 def _read_only_plans():
     import re as _re
 
@@ -79,5 +68,5 @@ def test_each_table_is_scanned_once(spark, name, run):
     # The heavy-hitter count reads no column; it is answered from file metadata.
     allowed = {"visits_monthly": 2} if name == "approx_heavy_units" else {}
     # The change log and the name clusters read checkpointed intermediate results.
-    assert scans or name in ("activity_feed_changes", "park_name_clusters")
+    assert scans or name in ("activity_feed_changes", "park_name_clusters", "region_share")
     assert all(n <= allowed.get(table, 1) for table, n in scans.items()), dict(scans)
