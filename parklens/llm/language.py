@@ -126,7 +126,8 @@ def identify(docs: DataFrame, prototypes: dict[str, list[float]], text: str = "t
             yield pd.DataFrame(found, columns=["language", "cosine"])
 
     result = "_identified_language"
-    return (docs.withColumn(result, compared(F.col(text)))
+    # Non-deterministic for the optimizer, so that a filter on the result doesn't compute it twice.
+    return (docs.withColumn(result, compared.asNondeterministic()(F.col(text)))
                 .withColumns({lang: F.col(f"{result}.language"), score: F.col(f"{result}.cosine")})
                 .drop(result))
 
