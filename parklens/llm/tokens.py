@@ -48,9 +48,8 @@ class Automaton:
     def __init__(self, definition: str):
         data = json.loads(definition)
         vocab, merges = data["model"]["vocab"], data["model"]["merges"]
-        self.labels: dict[int, str] = {number: token for token, number in vocab.items()}
+        self.labels = arc_labels(data)
         self.added = {t["content"]: t["id"] for t in data["added_tokens"]}
-        self.labels |= {number: token for token, number in self.added.items()}
         self.added_pattern = regex.compile("|".join(
             regex.escape(t) for t in sorted(self.added, key=len, reverse=True)) or r"(?!)")
 
@@ -176,9 +175,18 @@ class Automaton:
         return b"".join(out)
 
     def decode(self, ids: bytes | None) -> str:
-        """The labels of the arcs, separated by spaces; ids outside the vocabulary have none."""
-        labels = self.labels
-        return " ".join([labels[i] for i in np.frombuffer(ids or b"", "<u4").tolist() if i in labels])
+        return joined_labels(self.labels, ids)
+
+
+def arc_labels(data: dict) -> dict[int, str]:
+    """The text of every token id, added tokens included."""
+    return ({number: token for token, number in data["model"]["vocab"].items()}
+            | {t["id"]: t["content"] for t in data["added_tokens"]})
+
+
+def joined_labels(labels: dict[int, str], ids: bytes | None) -> str:
+    """The labels of the arcs, separated by spaces; ids outside the vocabulary have none."""
+    return " ".join([labels[i] for i in np.frombuffer(ids or b"", "<u4").tolist() if i in labels])
 
 
 @lru_cache(maxsize=2)
@@ -221,13 +229,34 @@ def decode(tokens: DataFrame, vocabulary: str, ids: str = "token_ids", text: str
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        compiled = automaton(definition.value)
+        labels = arc_labels(json.loads(definition.value))
         for codes in batches:
-            yield codes.map(compiled.decode)
+            yield codes.map(lambda code: joined_labels(labels, code))
 
     return tokens.withColumn(text, decoded(F.coalesce(F.col(ids), F.lit(b""))))
 
 
+def round_trip(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids",
+               decoded: str = "decoded") -> DataFrame:
+    """``docs`` with the columns of both ``encode`` and ``decode``, computed in one pass.
+
+    One Python worker per task does both, which takes less memory than one after the other.
+    """
+    definition = _shared_definition(docs.sparkSession, vocabulary)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        compiled = automaton(definition.value)
+        for texts in batches:
+            codes = texts.map(compiled.encode)
+            yield pd.DataFrame({"ids": codes, "decoded": codes.map(compiled.decode)})
+
+    result = "_round_trip"
+    return (docs.withColumn(result, both(F.coalesce(F.col(text), F.lit(""))))
+                .withColumns({ids: F.col(f"{result}.ids"), decoded: F.col(f"{result}.decoded")})
+                .drop(result))
+
+
 def default_vocabulary() -> str:
     """The word-level BPE vocabulary in the folder named by ``TOKENIZER_DIR``."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -236,8 +265,7 @@ def default_vocabulary() -> str:
 def run_token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every stored document; digests tell whether two runs or tools agree."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    vocabulary = default_vocabulary()
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    return round_trip(docs, default_vocabulary()).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

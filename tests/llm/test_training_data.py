@@ -56,6 +56,9 @@ def test_tokens_match_the_tokenizers_library(spark):
         assert bytes(row.token_ids) == struct.pack(f"<{len(ids)}I", *ids)
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
         assert row.score == "extra"
+    at_once = tokens.round_trip(frame(spark, texts), vocabulary)
+    assert at_once.columns == coded.columns
+    assert sorted(at_once.collect()) == sorted(coded.collect())
 
 
 def plain_simhash(text):
