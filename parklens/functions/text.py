@@ -100,8 +100,11 @@ def money_legacy(c: Column | str) -> Column:
 
 
 def name_key(c: Column | str) -> Column:
-    """A park name compared loosely: trimmed, white-space runs made one space, lower case."""
-    return F.lower(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))
+    """A park name compared loosely: trimmed, white-space runs made one space, lower case.
+
+    White space is what Unicode calls so, the no-break space included.
+    """
+    return F.lower(F.trim(F.regexp_replace(_col(c), r"(?U)\s+", " ")))
 
 
 def trend_label(change: Column | str) -> Column:

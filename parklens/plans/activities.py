@@ -6,13 +6,15 @@ case and the activity feed and park list in lower case.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parklens.functions.text import int_or_null, split_list, to_count
+from parklens.functions.text import int_or_null, month_number, name_key, ratio, split_list, to_count
 from parklens.plans.common import sql_int, sql_sum
 from parklens.sources import tables
-from parklens.sources.tables import ACTIVITY_COLUMNS, VISITS_MONTHLY_COLUMNS
+from parklens.sources.tables import ACTIVITY_COLUMNS, VISITS_MONTHLY_COLUMNS, VISITS_YEARLY_COLUMNS
 
 
 def offers(activities: DataFrame) -> DataFrame:
@@ -120,8 +122,90 @@ def preview_activities(activities: DataFrame, n: int = 5) -> DataFrame:
                       .select(*ACTIVITY_COLUMNS))
 
 
+def activity_visits_by_month(monthly: DataFrame, activities: DataFrame) -> DataFrame:
+    """Visits of the parks offering each activity per calendar month, all years together.
+
+    ``visit_share`` is the month's part of the activity's visits, which shows the seasonal peaks.
+    """
+    totals = (monthly.select(F.lower("UnitCode").alias("code"), month_number("Month").alias("Month"),
+                             to_count("RecreationVisits").alias("_visits"))
+                     .where(F.col("code").isNotNull() & F.col("Month").isNotNull())
+                     .groupBy("code", "Month").agg(F.sum("_visits").alias("_total")))
+    names = activities.groupBy("id").agg(F.min("name").alias("name"))
+    months = (totals.join(offers(activities), on="code")
+                    .groupBy("id", "Month").agg(F.count(F.lit(1)).alias("parks"),
+                                                F.sum("_total").alias("total_visits")))
+    whole = F.sum("total_visits").over(Window.partitionBy("id"))  # at most 12 rows
+    return (months.withColumn("visit_share", ratio("total_visits", whole))
+                  .join(names, on="id")
+                  .select("id", "Month", "name", "parks", "total_visits", "visit_share"))
+
+
+def park_visits_enriched_by_name(monthly: DataFrame, units: DataFrame) -> DataFrame:
+    """Every monthly visit row with the park ids found by its code and by its exact name.
+
+    ``agreement`` tells whether both ways lead to the same parks: ``same``, ``different``,
+    ``code_only``, ``name_only`` or ``none``.
+    """
+    def ids(key, alias: str) -> DataFrame:
+        return (units.where(key.isNotNull()).groupBy(key.alias(f"_{alias}"))
+                     .agg(F.array_sort(F.collect_set("park_id")).alias(alias)))
+
+    by_code, by_name = ids(F.lower("park_code"), "ids_by_code"), ids(F.col("full_name"), "ids_by_name")
+    nothing = F.array().cast("array<string>")
+    found = (monthly.join(by_code, F.lower("UnitCode") == F.col("_ids_by_code"), "left")
+                    .join(by_name, F.col("ParkName") == F.col("_ids_by_name"), "left")
+                    .select(*VISITS_MONTHLY_COLUMNS,
+                            *[F.coalesce(c, nothing).alias(c) for c in ("ids_by_code", "ids_by_name")]))
+    coded, named = F.size("ids_by_code") > 0, F.size("ids_by_name") > 0
+    return found.withColumn("agreement", F.when(~coded & ~named, "none")
+                                          .when(~named, "code_only")
+                                          .when(~coded, "name_only")
+                                          .when(F.col("ids_by_code") == F.col("ids_by_name"), "same")
+                                          .otherwise("different"))
+
+
+def agreement_counts(enriched: DataFrame) -> DataFrame:
+    """Number of rows for each value of ``agreement``."""
+    return enriched.groupBy("agreement").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def yearly_visits_coded(yearly: DataFrame, monthly: DataFrame, units: DataFrame,
+                        activities: DataFrame) -> DataFrame:
+    """Every yearly visit row with the park codes that its name stands for in the other sources.
+
+    Names are compared by :func:`name_key`.  ``park_code`` is the only candidate, or NULL when there
+    is none or more than one.
+    """
+    sources = [(monthly, "ParkName", "UnitCode"), (units, "full_name", "park_code"),
+               (activities, "park_fullName", "park_parkCode")]
+    known = reduce(DataFrame.unionAll, [
+        rows.select(F.col(name).alias("_name"), F.lower(code).alias("_code")).distinct()
+        for rows, name, code in sources])
+    candidates = (known.where(F.col("_name").isNotNull() & F.col("_code").isNotNull())
+                       .groupBy(name_key("_name").alias("_key"))
+                       .agg(F.array_sort(F.collect_set("_code")).alias("candidates")))
+    return (yearly.withColumn("_key", name_key("ParkName")).join(candidates, on="_key", how="left")
+                  .select(*VISITS_YEARLY_COLUMNS,
+                          F.when(F.size("candidates") == 1, F.get("candidates", F.lit(0))).alias("park_code"),
+                          F.coalesce("candidates", F.array().cast("array<string>")).alias("candidates")))
+
+
 # Jobs over the tables stored under a root folder.
 
+def run_activity_visits_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return activity_visits_by_month(tables.visits_monthly(spark, root), tables.park_activities(spark, root))
+
+
+def run_park_visits_enriched_by_name(spark: SparkSession, root: str) -> DataFrame:
+    return park_visits_enriched_by_name(tables.visits_monthly(spark, root), tables.park_units(spark, root))
+
+
+def run_yearly_visits_coded(spark: SparkSession, root: str) -> DataFrame:
+    return yearly_visits_coded(tables.visits_yearly(spark, root), tables.visits_monthly(spark, root),
+                               tables.park_units(spark, root), tables.park_activities(spark, root))
+
+
 def run_activity_park_counts(spark: SparkSession, root: str) -> DataFrame:
     return activity_park_counts(tables.park_activities(spark, root))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parklens.functions.text import grouped_int, int_or_null, money, money_legacy, ratio
+from parklens.functions.text import grouped_int, int_or_null, money, money_legacy, ratio, to_count
 from parklens.plans.common import sql_int, sql_sum
 from parklens.sources import tables
 
@@ -62,6 +62,30 @@ def visits_vs_revenue(revenue_raw: DataFrame, monthly: DataFrame) -> DataFrame:
                            ratio("monthly_total", "Visitation").alias("ratio")))
 
 
+def park_economic_contribution(revenue_raw: DataFrame, monthly: DataFrame) -> DataFrame:
+    """System-wide spending, jobs and output of each year, spread over the parks by their visits.
+
+    A year that the economic report states in several versions gives a row per park and version.
+    """
+    versions = clean_revenue(revenue_raw).where(F.col("Year").isNotNull()).distinct()
+    units = (monthly.select("UnitCode", int_or_null("Year").alias("Year"),
+                            to_count("RecreationVisits").alias("_visits"))
+                    .where(F.col("UnitCode").isNotNull() & F.col("Year").isNotNull())
+                    .groupBy("UnitCode", "Year").agg(F.sum("_visits").alias("visits"))
+                    .where(F.col("visits").isNotNull()))
+    years = units.groupBy("Year").agg(F.sum("visits").alias("_all"))
+    shares = units.join(years, on="Year").withColumn("visit_share", ratio("visits", "_all"))
+    figures = {"spending": "Visitor_Spending", "jobs": "Jobs_Supported", "local_jobs": "Local_Jobs",
+               "output": "Total_Output"}
+    return shares.join(versions, on="Year").select(
+        "UnitCode", "Year", "visits", "visit_share",
+        *[(F.col("visit_share") * F.col(source)).alias(name) for name, source in figures.items()])
+
+
+def run_park_economic_contribution(spark: SparkSession, root: str) -> DataFrame:
+    return park_economic_contribution(tables.revenue_raw(spark, root), tables.visits_monthly(spark, root))
+
+
 def run_parse_grouped_counts(spark: SparkSession, root: str) -> DataFrame:
     return parse_grouped_counts(tables.revenue_raw(spark, root))
 

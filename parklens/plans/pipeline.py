@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parklens.plans.crawls import crawl_endpoints
 from parklens.plans.economics import ECONOMIC_IMPACT_SQL
 from parklens.plans.feed import EXTRACT_ACTIVITIES_SQL, EXTRACT_FOLDER, extract_activities
 from parklens.plans.ingest import backfill_monthly_by_year, ingest, ingest_revenue_typed
@@ -170,6 +171,7 @@ def _landed_loaders(spark: SparkSession, input_root: str, fmt: str) -> dict[str,
 
     return {
         "activity_pages": lambda: spark.read.schema(FEED_PAGE_SCHEMA).parquet(f"{input_root}/activity_pages.parquet"),
+        "endpoint_pages": lambda: spark.read.parquet(f"{input_root}/endpoint_pages.parquet"),
         "revenue_raw": text("revenue_raw", REVENUE_RAW),
         "visits_monthly": text("visits_monthly", VISITS_BY_MONTH),
         "visits_yearly": text("visits_yearly", VISITS_BY_YEAR),
@@ -184,7 +186,7 @@ def main(argv: list[str] | None = None) -> int:
                                         "ingest_visits_by_year", "ingest_visits_by_month",
                                         "ingest_park_codes", "ingest_revenue_raw",
                                         "ingest_revenue_typed", "backfill_monthly_by_year",
-                                        "curate_reports"])
+                                        "curate_reports", "crawl_endpoints"])
     parser.add_argument("--input", required=True, help="folder holding the landed tables")
     parser.add_argument("--root", required=True, help="storage root of the raw/processed/curated zones")
     parser.add_argument("--format", default="csv", choices=["csv", "parquet"],
@@ -213,6 +215,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     jobs = {
         "extract_activities": lambda: extract_activities(spark, loaders["activity_pages"](), storage),
+        "crawl_endpoints": lambda: crawl_endpoints(spark, loaders["endpoint_pages"](), storage),
         "ingest_activities": lambda: ingest(spark, loaders["park_activities"](), ACTIVITIES, storage),
         "ingest_visits_by_year": lambda: ingest(spark, loaders["visits_yearly"](), VISITS_BY_YEAR, storage),
         "ingest_visits_by_month": lambda: ingest(spark, loaders["visits_monthly"](), VISITS_BY_MONTH, storage),

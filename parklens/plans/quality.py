@@ -293,7 +293,7 @@ WITH n AS (
   SELECT ParkName AS name FROM visits_yearly UNION ALL SELECT ParkName FROM visits_monthly
   UNION ALL SELECT park_fullName FROM park_activities UNION ALL SELECT full_name FROM park_units),
 c AS (SELECT name, COUNT(*) AS rows FROM n WHERE name IS NOT NULL GROUP BY name),
-k AS (SELECT name, rows, lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))) AS name_key FROM c)
+k AS (SELECT name, rows, lower(trim(regexp_replace(name, '[\\s\\x0B\\x{85}\\p{Z}]+', ' ', 'g'))) AS name_key FROM c)
 """
 
 PARK_NAME_VARIANTS_SQL = _SQL_NAMES + """
@@ -306,10 +306,10 @@ WITH y AS (SELECT ParkName, COUNT(*) AS yearly_rows FROM visits_yearly
            WHERE ParkName IS NOT NULL GROUP BY ParkName),
 u AS (SELECT * FROM y WHERE ParkName NOT IN (
         SELECT park_fullName FROM park_activities WHERE park_fullName IS NOT NULL)),
-l AS (SELECT DISTINCT lower(trim(regexp_replace(park_fullName, '\\s+', ' ', 'g'))) AS k
+l AS (SELECT DISTINCT lower(trim(regexp_replace(park_fullName, '[\\s\\x0B\\x{85}\\p{Z}]+', ' ', 'g'))) AS k
       FROM park_activities WHERE park_fullName IS NOT NULL)
 SELECT ParkName, yearly_rows,
-       lower(trim(regexp_replace(ParkName, '\\s+', ' ', 'g'))) IN (SELECT k FROM l) AS loose_match
+       lower(trim(regexp_replace(ParkName, '[\\s\\x0B\\x{85}\\p{Z}]+', ' ', 'g'))) IN (SELECT k FROM l) AS loose_match
 FROM u
 """
 

@@ -24,9 +24,15 @@ def _computed(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(staged)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Land ``df`` as header CSV in ``path``, replacing the previous landing."""
-    (_computed(df).write.mode("overwrite")
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Land ``df`` as header CSV in ``path``, replacing the previous landing.
+
+    With ``partition_by`` only the partitions present in ``df`` are replaced.
+    """
+    writer = _computed(df).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    (writer
        .option("header", True)
        .option("quote", '"')
        .option("escape", '"')
