@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, root)``, where ``root`` holds the stored tables, and returns a
 DataFrame that is written as Parquet and read again as the next stage's ``docs``.  All but the last
-return the columns of ``docs``.
+return the columns of ``docs``.  Rows with the same ``doc_id`` are one document; rows without one are
+told apart by their text.
 """
 
 from __future__ import annotations
@@ -14,6 +15,11 @@ from parklens.llm import contamination, language, secrets, simhash, tokens
 from parklens.llm.storage import stored
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``, which names the document; the hash of the text stands in for a missing id."""
+    return docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Set ``lang`` to the language found in each text; documents without a letter go."""
     prototypes = language.learn_prototypes(docs)
@@ -22,24 +28,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    kept = stored(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "kept")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates, and one row of it."""
+    named = with_key(docs)
+    groups = simhash.near_duplicates(named, shingle=3, distance=3, key="_key")
+    kept = stored(groups.where(F.col("_key") == F.col("component_id")).groupBy("_key").agg(
+        F.count(F.lit(1)).alias("rows")), "kept")
+    # Only documents with several rows are shuffled to drop the repeats; mostly there are none.
+    repeated = stored(kept.where("rows > 1").select("_key"), "repeated")
+    return (named.join(kept.where("rows = 1"), "_key", "left_semi")
+                 .unionByName(named.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+                 .select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with at least one word in twenty from benchmark passages go."""
-    found = contamination.find_benchmark_words(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    bad = stored(found.where(contamination.is_contaminated()).select("doc_id"), "contaminated")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    named = with_key(docs)
+    found = contamination.find_benchmark_words(named, spark.read.parquet(f"{root}/benchmark.parquet"), key="_key")
+    bad = stored(found.where(contamination.is_contaminated()).select("_key"), "contaminated")
+    return named.join(bad, "_key", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
     found = secrets.scan(docs, secrets.new_ledger(spark))
-    hits = stored(found.where(F.size("findings") > 0).select("doc_id", F.col("findings").alias("_findings")), "findings")
-    clean = secrets.redact(docs.join(hits, "doc_id", "left"), "_findings")
+    hits = stored(found.where(F.size("findings") > 0).select("blob", F.col("findings").alias("_findings"))
+                       .dropDuplicates(["blob"]), "findings")
+    clean = secrets.redact(docs.join(hits, secrets.content_address("text") == F.col("blob"), "left"), "_findings")
     return clean.withColumn("n_chars", F.when(F.col("_findings").isNull(), F.col("n_chars")).otherwise(
         F.char_length("text")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

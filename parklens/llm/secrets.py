@@ -70,31 +70,38 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], LEDGER)
 
 
+def content_address(text: str) -> Column:
+    """The SHA-256 of a text in lower-case hex; NULL texts count as empty."""
+    return F.sha2(F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8"), 256)
+
+
 def scan(docs: DataFrame, ledger: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Findings ``(key, blob, findings)`` for each row of ``docs``, in the rules' order.
 
     Contents that are new to the ledger are scanned and added to it; one scan at a time may write
     to a ledger.  A scan that fails adds nothing, and can simply be repeated.  NULL texts count as
-    empty and have no findings.  Keys must be unique and not NULL.
+    empty and have no findings.  Keys may be NULL or repeated: each row has the findings of its own text.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    content = F.coalesce(F.col(text), F.lit(""))
-    versions = docs.select(F.col(key).alias("key"), F.sha2(F.encode(content, "UTF-8"), 256).alias("blob")).checkpoint()
+    versions = docs.select(F.col(key).alias("key"), content_address(text).alias("blob")).checkpoint()
     known = read_ledger(spark, ledger).where(F.col("rules") == RULES_VERSION)
-    unseen = versions.groupBy("blob").agg(F.min("key").alias("key")).join(known, "blob", "left_anti")
+    unseen = versions.groupBy("blob").agg(F.min("key").alias("first")).join(known, "blob", "left_anti")
+    contents = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), content_address(text).alias("content"))
 
     @F.pandas_udf(FINDINGS)
     def scanned(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield texts.map(lambda t: [dict(zip(("kind", "start", "end"), f, strict=True)) for f in find_secrets(t)])
 
-    (docs.select(F.col(key).alias("key"), content.alias("text")).join(unseen, "key")
+    (contents.join(unseen, F.col("key").eqNullSafe(F.col("first")) & (F.col("content") == F.col("blob")))
          .select("blob", F.lit(RULES_VERSION).alias("rules"), scanned("text").alias("findings"))
          .write.mode("append").parquet(ledger))
     # Most contents hold nothing: only those with findings are joined back.
-    found = read_ledger(spark, ledger).where((F.col("rules") == RULES_VERSION) & (F.size("findings") > 0))
-    return versions.join(found.select("blob", "findings"), "blob", "left").select(
+    # Rows that repeat a key and its text have put the same findings there more than once.
+    found = (read_ledger(spark, ledger).where((F.col("rules") == RULES_VERSION) & (F.size("findings") > 0))
+             .select("blob", "findings").dropDuplicates(["blob"]))
+    return versions.join(found, "blob", "left").select(
         F.col("key").alias(key), "blob", F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings"))
 
 

@@ -156,6 +156,14 @@ def test_secret_ledger_scans_new_contents_only(spark, scratch):
     assert clean[n + 1] == "😀 token: ab [secret]" and clean[n + 4] == "[secret]" and clean[0] is None
 
 
+def test_secrets_of_rows_with_missing_or_repeated_keys(spark, scratch):
+    # Invented credentials.
+    rows = [(1, "token=abcdef1"), (1, "nothing here"), (1, "token=abcdef1"), (None, "secret=abcdef2"), (None, "clean"), (None, "secret=abcdef2")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = secrets.scan(docs, os.path.join(scratch, "repeats")).collect()
+    assert sorted((r.doc_id or 0, len(r.findings)) for r in found) == [(0, 0), (0, 1), (0, 1), (1, 0), (1, 1), (1, 1)]
+
+
 def test_url_verdicts_reach_aliases(spark):
     pages = [(1, "http://a.example.com/de/x", ""), (2, "http://other.test/1", '<LINK rel="canonical" href="http://spam.net/q">'),
              (3, "http://third.test/", '<meta http-equiv=refresh content="0; url=http://other.test/1?utm_source=f">'),
@@ -215,11 +223,29 @@ def test_scores_of_odd_texts(spark):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r.score for r in quality.score(docs, quality.train(docs, none)).collect()} == {0.5}
     assert all(0 <= r.score <= 1 for r in toxicity.score(docs, toxicity.train(docs, none)).collect())
-    learnt = language.learn_prototypes(spark.createDataFrame([("the cat", "en"), (None, "fr"), ("x", None)], "text string, lang string"))
+    learnt = language.learn_prototypes(spark.createDataFrame(
+        [(1, "the cat", "en"), (2, None, "fr"), (3, "x", None)], "doc_id long, text string, lang string"))
     found = {r.doc_id: r.lang_pred for r in language.identify(docs, learnt).collect()}
     assert list(learnt) == ["en"] and [found[i] for i in (0, 1, 2, 3, 9)] == ["und", "und", "und", "en", "und"]
 
 
+def test_pipeline_stages_with_missing_and_repeated_ids(spark, scratch):
+    passage, *clean = sentences(10, 5, 40)
+    rows = [(1, clean[0]), (1, clean[0]), (None, clean[1]), (None, clean[1]), (None, clean[2]), (3, clean[2] + " end"),
+            (None, passage), (None, clean[3] + " password=hunter22x")]  # an invented credential
+    docs = spark.createDataFrame([(*r, None, None, None) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    root = os.path.join(scratch, "missing-ids")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, root)
+    texts = [r.text for r in once.collect()]
+    assert once.columns == docs.columns and len(texts) == len(set(texts)) and {clean[0], clean[1], passage} <= set(texts)
+    assert passage not in {r.text for r in corpus_pipeline.drop_contaminated(spark, docs, root).collect()}
+    assert corpus_pipeline.drop_contaminated(spark, docs, root).count() == len(rows) - 1
+    safe = [r.text for r in corpus_pipeline.redact_secrets(spark, docs, root).collect()]
+    assert len(safe) == len(rows) and clean[3] + " [secret]" in safe
+
+
 def test_pipeline_keeps_clean_documents(spark, scratch):
     benchmark = sentences(8, 2, 20)
     clean = sentences(9, 12, 40)
