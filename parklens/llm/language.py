@@ -21,6 +21,8 @@ UNKNOWN = "und"
 DIMENSIONS = 1024
 # Bound vectors that a Python worker remembers (1 KB each) before it starts anew.
 MEMORY = 60_000
+# Labelled texts of each language that are learnt from, on average over the choices of the hash.
+SAMPLE = 4_000
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -71,11 +73,13 @@ class Profiles:
         return total / norm if norm else total
 
 
-def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, list[float]]:
+def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
+                     sample: int = SAMPLE) -> dict[str, list[float]]:
     """Unit prototype vector of every language in ``labelled``.
 
-    Rows without a language or without a letter teach nothing.  Each text counts once however
-    long it is.  Tasks sum the profiles of their rows first, so what is shuffled and returned
+    About ``sample`` texts of each language are learnt from, or all if it has fewer; a hash of
+    their key chooses them, so the rare languages keep all they have.  Rows without a language or
+    without a letter teach nothing.  Each text counts once however long it is.  Tasks sum the profiles of their rows first, so what is shuffled and returned
     depends on the number of languages, not of texts.
     """
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,9 +92,12 @@ def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang"
         if sums:
             yield pd.DataFrame({"lang": list(sums), "vector": [v.tolist() for v in sums.values()]})
 
-    rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where(
+    rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"),
+                           F.xxhash64(key).alias("_draw")).where(
         F.col("lang").isNotNull() & F.col("text").isNotNull())
-    parts = rows.mapInPandas(summed, "lang string, vector array<double>")
+    share = F.broadcast(rows.groupBy("lang").agg((F.lit(sample) / F.count(F.lit(1))).alias("_share")))
+    chosen = rows.join(share, "lang").where(F.pmod("_draw", F.lit(1 << 30)) < F.col("_share") * (1 << 30))
+    parts = chosen.select("lang", "text").mapInPandas(summed, "lang string, vector array<double>")
     totals = (parts.select("lang", F.posexplode("vector").alias("place", "value"))
                    .groupBy("lang", "place").agg(F.sum("value").alias("value")).collect())
     prototypes: dict[str, np.ndarray] = {}
