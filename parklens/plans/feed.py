@@ -15,6 +15,7 @@ from parklens.session import checkpoint_root, storage_root
 from parklens.sources import tables
 from parklens.sources.feed import elements, entry_rows, is_usable, usable_pages, with_document
 from parklens.sources.files import read_csv, write_csv, write_parquet
+from parklens.sources.rest import fetch_endpoint
 from parklens.sources.tables import ACTIVITIES, ACTIVITY_COLUMNS
 
 EXTRACT_FOLDER = "parks_data"
@@ -60,6 +61,18 @@ def extract_activities(spark: SparkSession, pages: DataFrame, storage: str) -> D
     return read_csv(spark, target, ACTIVITIES.schema)
 
 
+def fetch_activities(spark: SparkSession, url: str, storage: str, headers: dict[str, str] | None = None) -> DataFrame:
+    """Fetch all pages of the activity endpoint and land them as ``extract_activities`` does.
+
+    If a page can't be fetched, nothing is landed and the previous extract stays.
+    """
+    pages = fetch_endpoint(spark, url, headers)
+    failed = pages.where(~F.col("http_status").eqNullSafe(200)).select("page", "http_status").sort("page").first()
+    if failed:
+        raise RuntimeError(f"page {failed.page} of the activity endpoint failed with status {failed.http_status}")
+    return extract_activities(spark, pages, storage)
+
+
 def parse_activity_pages(pages: DataFrame) -> DataFrame:
     """One row per ``data`` element of usable pages of all fetches, with its park count."""
     parks = F.col("_el.parks")

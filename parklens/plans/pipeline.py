@@ -17,6 +17,7 @@ refresh also rebuilds the curated tables from the tables it just published.
 from __future__ import annotations
 
 import argparse
+import os
 import re
 import sys
 from collections.abc import Callable, Mapping
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 
 from parklens.plans.crawls import crawl_endpoints
 from parklens.plans.economics import ECONOMIC_IMPACT_SQL
-from parklens.plans.feed import EXTRACT_ACTIVITIES_SQL, EXTRACT_FOLDER, extract_activities
+from parklens.plans.feed import EXTRACT_ACTIVITIES_SQL, EXTRACT_FOLDER, extract_activities, fetch_activities
 from parklens.plans.ingest import backfill_monthly_by_year, ingest, ingest_revenue_typed
 from parklens.plans.reports import (MOST_POPULAR_PARKS_SQL, SEASONAL_PATTERN_SQL, VISIT_TREND_SQL,
                                     economic_impact, most_popular_parks, seasonal_pattern,
@@ -186,17 +187,22 @@ def main(argv: list[str] | None = None) -> int:
                                         "ingest_visits_by_year", "ingest_visits_by_month",
                                         "ingest_park_codes", "ingest_revenue_raw",
                                         "ingest_revenue_typed", "backfill_monthly_by_year",
-                                        "curate_reports", "crawl_endpoints"])
-    parser.add_argument("--input", required=True, help="folder holding the landed tables")
+                                        "curate_reports", "crawl_endpoints", "fetch_activities"])
+    parser.add_argument("--input", help="folder holding the landed tables; all jobs but fetch_activities need it")
+    parser.add_argument("--url", help="for fetch_activities: address of the endpoint, with {start} for the offset")
+    parser.add_argument("--key-variable", help="for fetch_activities: environment variable that holds the API key")
     parser.add_argument("--root", required=True, help="storage root of the raw/processed/curated zones")
     parser.add_argument("--format", default="csv", choices=["csv", "parquet"],
                         help="format of the landed text tables")
     parser.add_argument("--curate", action="store_true",
                         help="after a refresh in which every load succeeded, rebuild the curated tables")
     args = parser.parse_args(argv)
+    needed = "url" if args.job == "fetch_activities" else "input"
+    if not getattr(args, needed):
+        parser.error(f"{args.job} needs --{needed}")
 
     spark = build_session("parklens-" + args.job)
-    loaders = _landed_loaders(spark, args.input.rstrip("/"), args.format)
+    loaders = _landed_loaders(spark, (args.input or "").rstrip("/"), args.format)
     storage = args.root.rstrip("/")
     if args.job == "refresh_all":
         statuses = refresh_all(spark, loaders, storage)
@@ -215,6 +221,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     jobs = {
         "extract_activities": lambda: extract_activities(spark, loaders["activity_pages"](), storage),
+        "fetch_activities": lambda: fetch_activities(
+            spark, args.url, storage, {"X-Api-Key": os.environ[args.key_variable]} if args.key_variable else None),
         "crawl_endpoints": lambda: crawl_endpoints(spark, loaders["endpoint_pages"](), storage),
         "ingest_activities": lambda: ingest(spark, loaders["park_activities"](), ACTIVITIES, storage),
         "ingest_visits_by_year": lambda: ingest(spark, loaders["visits_yearly"](), VISITS_BY_YEAR, storage),

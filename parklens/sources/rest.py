@@ -10,8 +10,11 @@ row per page: ``page, url, http_status, fetched_at, received_at, body``.  Option
 * ``header.<Name>`` -- request headers, such as an API key header.
 
 Header values never appear in a row or an error message, and query parameters whose name
-looks like a credential are masked in the recorded URL.  ``file://`` URLs work too, which is how
-the reader is tested without any server.
+looks like a credential are masked in the recorded URL.  ``file://`` and ``data:`` URLs work too and
+count as status 200.
+
+``fetch`` answers a DataFrame of requests instead, and ``fetch_endpoint`` finds the pages of an
+endpoint from its own answers.
 """
 
 from __future__ import annotations
@@ -20,11 +23,17 @@ import datetime as dt
 import re
 import urllib.error
 import urllib.request
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from parklens.functions.text import bigint_or_null
+from parklens.session import checkpoint_root
+
 SOURCE_NAME = "rest_pages"
 SCHEMA = ("page INT, url STRING, http_status INT, fetched_at TIMESTAMP, "
           "received_at TIMESTAMP, body STRING")
@@ -37,6 +46,17 @@ def mask_url(url: str) -> str:
     return _SECRET_PARAM.sub(r"\1***", url)
 
 
+def _answer(url: str, headers: dict[str, str], timeout: float) -> tuple[int | None, str]:
+    """Status and body; without an answer the status is None and the body names the failure."""
+    try:
+        with urllib.request.urlopen(urllib.request.Request(url, headers=headers), timeout=timeout) as response:
+            return getattr(response, "status", None) or 200, response.read().decode("utf-8", errors="replace")
+    except urllib.error.HTTPError as err:
+        return err.code, err.read().decode("utf-8", errors="replace")
+    except (OSError, ValueError) as err:
+        return None, f"request failed: {type(getattr(err, 'reason', err)).__name__}"
+
+
 class PagePartition(InputPartition):
     """One page to fetch."""
 
@@ -63,16 +83,7 @@ class RestPagesReader(DataSourceReader):
     def read(self, partition: PagePartition):
         page = partition.page
         url = self.template.format(page=page, start=(page - self.first_page) * self.page_size)
-        request = urllib.request.Request(url, headers=self.headers)
-        try:
-            with urllib.request.urlopen(request, timeout=self.timeout) as response:
-                status = getattr(response, "status", None) or 200
-                body = response.read().decode("utf-8")
-        except urllib.error.HTTPError as err:
-            status, body = err.code, err.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, OSError) as err:
-            reason = getattr(err, "reason", err)
-            status, body = None, f"request failed: {type(reason).__name__}"
+        status, body = _answer(url, self.headers, self.timeout)
         received_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         yield page, mask_url(url), status, self.fetched_at, received_at, body
 
@@ -110,3 +121,52 @@ def read_rest_pages(spark: SparkSession, url: str, pages: int = 1, first_page: i
     for key, value in (headers or {}).items():
         reader = reader.option(f"header.{key}", value)
     return reader.load()
+
+
+def fetch(requests: DataFrame, url: str = "url", headers: dict[str, str] | None = None,
+          timeout: float = 30.0) -> DataFrame:
+    """``requests`` with the answer to each row's ``url``: ``http_status``, ``received_at`` and ``body``.
+
+    All other columns are carried through.  Each partition sends its requests one after another, so
+    the partitioning sets how many run at once.  A NULL or malformed URL gets a NULL status.
+    """
+    _ship_by_value()
+    sent = dict(headers or {})
+
+    @F.pandas_udf("http_status int, received_at timestamp, body string")
+    def answered(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for urls in batches:
+            rows = [(*_answer(u or "", sent, timeout), pd.Timestamp.now("UTC")) for u in urls]
+            frame = pd.DataFrame(rows, columns=["http_status", "body", "received_at"])
+            yield frame.astype({"http_status": "Int32"})[["http_status", "received_at", "body"]]
+
+    # Non-deterministic for the optimizer, so that no request is sent once for each column.
+    return (requests.withColumn("_answer", answered.asNondeterministic()(F.col(url)))
+                    .withColumns({c: F.col(f"_answer.{c}") for c in ("http_status", "received_at", "body")})
+                    .drop("_answer"))
+
+
+def fetch_endpoint(spark: SparkSession, url: str, headers: dict[str, str] | None = None,
+                   timeout: float = 30.0) -> DataFrame:
+    """All pages of a paged endpoint, in the columns of stored feed pages.
+
+    ``url`` holds ``{start}``, the offset of a page's first record.  The first answer names the number
+    of records and the page size, from which the other pages follow; they are fetched in parallel.
+    Pages are checkpointed, so later steps send no request again.
+    """
+    checkpoint_root(spark)
+
+    def pages(starts: DataFrame) -> DataFrame:
+        address = F.replace(F.lit(url), F.lit("{start}"), F.col("start").cast("string"))
+        return fetch(starts.withColumn("url", address), "url", headers, timeout).checkpoint()
+
+    first = pages(spark.range(1).select(F.lit(0).cast("long").alias("start"), F.current_timestamp().alias("fetched_at"),
+                                        F.lit(1).alias("page")))
+    total, limit = (bigint_or_null(F.get_json_object("body", f"$.{name}")) for name in ("total", "limit"))
+    more = (first.where(F.col("http_status") == 200).select("fetched_at", total.alias("total"), limit.alias("limit"))
+                 .where((F.col("limit") > 0) & (F.col("total") > F.col("limit")))
+                 .select("fetched_at", F.posexplode(F.sequence("limit", F.col("total") - 1, "limit")).alias("place", "start"))
+                 .select("start", "fetched_at", (F.col("place") + 2).alias("page")))
+    found = first.unionByName(pages(more.repartition(spark.sparkContext.defaultParallelism, "start")))
+    return found.select(F.xxhash64("url", "fetched_at").alias("response_id"), "fetched_at", "received_at", "page",
+                        "http_status", "body")
