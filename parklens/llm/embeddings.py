@@ -2,7 +2,10 @@
 
 Each pass gives every vector a key made of random hyperplane hashes, sorts the vectors by it, and
 compares each with the vectors in a bounded window around it; similar vectors agree in most
-hashes, so they tend to stand close together.  Links verified in any pass are united into groups.
+hashes, so they tend to stand close together.  How surely a pass finds the links of a vector depends
+on how crowded its surroundings are, and is measured in the sorted rows.  Passes go on as long as
+they are the cheaper way; vectors whose links are not sure to be found by then are compared with all
+others of their label.  Links verified in any way are united into groups.
 
 Within a group the links are then counted in full.  Vectors within half the linking angle of the
 group's centre are all linked to one another, so a dense group of any size needs no comparisons;
@@ -26,20 +29,13 @@ from parklens.operators.graph import connected_components
 WINDOW = 256
 HASHES = 63
 ROWS_PER_TASK = 32_768
-# Chance that the passes find a pair that is just similar enough; others are found more surely.
+# Chance that a pair that is just similar enough is found; others are found more surely.
 RECALL = 0.995
+# Passes that are sorted together at most.
+PASSES_AT_ONCE = 8
 BLOCK = 4_096
 
 
-def passes_needed(rows: int, threshold: float, window: int = WINDOW, recall: float = RECALL) -> int:
-    """Passes that find a pair at ``threshold`` with probability ``recall`` among ``rows`` vectors.
-
-    Two vectors meet in a window if they agree in the hashes that divide the rows into windows.
-    """
-    agreed = (1 - math.acos(threshold) / math.pi) ** max(0.0, math.log2(max(1, rows) / window))
-    return 1 if agreed >= recall else math.ceil(math.log(1 - recall) / math.log(1 - agreed))
-
-
 def _has_direction(vector: str) -> Column:
     """Not NULL, only finite values, not all of them zero."""
     finite = F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -53,7 +49,7 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 
 def _hash_keys(rows: DataFrame, number: int) -> DataFrame:
-    """``rows`` with the sort key of pass ``number``."""
+    """``rows`` with the number and the sort key of a pass."""
     @F.pandas_udf("long")
     def hashed(vectors: pd.Series) -> pd.Series:
         keys = np.zeros(len(vectors), np.int64)
@@ -64,7 +60,22 @@ def _hash_keys(rows: DataFrame, number: int) -> DataFrame:
             keys[same] = bits @ (1 << np.arange(HASHES - 1, -1, -1, dtype=np.int64))
         return pd.Series(keys)
 
-    return rows.withColumn("key", hashed("vector"))
+    return rows.withColumns({"pass": F.lit(number), "key": hashed("vector")})
+
+
+def _chances(keys: np.ndarray, threshold: float, window: int) -> np.ndarray:
+    """For each row of a label, sorted by ``keys``, the chance that a vector at ``threshold`` is in its window.
+
+    It is if it agrees in one hash more than the rows at the ends of the window do.
+    """
+    at = np.arange(len(keys))
+    agreed = np.zeros(len(keys), int)
+    for end in (at - window, at + window):
+        inside = (end >= 0) & (end < len(keys))
+        # The 52 leading hashes, which a float holds exactly.
+        differing = (keys[inside] ^ keys[end[inside]]) >> (HASHES - 52)
+        agreed[inside] = np.maximum(agreed[inside], 53 - np.frexp(differing.astype(float))[1])
+    return np.where(agreed > 52, 0.0, (1 - math.acos(threshold) / math.pi) ** agreed)
 
 
 def _forest(linked: np.ndarray) -> np.ndarray:
@@ -80,21 +91,95 @@ def _forest(linked: np.ndarray) -> np.ndarray:
 
 
 def _window_links(sorted_rows: DataFrame, threshold: float, window: int) -> DataFrame:
-    """Links ``(src, dst)`` that join all rows with a verified link inside a window."""
+    """Links ``(src, dst)`` that join all rows with a verified link inside a window.
+
+    Besides, one row ``(src, NULL, missed)`` for each row and pass, with the logarithm of the chance
+    that a link of ``src`` is missed.
+    """
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
+        rest, places = None, []
         for batch in batches:
+            places.append(batch.drop(columns="vector"))
             rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
             rest = rows.tail(window)
-            for _, same in rows.groupby(["group", "size"], sort=False):
+            for _, same in rows.groupby(["pass", "group", "size"], sort=False):
                 ids, units = same["id"].to_numpy(), _unit(same["vector"])
                 for start in range(0, max(1, len(ids) - window), window):
                     near = units[start:start + 2 * window]
                     root = _forest(near @ near.T >= threshold)
                     moved = np.flatnonzero(root != np.arange(len(root)))
-                    yield pd.DataFrame({"src": ids[start + moved], "dst": ids[start + root[moved]]})
+                    yield pd.DataFrame({"src": ids[start + moved], "dst": ids[start + root[moved]], "missed": None})
+        if places:
+            for _, same in pd.concat(places, ignore_index=True).groupby(["pass", "group", "size"], sort=False):
+                chances = _chances(same["key"].to_numpy(), threshold, window)
+                yield pd.DataFrame({"src": same["id"], "dst": None, "missed": np.log1p(-np.minimum(chances, 1 - 1e-12))})
+
+    return sorted_rows.select("id", "pass", "group", "size", "key", "vector").mapInPandas(
+        compared, "src long, dst long, missed double")
+
 
-    return sorted_rows.select("id", "group", "size", "vector").mapInPandas(compared, "src long, dst long")
+def _full_links(rows: DataFrame, unsure: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """Links ``(src, dst)`` that join the ``unsure`` rows with all rows of their label that they are linked to.
+
+    Both meet block by block, so no task holds a whole label.
+    """
+    dealt = rows.join(labels.select("group", "size", F.ceil(F.col("rows") / BLOCK).cast("int").alias("blocks"),
+                                    F.ceil(F.col("unsure") / BLOCK).cast("int").alias("unsure_blocks")), ["group", "size"])
+    whole = dealt.withColumn("a", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn(
+        "b", F.explode(F.sequence(F.lit(0), F.col("unsure_blocks") - 1)))
+    some = dealt.join(unsure, "id", "left_semi").withColumn(
+        "b", F.pmod(F.xxhash64("id"), "unsure_blocks").cast("int")).withColumn(
+        "a", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def compared(both: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"src": [], "dst": []})]
+        left, right = ((part["id"].to_numpy(), np.array(part["vector"].tolist()))
+                       for part in (both[~both["unsure"]], both[both["unsure"]]))
+        step = 4 * WINDOW
+        for i in range(0, len(left[0]), step):
+            for j in range(0, len(right[0]), step):
+                a, b = left[0][i:i + step], right[0][j:j + step]
+                linked = (left[1][i:i + step] @ right[1][j:j + step].T >= threshold) & (a[:, None] != b[None, :])
+                rows, columns = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+                linked = linked[np.ix_(rows, columns)]
+                ids = np.r_[a[rows], b[columns]]
+                root = _forest(np.block([[np.zeros((len(rows),) * 2, bool), linked],
+                                         [linked.T, np.zeros((len(columns),) * 2, bool)]]))
+                found.append(pd.DataFrame({"src": ids, "dst": ids[root]}))
+        return pd.concat(found)
+
+    columns = ["group", "size", "a", "b", "id", "vector"]
+    both = whole.select(*columns, F.lit(False).alias("unsure")).union(some.select(*columns, F.lit(True).alias("unsure")))
+    return both.groupBy("group", "size", "a", "b").applyInPandas(compared, "src long, dst long")
+
+
+def _all_links(rows: DataFrame, threshold: float) -> DataFrame:
+    """Links ``(src, dst)`` that join all linked ``rows``, each pair found with a chance of ``RECALL`` at least."""
+    sizes = stored(rows.groupBy("group", "size").agg(F.count(F.lit(1)).alias("rows")), "sizes")
+    total = sizes.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    order = ["pass", "group", "size", "key", "id"]
+    found, done, more = [], 0, 1
+    while True:
+        keyed = reduce(DataFrame.union, [_hash_keys(rows, number) for number in range(done, done + more)])
+        tasks = max(1, math.ceil(total * more / ROWS_PER_TASK))
+        found.append(stored(_window_links(keyed.repartitionByRange(tasks, *order).sortWithinPartitions(*order),
+                                          threshold, WINDOW), "links"))
+        done += more
+        passes = reduce(DataFrame.union, found)
+        links = passes.where(F.col("dst").isNotNull()).select("src", "dst")
+        missed = passes.where(F.col("dst").isNull()).groupBy(F.col("src").alias("id")).agg(F.sum("missed").alias("missed"))
+        unsure = stored(rows.select("id", "group", "size").join(
+            missed.where(F.col("missed") > math.log(1 - RECALL)), "id"), "unsure")
+        labels = stored(unsure.groupBy("group", "size").agg(
+            F.count(F.lit(1)).alias("unsure"), F.sum("missed").alias("missed")).join(sizes, ["group", "size"]), "labels")
+        count, reached, pairs = labels.agg(F.sum("unsure"), F.sum("missed"), F.sum(F.col("unsure") * F.col("rows"))).first()
+        if not count:
+            return links
+        # Passes that the unsure rows still need if the next ones find as much as those before.
+        needed = done * (math.log(1 - RECALL) * count / min(reached, -1e-9) - 1)
+        if needed * 2 * WINDOW * total >= pairs:
+            return links.union(_full_links(rows, unsure, labels, threshold))
+        more = min(PASSES_AT_ONCE, max(1, math.ceil(needed)))
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -161,16 +246,12 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, key: str = "vec
                            .where(F.col("group").isNotNull() & _has_direction("vector"))
                            .select("id", "group", F.size("vector").alias("size"), unit("vector").alias("vector")),
                     "vectors")
-    per_group = usable.groupBy("group", "size").count()
-    rows, largest = per_group.agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0))).first()
-    tasks = max(1, math.ceil(rows / ROWS_PER_TASK))
-    found = []
-    for number in range(passes_needed(largest, threshold)):
-        # The id in the order spreads equal vectors over tasks.
-        order = ["group", "size", "key", "id"]
-        in_order = _hash_keys(usable, number).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        found.append(stored(_window_links(in_order, threshold, WINDOW), "links"))
-    groups = stored(connected_components(reduce(DataFrame.union, found)), "groups")
+    # Of equal vectors one is searched for; the others are linked to it.
+    different = stored(usable.groupBy("group", "size", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")),
+                       "different")
+    repeated = different.where("copies > 1").select("group", "vector", F.col("id").alias("dst"))
+    copies = usable.join(repeated, ["group", "vector"]).select(F.col("id").alias("src"), "dst")
+    groups = stored(connected_components(_all_links(different.drop("copies"), threshold).union(copies)), "groups")
     counts = _count_links(stored(usable.join(groups, "id").select("id", "component", "vector"), "members"), threshold)
     return (vectors.select(F.col(key).cast("long").alias("id"))
                    .join(groups, "id", "left").join(stored(counts, "counts"), "id", "left")

@@ -114,6 +114,26 @@ def test_embedding_links_match_all_pairs(spark):
     assert got == {i: (sum(i in link for link in links), groups[i]) for i in groups}
 
 
+@pytest.mark.parametrize("common", [0.0, 0.7, 0.85])
+def test_embedding_pairs_are_found_in_crowded_labels(spark, common):
+    """Pairs just above the threshold, among vectors whose mean cosine is ``common``."""
+    rng = np.random.default_rng(5)
+
+    def units(vectors):
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    centre = units(rng.normal(size=(1, 64)))
+    vectors = units(math.sqrt(common) * centre + math.sqrt(1 - common) * units(rng.normal(size=(6_000, 64))))
+    first = vectors[:500]
+    aside = rng.normal(size=first.shape)
+    aside = units(aside - (aside * first).sum(1, keepdims=True) * first)
+    vectors = np.r_[vectors, 0.932 * first + math.sqrt(1 - 0.932 ** 2) * aside]
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    component = {r.vec_id: r.component_id for r in found.collect()}
+    assert sum(component[i] == component[6_000 + i] for i in range(500)) >= 0.99 * 500
+
+
 def test_contamination_matches_window_by_window_search(spark):
     items = sentences(5, 6, 30) + ["only four words here", "", None, "one"]
     items.append(items[0])
