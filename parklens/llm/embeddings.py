@@ -63,14 +63,20 @@ def _hash_keys(rows: DataFrame, number: int) -> DataFrame:
     return rows.withColumns({"pass": F.lit(number), "key": hashed("vector")})
 
 
-def _chances(keys: np.ndarray, threshold: float, window: int) -> np.ndarray:
+def _chances(keys: np.ndarray, threshold: float, window: int, first: bool, last: bool) -> np.ndarray:
     """For each row of a label, sorted by ``keys``, the chance that a vector at ``threshold`` is in its window.
 
-    It is if it agrees in one hash more than the rows at the ends of the window do.
+    It is if it agrees in one hash more than the rows at the ends of the window do.  Where the label
+    is the ``first`` or ``last`` of a task, it may go on in another one, and windows end with the task.
     """
     at = np.arange(len(keys))
     agreed = np.zeros(len(keys), int)
-    for end in (at - window, at + window):
+    before, after = at - window, at + window
+    if first:
+        before = np.maximum(before, 0)
+    if last:
+        after = np.minimum(after, len(keys) - 1)
+    for end in (before, after):
         inside = (end >= 0) & (end < len(keys))
         # The 52 leading hashes, which a float holds exactly.
         differing = (keys[inside] ^ keys[end[inside]]) >> (HASHES - 52)
@@ -110,8 +116,10 @@ def _window_links(sorted_rows: DataFrame, threshold: float, window: int) -> Data
                     moved = np.flatnonzero(root != np.arange(len(root)))
                     yield pd.DataFrame({"src": ids[start + moved], "dst": ids[start + root[moved]], "missed": None})
         if places:
-            for _, same in pd.concat(places, ignore_index=True).groupby(["pass", "group", "size"], sort=False):
-                chances = _chances(same["key"].to_numpy(), threshold, window)
+            task = pd.concat(places, ignore_index=True)
+            for _, same in task.groupby(["pass", "group", "size"], sort=False):
+                chances = _chances(same["key"].to_numpy(), threshold, window,
+                                   same.index[0] == 0, same.index[-1] == len(task) - 1)
                 yield pd.DataFrame({"src": same["id"], "dst": None, "missed": np.log1p(-np.minimum(chances, 1 - 1e-12))})
 
     return sorted_rows.select("id", "pass", "group", "size", "key", "vector").mapInPandas(

@@ -134,6 +134,16 @@ def test_embedding_pairs_are_found_in_crowded_labels(spark, common):
     assert sum(component[i] == component[6_000 + i] for i in range(500)) >= 0.99 * 500
 
 
+def test_embedding_links_across_tasks(spark, monkeypatch):
+    """Labels of three similar vectors each, some of them on the edges of tasks."""
+    monkeypatch.setattr(embeddings, "ROWS_PER_TASK", 40)
+    rng = np.random.default_rng(6)
+    rows = [(3 * i + j, (v + 0.01 * rng.normal(size=8)).tolist(), i)
+            for i, v in enumerate(rng.normal(size=(200, 8))) for j in range(3)]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {r.vec_id: r.component_id for r in found.collect()} == {i: i - i % 3 for i in range(600)}
+
+
 def test_contamination_matches_window_by_window_search(spark):
     items = sentences(5, 6, 30) + ["only four words here", "", None, "one"]
     items.append(items[0])
