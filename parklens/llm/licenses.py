@@ -3,13 +3,17 @@
 The automaton holds every run of words of all license templates.  A text is streamed through it
 word by word; at each word it tells the longest run ending there that some template has too.  Long
 runs that follow one another in a template's order are chained, and a chain that covers enough of
-the template is reported with its span.  Short phrases that name a license are templates as well,
-and count wherever they stand in full.
+the template is reported with its span.  Each paragraph or list item of a
+license text is a template of its own, so a text that quotes only a part of a license is recognised
+too.  Short phrases that name a license are templates as well, and count wherever they stand in full.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
+from functools import cache
+from importlib.resources import files
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +35,8 @@ TEMPLATES = {
     "mit-notice": "released under the mit license",
     "mpl": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
+# Words of a section of a license text at least.
+LEAST_SECTION = 12
 # Words of a run that is chained, words that may be missing between two runs, and the share of a
 # template that a chain must cover.
 LEAST_RUN, LARGEST_GAP, LEAST_COVERAGE = 3, 8, 0.8
@@ -44,12 +50,41 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_BYTES).split()
 
 
+def sections(text: str) -> list[str]:
+    """The paragraphs and list items of a license text; short ones that follow one another make one section.
+
+    What is too short even so, such as a heading, tells nothing by itself and is left out, unless it is all.
+    """
+    found, short = [], ""
+    for part in [*re.split(r"\n\s*\n|\n(?=\s*(?:\(?[a-z0-9]{1,2}[.)]|[*-])\s)", text), None]:
+        if part is not None and len(words_of(part)) < LEAST_SECTION:
+            short += part + "\n"
+            continue
+        if len(words_of(short)) >= LEAST_SECTION:
+            found.append(short)
+        short = ""
+        if part is not None:
+            found.append(part)
+    return found or [text]
+
+
+@cache
+def default_templates() -> tuple[tuple[str, str], ...]:
+    """``(label, words)`` of the short templates and of all sections of the license texts kept with this module.
+
+    The texts' file names begin with the label.
+    """
+    texts = sorted((f.name, f.read_text("utf-8")) for f in (files(__package__) / "license_texts").iterdir())
+    return (*TEMPLATES.items(), *((name.split(".")[0], part) for name, text in texts for part in sections(text)))
+
+
 class Scanner:
     """Suffix automaton of the phrases and templates, and the search in a text."""
 
-    def __init__(self, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES):
-        self.names = [*phrases.values(), *templates]
-        sources = [words_of(t) for t in (*phrases, *templates.values())]
+    def __init__(self, phrases: dict[str, str] = PHRASES, templates: Iterable[tuple[str, str]] | None = None):
+        templates = default_templates() if templates is None else list(templates)
+        self.names = [*phrases.values(), *(label for label, _ in templates)]
+        sources = [words_of(t) for t in (*phrases, *(words for _, words in templates))]
         self.sizes = [len(s) for s in sources]
         self.phrases = len(phrases)
         self.words: dict[bytes, int] = {}
@@ -170,15 +205,19 @@ RESULT = ("n_words long, phrases array<struct<label: string, first: long>>, "
           "licenses array<struct<label: string, first: long, end: long, coverage: double>>")
 
 
-def scan(docs: DataFrame, text: str = "text", name: str = "scan") -> DataFrame:
+def scan(docs: DataFrame, text: str = "text", name: str = "scan",
+         templates: Iterable[tuple[str, str]] | None = None) -> DataFrame:
     """``docs`` with a struct ``name``: number of words, phrase places and license spans.
 
     Positions count words from 0, ends are exclusive.  NULL, empty and wordless texts have 0 words
-    and empty lists.  An existing column ``name`` is replaced.
+    and empty lists.  An existing column ``name`` is replaced.  ``templates`` holds pairs ``(label, words)``
+    to look for instead of ``default_templates``; ``sections`` splits a whole license text.
     """
+    wanted = None if templates is None else list(templates)
+
     @F.pandas_udf(RESULT)
     def scanned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scanner = Scanner()
+        scanner = Scanner(templates=wanted)
         for texts in batches:
             rows = [scanner.scan(t) for t in texts]
             yield pd.DataFrame({

@@ -216,6 +216,20 @@ def test_url_blocks_without_an_allowed_alias(spark):
     assert {r.verdict for r in urls.judge(table, urls.page_links(table)).collect()} == {"block"}
 
 
+def test_licenses_quoted_in_part(spark):
+    warranty = ("The software is provided as is, without warranty of any kind, express or implied, including but not "
+                "limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. "
+                "In no event shall the authors or copyright holders be liable for any claim, damages or other liability, "
+                "whether in an action of contract, tort or otherwise, arising from, out of or in connection with the "
+                "software or the use or other dealings in the software.")
+    waiver = ("No trademark or patent rights held by Affirmer are waived, abandoned, surrendered, licensed or otherwise "
+              "affected by this document.")
+    docs = frame(spark, ["Before. " + warranty, waiver, "own words of a house license"])
+    assert [{s.label for s in r.scan.licenses} for r in licenses.scan(docs).collect()] == [{"mit"}, {"cc0"}, set()]
+    own = licenses.scan(docs, templates=[("house", "words of a house license")]).collect()
+    assert [[s.label for s in r.scan.licenses] for r in own] == [[], [], ["house"]]
+
+
 def test_license_phrases_and_spans(spark):
     mit = licenses.TEMPLATES["mit"]
     texts = ODD + ["All rights reserved. All Rights Reserved", "GNU General Public License; cc-by 4.0", mit.upper(),
