@@ -62,18 +62,33 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str, str]] =
     return F.array_max(F.array(*fits))
 
 
+def resolved(stated: Column, url: Column) -> Column:
+    """The URL that a link ``stated`` on the page ``url`` leads to."""
+    stated_path, own_path = F.regexp_extract(stated, r"^[^?#]*", 0), path_of(url)
+    folder = F.concat(F.lit("/"), F.regexp_extract(own_path, r"^/(.*/)?", 1))
+    path = (F.when(stated_path == "", own_path).when(stated_path.startswith("/"), stated_path)
+             .otherwise(F.concat(folder, stated_path)))
+    # A closing . or .. names a folder.  The first part, before the leading slash, is empty and stays.
+    parts = F.aggregate(
+        F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/"), F.array().cast("array<string>"),
+        lambda before, part: F.when(part == "..", F.slice(before, F.lit(1), F.greatest(F.size(before) - 1, F.lit(1))))
+                              .when(part == ".", before).otherwise(F.concat(before, F.array(part))))
+    return (F.when(stated.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), stated)
+             .when(stated.startswith("//"), F.concat(F.lit("http:"), stated))
+             .when(stated.startswith("#"), url)
+             .otherwise(F.concat(F.lit("http://"), host_of(url), F.array_join(parts, "/"),
+                                 F.regexp_extract(stated, r"^[^?#]*(.*)", 1))))
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Links ``(url, target)`` from pages to the canonical address or redirect target they state.
 
-    Targets may be whole URLs, or begin with ``//`` or ``/``.
+    Relative targets are resolved against the page's own URL.
     """
     stated = F.array(F.regexp_extract(F.regexp_extract(html, _CANONICAL, 0), _HREF, 1),
                      F.regexp_extract(F.regexp_extract(html, _REFRESH, 0), _TARGET, 1))
-    target = (F.when(F.col("stated").startswith("//"), F.concat(F.lit("http:"), "stated"))
-               .when(F.col("stated").startswith("/"), F.concat(F.lit("http://"), host_of(F.col("url")), "stated"))
-               .otherwise(F.col("stated")))
     return (pages.select(F.col(url).alias("url"), F.explode(stated).alias("stated"))
-                 .where(F.col("stated") != "").select("url", target.alias("target")))
+                 .where(F.col("stated") != "").select("url", resolved(F.col("stated"), F.col("url")).alias("target")))
 
 
 def judge(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, str]] = RULES,

@@ -216,6 +216,23 @@ def test_url_blocks_without_an_allowed_alias(spark):
     assert {r.verdict for r in urls.judge(table, urls.page_links(table)).collect()} == {"block"}
 
 
+def test_url_targets_are_resolved_against_the_page(spark):
+    own = "http://a.test/x/y/page?q=1"
+    stated = {"p.html": "a.test/x/y/p.html", "./p": "a.test/x/y/p", "../p": "a.test/x/p", "../../../../p": "a.test/p", "..": "a.test/x",
+              "?id=3": "a.test/x/y/page?id=3", "#top": "a.test/x/y/page?q=1", "/p/../r?s=/../t": "a.test/r?s=/../t",
+              "//b.test/p": "b.test/p", "https://b.test/p": "b.test/p", "mailto:someone": None}
+    pages = [(own, f'<link rel="canonical" href="{s}">') for s in stated] + [("http://c.test", '<link rel=canonical href="p">')]
+    links = urls.page_links(spark.createDataFrame(pages, "url string, html string"))
+    assert [r[0] for r in links.select(urls.address_of(links.target)).collect()] == [*stated.values(), "c.test/p"]
+
+
+def test_url_verdicts_follow_relative_targets(spark):
+    pages = [(1, "http://a.test/x/one", '<link rel="canonical" href="two">'),
+             (2, "http://a.test/x/two", '<link rel="canonical" href="http://spam.net/">')]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r.verdict for r in urls.judge(table, urls.page_links(table)).collect()} == {"block"}
+
+
 def test_licenses_quoted_in_part(spark):
     warranty = ("The software is provided as is, without warranty of any kind, express or implied, including but not "
                 "limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. "
