@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, root)``, where ``root`` holds the stored tables, and returns a
 DataFrame that is written as Parquet and read again as the next stage's ``docs``.  All but the last
-return the columns of ``docs``.  Rows with the same ``doc_id`` are one document; rows without one are
-told apart by their text.
+return the columns of ``docs``.  Rows with the same ``doc_id`` and text are one document; different
+texts are different documents, even if merged sources gave them the same ``doc_id``.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from parklens.llm.storage import stored
 
 
 def with_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_key``, which names the document; the hash of the text stands in for a missing id."""
-    return docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+    """``docs`` with ``_key``, a hash of id and text, which names the document."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -31,12 +31,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """Keep the document with the smallest id of each group of near-duplicates, and one row of it."""
     named = with_key(docs)
     groups = simhash.near_duplicates(named, shingle=3, distance=3, key="_key")
-    kept = stored(groups.where(F.col("_key") == F.col("component_id")).groupBy("_key").agg(
-        F.count(F.lit(1)).alias("rows")), "kept")
+    keys = groups.groupBy("_key").agg(F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias("rows")).join(
+        named.select("_key", "doc_id").distinct(), "_key")
+    # Documents with an id come before those without one.
+    kept = stored(keys.groupBy("component_id").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key", "rows")).alias("best")).select("best._key", "best.rows"), "kept")
     # Only documents with several rows are shuffled to drop the repeats; mostly there are none.
     repeated = stored(kept.where("rows > 1").select("_key"), "repeated")
     return (named.join(kept.where("rows = 1"), "_key", "left_semi")
-                 .unionByName(named.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+                 .unionByName(named.join(repeated, "_key", "left_semi").dropDuplicates(["_key", "doc_id", "text"]))
                  .select(docs.columns))
 
 

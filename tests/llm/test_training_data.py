@@ -307,6 +307,18 @@ def test_pipeline_stages_with_missing_and_repeated_ids(spark, scratch):
     assert len(safe) == len(rows) and clean[3] + " [secret]" in safe
 
 
+def test_pipeline_stages_with_clashing_ids(spark, scratch):
+    passage, *clean = sentences(11, 4, 40)
+    rows = [(7, clean[0]), (7, clean[1]), (7, passage), (7, clean[1]), (9, clean[2]), (8, clean[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    root = os.path.join(scratch, "clashing-ids")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, root)
+    assert sorted(map(tuple, once.collect())) == sorted([*rows[:3], rows[5]])
+    left = corpus_pipeline.drop_contaminated(spark, docs, root)
+    assert sorted(map(tuple, left.collect())) == sorted(r for r in rows if r[1] != passage)
+
+
 def test_pipeline_keeps_clean_documents(spark, scratch):
     benchmark = sentences(8, 2, 20)
     clean = sentences(9, 12, 40)
