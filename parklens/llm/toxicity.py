@@ -27,8 +27,6 @@ FOCUS = 8.0
 # Labelled texts that are learnt from at most: toxic ones and others.  The rare toxic texts get
 # more than their share, so that insults of less common languages are among them.
 SAMPLE_TOXIC, SAMPLE_OTHERS = 1_000, 1_500
-# Different words that are learnt from a text at most.
-SAMPLE_WORDS = 5_000
 # Remembered word scores per Python worker; the memory starts anew when it is full.
 MEMORY = 300_000
 
@@ -120,7 +118,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
           label: str = "toxic", sample: tuple[int, int] = (SAMPLE_TOXIC, SAMPLE_OTHERS)) -> Model:
     """Learn from at most ``sample`` toxic and other texts, chosen by a hash of their key.
 
-    Only labels 0 and 1 count; of a very long text, ``SAMPLE_WORDS`` different words do.
+    Only labels 0 and 1 count; all words of the chosen texts are learnt from.
     """
     known = labels.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     toxic, others = (known.where(F.col("label") == y).orderBy(F.xxhash64("key"), "key").limit(n)
@@ -129,7 +127,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
     @F.pandas_udf("array<string>")
     def distinct_words(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sorted(words_of(t), key=lambda w: zlib.crc32(w.encode()))[:SAMPLE_WORDS])
+        return texts.map(lambda t: sorted(words_of(t)))
 
     rows = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
                 .join(F.broadcast(chosen), "key")

@@ -268,6 +268,13 @@ def test_classifiers_on_held_out_labels(spark, data_root, job, label, least):
     assert len(rows) > 50 and sum(r.predicted == labels[r.doc_id] for r in rows) / len(rows) >= least
 
 
+def test_toxicity_learns_from_all_words(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda texts, labels: (texts, labels))
+    docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(7_000)))], "doc_id long, text string")
+    texts, labels = toxicity.train(docs, spark.createDataFrame([(1, 1)], "doc_id long, toxic int"))
+    assert len(texts[0]) == 7_000 and labels == [1]
+
+
 def test_languages_on_held_out_rows(spark, data_root):
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{data_root}/documents.parquet").select("doc_id", "lang").collect()}
     rows = [r for r in language.run_language_identification(spark, data_root).collect() if r.held_out]
