@@ -69,14 +69,12 @@ def crawls(responses: DataFrame) -> DataFrame:
                                     F.lit(False)).alias("complete"), "_used"))
 
 
-def latest_records(responses: DataFrame, found: DataFrame, endpoint: str) -> DataFrame:
-    """Records of the latest complete crawl of each section: ``section, fetched_at`` and the fields.
+def listed_records(responses: DataFrame, found: DataFrame, endpoint: str) -> DataFrame:
+    """Records that the crawls ``found`` of an endpoint list: ``section, fetched_at`` and the fields.
 
     A record listed twice in a crawl counts once, as listed last.
     """
-    pages = (found.where(F.col("complete") & (F.col("endpoint") == endpoint))
-                  .groupBy("section").agg(F.max_by("_used", "fetched_at").alias("_used"))
-                  .select(F.explode("_used.response_id").alias("response_id")))
+    pages = found.select(F.explode("_used.response_id").alias("response_id"))
     fields, _ = RECORDS[endpoint]
     listed = (_good_pages(responses.where(F.col("endpoint") == endpoint)).join(pages, "response_id", "left_semi")
               .select("section", "fetched_at", "start", F.posexplode("_document.data").alias("_place", "_text"))
@@ -86,18 +84,31 @@ def latest_records(responses: DataFrame, found: DataFrame, endpoint: str) -> Dat
                   .select("section", "fetched_at", "_record.*"))
 
 
+def latest_records(responses: DataFrame, found: DataFrame, endpoint: str) -> DataFrame:
+    """Records of the latest complete crawl of each section."""
+    latest = (found.where(F.col("complete") & (F.col("endpoint") == endpoint))
+                   .groupBy("section").agg(F.max_by("_used", "fetched_at").alias("_used")))
+    return listed_records(responses, latest, endpoint)
+
+
 def crawl_endpoints(spark: SparkSession, responses: DataFrame, storage: str) -> DataFrame:
     """Land the records of each endpoint's latest complete crawls and report on every crawl.
 
     Records go to ``raw/endpoints/<endpoint>`` as header CSV, one folder per section.  A section
-    without a complete crawl keeps what was landed before.
+    without a complete crawl keeps what was landed before; one whose latest complete crawl lists no
+    record is left with the header alone.
     """
     checkpoint_root(spark)
     found = crawls(responses).checkpoint()
     for endpoint, (_, columns) in RECORDS.items():
         flat = latest_records(responses, found, endpoint).select(
             "section", "fetched_at", *[F.col(c).alias(c.replace(".", "_")) for c in columns])
-        write_csv(flat, f"{storage.rstrip('/')}/raw/endpoints/{endpoint}", ["section"])
+        target = f"{storage.rstrip('/')}/raw/endpoints/{endpoint}"
+        write_csv(flat, target, ["section"])
+        latest = (found.where(F.col("complete") & (F.col("endpoint") == endpoint))
+                       .groupBy("section").agg(F.max_by("records", "fetched_at").alias("records")))
+        for row in latest.where("records = 0").toLocalIterator():
+            write_csv(flat.drop("section").limit(0), f"{target}/section={row.section}")
     return found.select(*SUMMARY_COLUMNS)
 
 

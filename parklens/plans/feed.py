@@ -55,10 +55,14 @@ def extract_activities(spark: SparkSession, pages: DataFrame, storage: str) -> D
     the raw zone, so the extract goes on without them and they can be inspected later.
     """
     current = latest_fetch(pages)
-    target = _path(storage, "raw", EXTRACT_FOLDER)
-    write_csv(flatten_activities(current), target)
+    write_csv(flatten_activities(current), _path(storage, "raw", EXTRACT_FOLDER))
     write_parquet(quarantine(current), _path(storage, "raw", "extract_quarantine"))
-    return read_csv(spark, target, ACTIVITIES.schema)
+    return read_extract(spark, storage)
+
+
+def read_extract(spark: SparkSession, storage: str) -> DataFrame:
+    """The landed extract; its names may hold line breaks."""
+    return read_csv(spark, _path(storage, "raw", EXTRACT_FOLDER), ACTIVITIES.schema, multi_line=True)
 
 
 def fetch_activities(spark: SparkSession, url: str, storage: str, headers: dict[str, str] | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Ingest jobs: landed text tables into the processed Parquet zone and the catalog.
 
-Each job reads its input with an all-STRING schema, writes Snappy Parquet to the dataset's
-folder under ``<storage>/processed`` (replacing the previous copy, so reruns never append), and
-registers an unmanaged catalog table on that folder if it is not registered yet.  Values are
-never trimmed or re-cased, except by the typed revenue job, whose purpose is to clean them.
+Each job reads its input with an all-STRING schema and publishes it: Snappy Parquet is written once,
+as a new copy in the dataset's folder under ``<storage>/processed``, and the catalog table moves to
+it when it is complete.  Reruns never append, and a failed load leaves the table as it was.  Values
+are never trimmed or re-cased, except by the typed revenue job, whose purpose is to clean them.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parklens.plans.economics import SQL_CLEAN_REVENUE, clean_revenue
 from parklens.session import storage_root
 from parklens.sources import tables
-from parklens.sources.catalog import register_table
+from parklens.sources.catalog import publish_table, register_table
 from parklens.sources.files import conform, write_parquet
 from parklens.sources.tables import (ACTIVITIES, PARK_CODES, REVENUE, REVENUE_RAW,
                                      REVENUE_TYPED_SCHEMA, VISITS_BY_MONTH, VISITS_BY_YEAR, Dataset)
@@ -26,28 +26,22 @@ def processed_path(storage: str, dataset: Dataset) -> str:
     return f"{storage.rstrip('/')}/processed/{dataset.folder}"
 
 
-def ingest(spark: SparkSession, source: DataFrame, dataset: Dataset, storage: str,
-           register: bool = True) -> DataFrame:
-    """Write ``source`` as the dataset's Parquet folder and return the stored table.
+def ingest(spark: SparkSession, source: DataFrame, dataset: Dataset, storage: str) -> DataFrame:
+    """Publish ``source`` as the dataset's table and return the stored table.
 
-    Partitioned datasets are written one folder per partition value (a NULL value goes to the
-    default partition) and the registered table's partitions are recovered afterwards.
+    Partitioned datasets are written one folder per partition value; a NULL value goes to the
+    default partition.
     """
-    target = processed_path(storage, dataset)
-    write_parquet(source.select(*dataset.columns), target, dataset.partition_by)
-    if register:
-        stored = register_table(spark, dataset.table, dataset.schema, target, dataset.partition_by)
-    else:
-        stored = spark.read.schema(dataset.schema).parquet(target)
+    stored = publish_table(source.select(*dataset.columns), dataset.table, processed_path(storage, dataset),
+                           dataset.schema, dataset.partition_by)
     return stored.select(*dataset.columns)
 
 
 def ingest_revenue_typed(spark: SparkSession, source: DataFrame, storage: str) -> DataFrame:
     """Clean the economic report, conform it to the declared table and publish it."""
     typed = conform(clean_revenue(source), REVENUE_TYPED_SCHEMA)
-    target = processed_path(storage, REVENUE)
-    write_parquet(typed, target)
-    return register_table(spark, REVENUE.table, REVENUE_TYPED_SCHEMA, target).select(*REVENUE.columns)
+    return publish_table(typed, REVENUE.table, processed_path(storage, REVENUE),
+                         REVENUE_TYPED_SCHEMA).select(*REVENUE.columns)
 
 
 def backfill_monthly_by_year(spark: SparkSession, source: DataFrame, storage: str) -> DataFrame:

@@ -22,22 +22,26 @@ import re
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parklens.plans.crawls import crawl_endpoints
+from parklens.plans.directory import park_directory_history
+from parklens.plans.drops import load_report_drops
 from parklens.plans.economics import ECONOMIC_IMPACT_SQL
-from parklens.plans.feed import EXTRACT_ACTIVITIES_SQL, EXTRACT_FOLDER, extract_activities, fetch_activities
+from parklens.plans.feed import EXTRACT_ACTIVITIES_SQL, extract_activities, fetch_activities, read_extract
 from parklens.plans.ingest import backfill_monthly_by_year, ingest, ingest_revenue_typed
 from parklens.plans.reports import (MOST_POPULAR_PARKS_SQL, SEASONAL_PATTERN_SQL, VISIT_TREND_SQL,
                                     economic_impact, most_popular_parks, seasonal_pattern,
                                     visit_trend)
+from parklens.plans.restated import take_in_delivery
 from parklens.session import build_session, storage_root
 from parklens.sources import tables
-from parklens.sources.catalog import discover_tables
-from parklens.sources.files import read_csv, read_text_table, write_parquet
+from parklens.sources.catalog import publish_table, register_folders
+from parklens.sources.files import read_text_table
 from parklens.sources.tables import (ACTIVITIES, FEED_PAGE_SCHEMA, PARK_CODES, REVENUE_RAW,
                                      VISITS_BY_MONTH, VISITS_BY_YEAR)
 
@@ -48,6 +52,8 @@ STATUS_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+FILL_SCHEMA = "table_name string, column_name string, data_type string, rows bigint, filled bigint"
+
 CURATED_DATABASE = "curated"
 
 _CREDENTIAL = re.compile(
@@ -88,9 +94,8 @@ def refresh_all(spark: SparkSession, sources: Mapping[str, Loader], storage: str
                           lambda: extract_activities(spark, sources["activity_pages"](), storage))
         if extract[1] != "ok":
             return [extract, ("activities", "failed", None, "skipped: the activity extract failed")]
-        landing = f"{storage.rstrip('/')}/raw/{EXTRACT_FOLDER}"
         return [extract, attempt("activities", lambda: ingest(
-            spark, read_csv(spark, landing, ACTIVITIES.schema), ACTIVITIES, storage))]
+            spark, read_extract(spark, storage), ACTIVITIES, storage))]
 
     loads = [
         feed_chain,
@@ -119,11 +124,9 @@ def curate_reports(spark: SparkSession, yearly: DataFrame, monthly: DataFrame,
         "seasonal_pattern": seasonal_pattern(monthly),
         "economic_impact": economic_impact(revenue_raw),
     }
-    folders = {}
-    for name, df in reports.items():
-        folders[name] = f"{storage.rstrip('/')}/curated/{name}"
-        write_parquet(df, folders[name])
-    registered = discover_tables(spark, database, folders)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    registered = {name: publish_table(df, f"{database}.{name}", f"{storage.rstrip('/')}/curated/{name}")
+                  for name, df in reports.items()}
     summaries = [stored.agg(F.count(F.lit(1)).alias("row_count"))
                        .select(F.lit(name).alias("table_name"), "row_count",
                                F.lit(len(stored.columns)).alias("column_count"))
@@ -134,6 +137,23 @@ def curate_reports(spark: SparkSession, yearly: DataFrame, monthly: DataFrame,
     return out
 
 
+def register_curated_folders(spark: SparkSession, root: str, database: str = CURATED_DATABASE) -> DataFrame:
+    """Register every table folder below ``root`` and report how far its columns are filled.
+
+    Folders and columns are found in the storage, see :func:`parklens.sources.catalog.register_folders`.
+    Returns one row per table and column: its type, the table's rows, and how many are not NULL in it.
+    """
+    reports = []
+    for name, table in register_folders(spark, database, root).items():
+        filled = F.array(*[F.struct(F.lit(field.name).alias("column_name"),
+                                    F.lit(field.dataType.simpleString()).alias("data_type"),
+                                    F.count(f"`{field.name}`").alias("filled")) for field in table.schema.fields])
+        reports.append(table.agg(F.count(F.lit(1)).alias("rows"), filled.alias("_columns"))
+                            .select(F.lit(name).alias("table_name"), "rows", F.inline("_columns"))
+                            .select("table_name", "column_name", "data_type", "rows", "filled"))
+    return reduce(DataFrame.union, reports, spark.createDataFrame([], FILL_SCHEMA))
+
+
 # Jobs over the tables stored under a root folder; outputs go to the session's storage root.
 
 def _table_loaders(spark: SparkSession, root: str) -> dict[str, Loader]:
@@ -187,8 +207,12 @@ def main(argv: list[str] | None = None) -> int:
                                         "ingest_visits_by_year", "ingest_visits_by_month",
                                         "ingest_park_codes", "ingest_revenue_raw",
                                         "ingest_revenue_typed", "backfill_monthly_by_year",
-                                        "curate_reports", "crawl_endpoints", "fetch_activities"])
-    parser.add_argument("--input", help="folder holding the landed tables; all jobs but fetch_activities need it")
+                                        "curate_reports", "crawl_endpoints", "fetch_activities",
+                                        "load_report_drops", "park_directory_history", "take_in_delivery",
+                                        "register_curated_folders"])
+    parser.add_argument("--input", help="folder holding the landed tables (for load_report_drops: the report files); "
+                                        "all jobs but fetch_activities and register_curated_folders need it")
+    parser.add_argument("--delivery", type=int, help="for take_in_delivery: number of the delivery of monthly visits")
     parser.add_argument("--url", help="for fetch_activities: address of the endpoint, with {start} for the offset")
     parser.add_argument("--key-variable", help="for fetch_activities: environment variable that holds the API key")
     parser.add_argument("--root", required=True, help="storage root of the raw/processed/curated zones")
@@ -197,9 +221,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--curate", action="store_true",
                         help="after a refresh in which every load succeeded, rebuild the curated tables")
     args = parser.parse_args(argv)
-    needed = "url" if args.job == "fetch_activities" else "input"
-    if not getattr(args, needed):
-        parser.error(f"{args.job} needs --{needed}")
+    needed = {"fetch_activities": ["url"], "register_curated_folders": [], "take_in_delivery": ["input", "delivery"]}
+    for name in needed.get(args.job, ["input"]):
+        if getattr(args, name) is None:
+            parser.error(f"{args.job} needs --{name}")
 
     spark = build_session("parklens-" + args.job)
     loaders = _landed_loaders(spark, (args.input or "").rstrip("/"), args.format)
@@ -219,7 +244,16 @@ def main(argv: list[str] | None = None) -> int:
             for r in curated.collect():
                 print(f"curated.{r.table_name}\tok\t{r.row_count}")
         return 0
+    if args.job == "load_report_drops":
+        stored, set_aside = load_report_drops(spark, args.input, storage)
+        for file, lacking in set_aside.items():
+            print(f"{file}\tset aside\tlacks {', '.join(lacking)}")
+        print(f"{args.job}\tok\t{stored.count()}")
+        return 0
     jobs = {
+        "park_directory_history": lambda: park_directory_history(spark, loaders["endpoint_pages"](), storage),
+        "take_in_delivery": lambda: take_in_delivery(spark, loaders["visits_monthly"](), args.delivery, storage),
+        "register_curated_folders": lambda: register_curated_folders(spark, f"{storage}/curated"),
         "extract_activities": lambda: extract_activities(spark, loaders["activity_pages"](), storage),
         "fetch_activities": lambda: fetch_activities(
             spark, args.url, storage, {"X-Api-Key": os.environ[args.key_variable]} if args.key_variable else None),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -89,6 +90,11 @@ def zone_path(spark: SparkSession, zone: str, *parts: str) -> str:
     return _join(storage_root(spark), zone, *parts)
 
 
+def working_folder(spark: SparkSession) -> str:
+    """A new folder below :func:`storage_root`, for a run whose stored tables are its own."""
+    return zone_path(spark, "runs", uuid.uuid4().hex)
+
+
 def local_master() -> str:
     """Master URL for local runs: ``local[$PARKLENS_CPUS]`` or ``local[*]``."""
     cpus = os.environ.get("PARKLENS_CPUS")

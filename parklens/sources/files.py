@@ -2,20 +2,27 @@
 
 CSV follows RFC 4180: a header row, fields with commas, quotes or line breaks are quoted and
 inner quotes doubled.  Padding is kept as written on both sides, and an empty field reads as
-NULL.  Every write replaces the previous copy of the folder, so reruns are idempotent.  Rows are
-computed into a folder of their own first: if that fails, the previous copy stays as it was.
+NULL.  A write replaces the previous copy of the folder, so reruns are idempotent, and a failed one
+leaves that copy as it was: partitions are replaced by Spark once all rows are written, and an
+unpartitioned folder is computed into one of its own first.  Large tables don't need that second
+write; they are published as new folders, see :func:`parklens.sources.catalog.publish_table`.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from parklens.session import checkpoint_root
 
+# How landed CSV is written and read: quotes inside a field are doubled.
+CSV_QUOTING = {"quote": '"', "escape": '"'}
+
 
 def _computed(df: DataFrame) -> DataFrame:
     """``df`` computed in full and read back from the checkpoint folder."""
@@ -29,13 +36,12 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
 
     With ``partition_by`` only the partitions present in ``df`` are replaced.
     """
-    writer = _computed(df).write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = df.write.mode("overwrite").partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = _computed(df).write.mode("overwrite")
     (writer
-       .option("header", True)
-       .option("quote", '"')
-       .option("escape", '"')
+       .options(header=True, **CSV_QUOTING)
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
@@ -49,11 +55,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
     ``schema``.  Files are split over tasks; only ``multi_line``, for fields with line breaks, reads
     each file as a whole.
     """
-    reader = (spark.read.option("header", True)
-                        .option("quote", '"')
-                        .option("escape", '"')
-                        .option("multiLine", multi_line)
-                        .option("mode", "FAILFAST"))
+    reader = spark.read.options(header=True, multiLine=multi_line, mode="FAILFAST", **CSV_QUOTING)
     found = reader.csv(path)
     if not found.columns:
         return spark.createDataFrame([], schema)
@@ -83,7 +85,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     so each partition value is written by a few tasks (adaptive execution splits a value that
     holds a large share of the rows and merges small ones) instead of one file per task and value.
     """
-    df = _computed(df)
+    if not dynamic_partitions:
+        df = _computed(df)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("compression", "snappy")
@@ -100,3 +103,18 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     if missing:
         raise ValueError(f"declared columns missing from the data: {', '.join(missing)}")
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of all files below ``folder``, in order; names starting with ``_`` or ``.`` are left out.
+
+    Only the listing is read, not the files.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return sorted(row.path for row in files.select("path").toLocalIterator())
+
+
+def of_each_file(files: Sequence[str], describe: Callable[[str], Any]) -> list[Any]:
+    """``describe(file)`` for every file, such as its header or schema, sixteen at a time."""
+    with ThreadPoolExecutor(16) as pool:
+        return list(pool.map(describe, files))

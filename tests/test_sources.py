@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from parklens.sources.catalog import discover_tables, register_table
+from parklens.sources.catalog import publish_table, register_folders, register_table
 from parklens.sources.feed import entry_rows, usable_pages
 from parklens.sources.files import conform, read_csv, write_csv, write_parquet
 from parklens.sources.rest import mask_url, read_rest_pages
@@ -73,17 +73,48 @@ def test_partitioned_table_keeps_text_ids_and_recovers_partitions(spark):
     assert back.where(F.col("id") == "007").count() == 1
 
 
-def test_discover_tables_and_rerun(spark):
+def test_register_folders_and_rerun(spark):
     root = fresh()
-    folders = {"a": os.path.join(root, "a")}
-    write_parquet(spark.createDataFrame([(1, "x")], "n int, s string"), folders["a"])
-    discover_tables(spark, "curated_test", folders)
-    write_parquet(spark.createDataFrame([(1, "x"), (2, "y")], "n int, s string"), folders["a"])
-    tables = discover_tables(spark, "curated_test", folders)
+    write_parquet(spark.createDataFrame([(1, "x")], "n int, s string"), os.path.join(root, "a"))
+    register_folders(spark, "curated_test", root)
+    write_parquet(spark.createDataFrame([(1, "x"), (2, "y")], "n int, s string"), os.path.join(root, "a"))
+    tables = register_folders(spark, "curated_test", root)
     assert tables["a"].count() == 2
     assert spark.table("curated_test.a").columns == ["n", "s"]
 
 
+def test_registered_folders_unite_the_columns_of_all_files(spark):
+    root = fresh()
+    spark.createDataFrame([(1, "x")], "n int, s string").write.parquet(os.path.join(root, "a"))
+    publish_table(spark.createDataFrame([("old",)], "v string"), "united_b", os.path.join(root, "b"))
+    publish_table(spark.createDataFrame([("new",)], "v string"), "united_b", os.path.join(root, "b"))
+    assert set(register_folders(spark, "united", root)) == {"a", "b"}
+    # Later files: a wider type and another column; a new folder, partitioned.
+    more = spark.createDataFrame([(2 ** 40, True)], "n long, extra boolean")
+    more.write.mode("append").parquet(os.path.join(root, "a"))
+    spark.createDataFrame([("z", "007")], "v string, k string").write.partitionBy("k").parquet(os.path.join(root, "c"))
+    register_folders(spark, "united", root)
+    rows = sorted(tuple(r) for r in spark.table("united.a").select("n", "s", "extra").collect())
+    assert rows == [(1, "x", None), (2 ** 40, None, True)]
+    assert dict(spark.table("united.a").dtypes)["n"] == "bigint"
+    assert [r.v for r in spark.table("united.b").collect()] == ["new"]
+    assert [tuple(r) for r in spark.table("united.c").collect()] == [("z", "007")]
+
+
+def test_published_table_changes_only_when_complete(spark):
+    folder = fresh()
+    publish_table(spark.range(3), "published_test", folder)
+    reader = spark.table("published_test")
+    with pytest.raises(Exception, match="broken"):
+        publish_table(spark.range(3).selectExpr("if(id = 2, raise_error('broken'), id) AS id"), "published_test", folder)
+    assert spark.table("published_test").count() == 3
+    publish_table(spark.range(5), "published_test", folder)
+    assert (spark.table("published_test").count(), reader.count()) == (5, 3)  # a reader keeps the copy it began with
+    for rows in ([("a", "1"), ("b", "2")], [("c", "2")]):
+        publish_table(spark.createDataFrame(rows, "v string, k string"), "published_parts", folder, partition_by=["k"])
+    assert [tuple(r) for r in spark.table("published_parts").collect()] == [("c", "2")]
+
+
 def test_conform_raises_on_missing_column(spark):
     df = spark.createDataFrame([(2001, 5)], "Year int, Visitation int")
     with pytest.raises(ValueError, match="Visitor_Spending"):
