@@ -30,7 +30,7 @@ def read_drops(spark: SparkSession, folder: str, columns: list[str]) -> tuple[Da
     files = list_files(spark, folder)
     by_header = defaultdict(list)
     for file, header in zip(files, of_each_file(files, lambda file: reader.csv(file).columns)):
-        by_header[tuple(name.removeprefix("﻿") for name in header)].append(file)
+        by_header[tuple(name.removeprefix("\ufeff") for name in header)].append(file)
     lacking = {header: [name for name in columns if name not in header] for header in by_header}
     rows = [reader.schema(text_schema(list(header))).option("mode", "FAILFAST").csv(found)
                   .select(*[empty_as_null(f"`{name}`").alias(name) for name in columns])
