@@ -35,7 +35,7 @@ ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+
 MEMORY = 300_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     printable = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
     others = [b for b in range(256) if b not in printable]
@@ -93,7 +93,7 @@ class Automaton:
         ``step[node]`` maps a letter to the node of the longest suffix read that begins a token,
         ``ending[node]`` lists the tokens (with their lengths) that end there, longest first.
         """
-        letters = _byte_letters()
+        letters = byte_letters()
         self.step: list[dict[int, int]] = [{}]
         self.length = [0] * len(self.head)
         token_at: dict[int, int] = {}
