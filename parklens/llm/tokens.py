@@ -31,8 +31,8 @@ WORD_END = "</w>"
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 # The same for lower-case ASCII texts, where it is faster.
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
-# Remembered words per Python worker; the memory starts anew when it is full.
-MEMORY = 300_000
+# Remembered words and pairs of tokens per Python worker; either memory starts anew when it is full.
+MEMORY, ARCS = 100_000, 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -70,6 +70,8 @@ class Automaton:
         """Whether the finished automaton has an arc ``y`` in the state behind ``x``."""
         known = self.arcs.get(x << 32 | y)
         if known is None:
+            if len(self.arcs) >= ARCS:
+                self.arcs.clear()
             known = self.arcs[x << 32 | y] = self._trace(x, y)
         return known
 

@@ -326,6 +326,24 @@ def test_pipeline_stages_with_clashing_ids(spark, scratch):
     assert sorted(map(tuple, left.collect())) == sorted(r for r in rows if r[1] != passage)
 
 
+def test_pipeline_stages_without_languages_and_with_clashing_names(spark, scratch):
+    passage, *clean = sentences(12, 4, 40)
+    texts = [clean[0], clean[0], passage, clean[1] + " token=made-up-value", None, "12 !"]
+    names = ["key", "_key", "doc", "blob", "score", "findings", "stays"]
+    docs = spark.createDataFrame([(i, t, None, None, 1, *[70 + n for n in range(len(names))]) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars int, " + ", ".join(f"{n} int" for n in names))
+    root = os.path.join(scratch, "clashing-names")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    left = {corpus_pipeline.keep_known_languages: [0, 1, 2, 3], corpus_pipeline.drop_near_duplicates: [0, 2, 3, 4, 5],
+            corpus_pipeline.drop_contaminated: [0, 1, 3, 4, 5], corpus_pipeline.redact_secrets: [0, 1, 2, 3, 4, 5]}
+    for stage, kept in left.items():
+        rows = stage(spark, docs, root)
+        assert rows.schema.simpleString() == docs.schema.simpleString()
+        assert sorted(r.doc_id for r in rows.collect()) == kept
+        assert {tuple(r)[5:] for r in rows.collect()} == {tuple(range(70, 77))}
+    assert corpus_pipeline.tokenize(spark, docs, root).count() == 6
+
+
 def test_pipeline_keeps_clean_documents(spark, scratch):
     benchmark = sentences(8, 2, 20)
     clean = sentences(9, 12, 40)
