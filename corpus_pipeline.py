@@ -12,53 +12,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parklens.llm import contamination, language, secrets, simhash, tokens
-from parklens.llm.storage import stored
+from parklens.llm.storage import split_by_keys, stored
 
 
 def with_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_key``, a hash of id and text, which names the document."""
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    """Each row of ``docs`` as one value ``doc``, and ``key``, a hash of id and text that names the document."""
+    return docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("key"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Set ``lang`` to the language found in each text; documents without a letter go."""
+    """Set ``lang`` to the language found in each text; documents without a letter go.
+
+    If no text has a language to learn from, ``lang`` stays as it is.
+    """
     prototypes = language.learn_prototypes(docs)
-    found = language.identify(docs, prototypes, lang="lang", score="_language_score")
-    return found.where(F.col("lang") != language.UNKNOWN).select(docs.columns)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    found = language.identify(named, prototypes, lang="lang", score="score").where(F.col("lang") != language.UNKNOWN)
+    return found.select(*[F.col("lang") if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, and one row of it."""
     named = with_key(docs)
-    groups = simhash.near_duplicates(named, shingle=3, distance=3, key="_key")
-    keys = groups.groupBy("_key").agg(F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias("rows")).join(
-        named.select("_key", "doc_id").distinct(), "_key")
+    groups = simhash.near_duplicates(named.select("key", "doc.text"), shingle=3, distance=3, key="key")
+    keys = groups.groupBy("key").agg(F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias("rows")).join(
+        named.select("key", "doc.doc_id").distinct(), "key")
     # Documents with an id come before those without one.
-    kept = stored(keys.groupBy("component_id").agg(F.min(F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key", "rows")).alias("best")).select("best._key", "best.rows"), "kept")
-    # Only documents with several rows are shuffled to drop the repeats; mostly there are none.
-    repeated = stored(kept.where("rows > 1").select("_key"), "repeated")
-    return (named.join(kept.where("rows = 1"), "_key", "left_semi")
-                 .unionByName(named.join(repeated, "_key", "left_semi").dropDuplicates(["_key", "doc_id", "text"]))
-                 .select(docs.columns))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
+    kept = keys.groupBy("component_id").agg(first).select("component_id", F.col("first.key").alias("kept_key"))
+    # Most documents are alone: only those that go, or are there more than once, are looked up.
+    concerned = stored(keys.join(kept, "component_id").select("key", (F.col("key") == F.col("kept_key")).alias("stays"), "rows")
+                           .where("NOT stays OR rows > 1"), "concerned")
+    others, asked = split_by_keys(named, concerned.select("key"), F.col("key"))
+    decided = asked.join(concerned, "key", "left").where("stays IS NULL OR stays")
+    once = decided.where("stays").groupBy("key").agg(F.first("doc").alias("doc"))
+    return (others.select("doc.*").union(decided.where("stays IS NULL").select("doc.*"))
+                  .union(once.select("doc.*")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with at least one word in twenty from benchmark passages go."""
     named = with_key(docs)
-    found = contamination.find_benchmark_words(named, spark.read.parquet(f"{root}/benchmark.parquet"), key="_key")
-    bad = stored(found.where(contamination.is_contaminated()).select("_key"), "contaminated")
-    return named.join(bad, "_key", "left_anti").select(docs.columns)
+    found = contamination.find_benchmark_words(named.select("key", "doc.text"),
+                                               spark.read.parquet(f"{root}/benchmark.parquet"), key="key")
+    bad = stored(found.where(contamination.is_contaminated()).select("key"), "contaminated")
+    others, asked = split_by_keys(named, bad, F.col("key"))
+    return others.union(asked.join(bad, "key", "left_anti").select("doc", "key")).select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
-    found = secrets.scan(docs, secrets.new_ledger(spark))
-    hits = stored(found.where(F.size("findings") > 0).select("blob", F.col("findings").alias("_findings"))
-                       .dropDuplicates(["blob"]), "findings")
-    clean = secrets.redact(docs.join(hits, secrets.content_address("text") == F.col("blob"), "left"), "_findings")
-    return clean.withColumn("n_chars", F.when(F.col("_findings").isNull(), F.col("n_chars")).otherwise(
-        F.char_length("text")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    found = secrets.scan(docs.select("doc_id", "text"), secrets.new_ledger(spark))
+    hits = stored(found.where(F.size("findings") > 0).select("blob", "findings").dropDuplicates(["blob"]), "findings")
+    named = docs.select(F.struct(*docs.columns).alias("doc"), "text", secrets.content_address("text").alias("blob"))
+    others, asked = split_by_keys(named, hits.select(F.xxhash64("blob")), F.xxhash64("blob"))
+    clean = secrets.redact(asked.join(hits, "blob", "left"), "findings")
+    changed = {"text": F.col("text"), "n_chars": F.when(F.col("findings").isNull(), F.col("doc.n_chars")).otherwise(
+        F.char_length("text")).cast(docs.schema["n_chars"].dataType)}
+    return others.select("doc.*").union(clean.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns]))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
