@@ -3,8 +3,8 @@
 Documents are cut only where they are longer than a sequence.  All pieces that leave room for others
 are dealt into chunks of bounded size, and every chunk is packed by several islands.  An island keeps
 a few packings.  A child takes over whole well-filled sequences from one parent; the other parent's
-sequences that share a document with them are dissolved, and what they held besides is put where it
-fits best.  Between epochs each island passes its best packing on to the next one.
+sequences that share a document with them are dissolved, like its emptiest ones, and what they held
+besides is put where it fits best.  Between epochs each island passes its best packing on to the next one.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from parklens.llm.tokens import byte_letters
 
 CAPACITY = 1024
 # Pieces in a chunk, on average, and how its islands work.
-CHUNK, ISLANDS, EPOCHS, POPULATION, GENERATIONS = 16_384, 3, 2, 6, 20
+CHUNK, ISLANDS, EPOCHS, POPULATION, GENERATIONS = 16_384, 3, 2, 6, 60
 MOST_TASKS = 10_000
 
 # How byte-level vocabularies split a text: contractions, letters, numbers, other signs, white space.
@@ -64,7 +64,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, end: int, capacity: int = CAP
         return texts.map(cut)
 
     first = F.octet_length(F.get("_pieces", F.lit(0))) / 4
-    return (docs.select(F.col(key).alias(key), pieces(F.coalesce(F.col(text), F.lit(""))).alias("_pieces"))
+    # Non-deterministic for the optimizer, so that the pieces aren't computed for each use.
+    return (docs.select(F.col(key).alias(key), pieces.asNondeterministic()(F.coalesce(F.col(text), F.lit(""))).alias("_pieces"))
                 .select(key, first.cast("long").alias("_first"), F.posexplode("_pieces").alias("piece", "token_ids"))
                 .select(key, "piece", F.when(F.col("piece") > 0, F.col("_first") + (F.col("piece") - 1) * capacity)
                                        .otherwise(0).cast("long").alias("start"), "token_ids"))
@@ -105,20 +106,21 @@ def crossover(receiver: np.ndarray, donor: np.ndarray, sizes: np.ndarray, capaci
               draw: np.random.Generator) -> np.ndarray:
     """A child of two packings: well-filled bins of ``donor`` come whole into ``receiver``.
 
-    Bins of the receiver that hold one of their items are dissolved; the items left over are placed
-    by best fit, larger ones first.
+    Bins of the receiver that hold one of their items are dissolved, and so are most of its emptiest
+    ones; the items left over are placed by best fit, larger ones first, but for some chance.
     """
-    loads = np.bincount(donor, sizes)
-    chosen = (loads >= np.median(loads)) & (draw.random(len(loads)) < draw.uniform(0.1, 0.6))
+    loads, received = np.bincount(donor, sizes), np.bincount(receiver, sizes)
+    chosen = (loads >= np.median(loads)) & (draw.random(len(loads)) < draw.uniform(0.01, 0.2))
     injected = chosen[donor]
-    dissolved = np.zeros(receiver.max() + 1, bool)
+    dissolved = (received <= np.quantile(received, 0.05)) & (draw.random(len(received)) < 0.8)
     dissolved[receiver[injected]] = True
     child = np.where(dissolved[receiver], -1, receiver)
     child[injected] = donor[injected] + len(dissolved)
     displaced = np.flatnonzero(child < 0)
     kept = child >= 0
     child[kept] = np.unique(child[kept], return_inverse=True)[1]
-    best_fit(child, sizes, displaced[np.argsort(-sizes[displaced], kind="stable")], capacity)
+    chance = 1 + draw.choice([0, 0.05, 0.5]) * draw.random(len(displaced))
+    best_fit(child, sizes, displaced[np.argsort(-sizes[displaced] * chance, kind="stable")], capacity)
     return child
 
 
