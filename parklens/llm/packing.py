@@ -81,9 +81,10 @@ def best_fit(bins: np.ndarray, sizes: np.ndarray, items: np.ndarray, capacity: i
     count = int(bins.max(initial=-1)) + 1
     room = capacity - np.bincount(bins[placed], sizes[placed], count).astype(int)
     with_room: list[list[int]] = [[] for _ in range(capacity + 1)]
-    for number, left in enumerate(room.tolist()):
+    not_full = np.flatnonzero(room)
+    for number, left in zip(not_full.tolist(), room[not_full].tolist(), strict=True):
         with_room[left].append(number)
-    open_rooms = sum(1 << left for left in range(1, capacity + 1) if with_room[left])
+    open_rooms = sum(1 << left for left in np.unique(room[not_full]).tolist())
     found = []
     for size in sizes[items].tolist():
         fitting = open_rooms >> size
@@ -117,8 +118,8 @@ def crossover(receiver: np.ndarray, donor: np.ndarray, sizes: np.ndarray, capaci
     child = np.where(dissolved[receiver], -1, receiver)
     child[injected] = donor[injected] + len(dissolved)
     displaced = np.flatnonzero(child < 0)
-    kept = child >= 0
-    child[kept] = np.unique(child[kept], return_inverse=True)[1]
+    used = np.append(np.bincount(child[child >= 0]) > 0, False)
+    child = np.where(child < 0, -1, np.cumsum(used)[child] - 1)
     chance = 1 + draw.choice([0, 0.05, 0.5]) * draw.random(len(displaced))
     best_fit(child, sizes, displaced[np.argsort(-sizes[displaced] * chance, kind="stable")], capacity)
     return child
