@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import math
 import os
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -54,14 +54,14 @@ def token_pieces(docs: DataFrame, vocabulary: str, end: int, capacity: int = CAP
     with open(vocabulary, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def cut(content: str) -> list[bytes]:
-        ids = np.append(encoder(definition.value).encode_to_numpy(content, allowed_special="all"), end).astype("<u4")
+    def cut(content: str, encoding: tiktoken.Encoding) -> list[bytes]:
+        ids = np.append(encoding.encode_to_numpy(content, allowed_special="all"), end).astype("<u4")
         first = (len(ids) - 1) % capacity + 1
         return [ids[max(0, stop - capacity):stop].tobytes() for stop in range(first, len(ids) + 1, capacity)]
 
     @F.pandas_udf("array<binary>")
     def pieces(texts: pd.Series) -> pd.Series:
-        return texts.map(cut)
+        return texts.map(partial(cut, encoding=encoder(definition.value)))
 
     first = F.octet_length(F.get("_pieces", F.lit(0))) / 4
     # Non-deterministic for the optimizer, so that the pieces aren't computed for each use.
