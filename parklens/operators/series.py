@@ -1,7 +1,8 @@
 """Per-entity time-series operators: previous period, calendar lags, peaks and ranks.
 
-All windows are partitioned by the entity (a park or unit), whose series is bounded by the
-number of periods, so each window partition is small whatever the table size.
+Windows over a series are partitioned by the entity (a park or unit) and hold one row per period, so
+they are small whatever the table size.  Ranks go over all entities of a period; where these are very
+many, :func:`spread_rank` divides them.
 """
 
 from __future__ import annotations
@@ -63,6 +64,28 @@ def competition_rank(df: DataFrame, keys: Sequence[str], value: str, alias: str,
     return ranked
 
 
+def spread_rank(df: DataFrame, keys: Sequence[str], value: str, alias: str, ranges: int = 100) -> DataFrame:
+    """The same rank as :func:`competition_rank`, for groups too large for one task.
+
+    Each group's different values are dealt into about ``ranges`` ranges of similar size.  A rank is
+    one plus the rows in higher ranges plus those with a larger value in the same range, so tasks
+    sort single ranges.  ``keys`` and ``value`` must not be NULL.
+    """
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    bounds = counts.groupBy(*keys).agg(
+        F.percentile_approx(value, [i / ranges for i in range(1, ranges)], 100 * ranges).alias("_bounds"))
+    ranged = counts.join(bounds, list(keys)).withColumn(
+        "_range", F.size(F.filter("_bounds", lambda bound: bound > F.col(value)))).drop("_bounds")
+    higher = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    above = (ranged.groupBy(*keys, "_range").agg(F.sum("_n").alias("_rows"))
+                   .withColumn("_above", F.coalesce(F.sum("_rows").over(higher), F.lit(0))).drop("_rows"))
+    larger = (Window.partitionBy(*keys, "_range").orderBy(F.col(value).desc())
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = ranged.join(above, [*keys, "_range"]).select(
+        *keys, value, (F.col("_above") + F.coalesce(F.sum("_n").over(larger), F.lit(0)) + 1).alias(alias))
+    return df.join(ranks, [*keys, value])
+
+
 def sort_rows(df: DataFrame, keys: Sequence[str], descending: bool = False) -> DataFrame:
     """Global sort with NULLs last, comparing text by code point."""
     order = [F.col(k).desc_nulls_last() if descending else F.col(k).asc_nulls_last() for k in keys]

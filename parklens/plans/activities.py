@@ -191,6 +191,32 @@ def yearly_visits_coded(yearly: DataFrame, monthly: DataFrame, units: DataFrame,
                           F.coalesce("candidates", F.array().cast("array<string>")).alias("candidates")))
 
 
+def quieter_alternatives(units: DataFrame, activities: DataFrame, monthly: DataFrame, year: int = 2023,
+                         most: int = 5) -> DataFrame:
+    """For each listed park the less visited ones in its states that share most activities with it.
+
+    Codes are compared without case.  At most ``most`` alternatives are kept; ties go to fewer visits
+    in ``year``, then to the smaller code.  Parks meet by state, each with its set of activities, which
+    is as small as the number of activities; rows of the visit report are summed first.
+    """
+    visited = (monthly.where(int_or_null("Year") == year).groupBy(F.lower("UnitCode").alias("park_code"))
+                      .agg(F.sum(to_count("RecreationVisits")).alias("visits")).where("visits IS NOT NULL"))
+    offered = offers(activities).groupBy(F.col("code").alias("park_code")).agg(F.collect_set("id").alias("ids"))
+    parks = (units.where(F.col("park_code").isNotNull())
+                  .select(F.lower("park_code").alias("park_code"), F.explode(split_list("states")).alias("state")).distinct()
+                  .join(visited, "park_code").join(offered, "park_code"))
+    others = parks.select("state", F.col("park_code").alias("alternative"), F.col("visits").alias("alternative_visits"),
+                          F.col("ids").alias("other_ids"))
+    shared = F.size(F.array_intersect("ids", "other_ids")).cast("bigint")
+    pairs = (parks.join(others, "state").where("alternative_visits < visits")
+                  .select("park_code", "alternative", shared.alias("shared"), ratio(shared, F.size("ids")).alias("coverage"),
+                          "visits", "alternative_visits")
+                  .where("shared > 0").distinct())  # some share several states
+    order = Window.partitionBy("park_code").orderBy(F.desc("shared"), "alternative_visits", "alternative")
+    return (pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+                 .select("park_code", "alternative", "rank", "shared", "coverage", "visits", "alternative_visits"))
+
+
 # Jobs over the tables stored under a root folder.
 
 def run_activity_visits_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -235,6 +261,11 @@ def run_park_visits_enriched(spark: SparkSession, root: str) -> DataFrame:
     return park_visits_enriched(tables.visits_monthly(spark, root), tables.park_units(spark, root))
 
 
+def run_quieter_alternatives(spark: SparkSession, root: str) -> DataFrame:
+    return quieter_alternatives(tables.park_units(spark, root), tables.park_activities(spark, root),
+                                tables.visits_monthly(spark, root))
+
+
 def run_preview_activities(spark: SparkSession, root: str) -> DataFrame:
     return preview_activities(tables.park_activities(spark, root))
 
@@ -312,3 +343,18 @@ ORDER BY id NULLS LAST, park_parkCode NULLS LAST, park_fullName NULLS LAST, name
          park_states NULLS LAST, park_designation NULLS LAST, park_url NULLS LAST, park_name NULLS LAST
 LIMIT 5
 """
+
+QUIETER_ALTERNATIVES_SQL = f"""
+WITH v AS (SELECT lower(UnitCode) AS c, {sql_sum('RecreationVisits')} AS visits FROM visits_monthly
+           WHERE {sql_int('Year')} = 2023 AND UnitCode IS NOT NULL GROUP BY 1 HAVING visits IS NOT NULL),
+a AS (SELECT DISTINCT lower(park_parkCode) AS c, id FROM park_activities),
+n AS (SELECT c, COUNT(*) AS ids FROM a GROUP BY c),
+s AS (SELECT DISTINCT lower(park_code) AS c, trim(unnest(string_split(states, ','))) AS s FROM park_units),
+near AS (SELECT DISTINCT x.c AS c, y.c AS o FROM s x JOIN s y ON x.s = y.s AND x.c <> y.c WHERE x.s <> ''),
+k AS (SELECT near.c, o, COUNT(*) AS shared FROM near JOIN a x ON x.c = near.c JOIN a y ON y.c = o AND y.id = x.id GROUP BY ALL),
+r AS (SELECT k.c AS park_code, o AS alternative,
+             CAST(row_number() OVER (PARTITION BY k.c ORDER BY shared DESC, w.visits, o) AS INTEGER) AS rank, shared,
+             shared / ids AS coverage, v.visits, w.visits AS alternative_visits
+      FROM k JOIN v ON v.c = k.c JOIN v w ON w.c = o AND w.visits < v.visits JOIN n ON n.c = k.c)
+SELECT * FROM r WHERE rank <= 5
+"""

@@ -1,5 +1,5 @@
 """Approximate answers in one pass with bounded memory: distinct counts (HyperLogLog++),
-quantiles (Greenwald-Khanna summaries), heavy hitters (Misra-Gries) and sampling.
+quantiles (Greenwald-Khanna summaries), heavy hitters (frequent-item sketches) and sampling.
 
 All four merge partial results across tasks, so a unit holding a third of all rows is
 summarised inside each task rather than gathered in one.
@@ -7,11 +7,12 @@ summarised inside each task rather than gathered in one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parklens.functions.text import int_or_null, to_count
-from parklens.operators.sketch import heavy_hitters
 from parklens.plans.common import SQL_UNIT_MONTH_TOTALS, sql_int, unit_month_totals
 from parklens.sources import tables
 
@@ -38,6 +39,24 @@ def approx_monthly_quantiles(monthly: DataFrame, accuracy: int = 10_000) -> Data
                           F.col("_q")[1].alias("p90")))
 
 
+def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
+    """Values of ``column`` holding at least ``support`` of all rows: ``(item, est_count)``.
+
+    Every such value is reported, none below ``support - 2 * error`` is, and each estimate is within
+    ``error * rows`` of the true count.  NULLs are rows, but never reported.
+    """
+    if not 0 < error < support:
+        raise ValueError("need 0 < error < support")
+    # The sketch errs by at most 3.5 rows for each of its counters, of which it fills three quarters.
+    counters = math.ceil(3.5 / error)
+    most = math.ceil(1 / (support - error)) + 1
+    sketch = F.expr(f"approx_top_k(_item, {most}, {max(most, counters)})").alias("_top")
+    rows = df.select().agg(F.count(F.lit(1))).scalar()  # from the files' metadata
+    return (df.select(F.col(column).alias("_item")).where("_item IS NOT NULL").agg(sketch).select(F.inline("_top"))
+              .where(F.col("count") >= F.lit(support - error) * rows)
+              .select("item", F.col("count").alias("est_count")))
+
+
 def approx_heavy_units(monthly: DataFrame, support: float = 0.01,
                        error: float = 0.0005) -> DataFrame:
     """Units holding at least ``support`` of all monthly rows, with estimated row counts.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parklens.functions.text import int_or_null, month_number, ratio, split_list, to_count, trend_label
-from parklens.operators.series import competition_rank, with_calendar_previous
+from parklens.operators.series import spread_rank, with_calendar_previous
 from parklens.plans.common import (SQL_PARK_YEAR_TOTALS, SQL_UNIT_MONTH_TOTALS, park_year_totals,
                                    sql_int, sql_month, sql_sum, unit_month_totals)
 from parklens.plans.reports import visit_trend
@@ -99,10 +99,10 @@ def cumulative_visits(yearly: DataFrame) -> DataFrame:
 def popularity_rank_change(yearly: DataFrame) -> DataFrame:
     """Each park's rank per year (ties shared) and the places moved since the year before.
 
-    The rank window is partitioned by year and holds one aggregated row per park of that year.
+    No task needs to sort all parks of a year.
     """
     totals = park_year_totals(yearly).where(F.col("total").isNotNull())
-    ranked = competition_rank(totals, ["Year"], "total", "rank").withColumn(
+    ranked = spread_rank(totals, ["Year"], "total", "rank").withColumn(
         "rank", F.col("rank").cast("int"))
     with_prev = with_calendar_previous(ranked, ["ParkName"], "Year", "rank", "prev_rank")
     return with_prev.select("ParkName", "Year", "total", "rank", "prev_rank",

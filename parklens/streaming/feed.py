@@ -7,8 +7,9 @@
                                    pages arrive.
 
 Each job reads a folder of Parquet delivery files as a stream, keeps its progress in a
-checkpoint folder, and can be stopped and restarted at any point: the file sink's commit log,
-the streaming state store and :class:`SlottedTable` make every batch count exactly once.
+checkpoint folder, and can be stopped and restarted at any point.  A maintained table holds what
+each batch brought, in a folder named by the batch: one that is run again after a crash replaces its
+own folder, and readers pick the newest rows.
 """
 
 from __future__ import annotations
@@ -16,16 +17,16 @@ from __future__ import annotations
 import argparse
 import hashlib
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from parklens.plans.feed import SQL_FEED_ELEMENTS, SQL_FEED_ENTRIES
 from parklens.session import build_session, storage_root, stream_checkpoint_root
 from parklens.sources.feed import elements
 from parklens.sources.tables import FEED_PAGE_SCHEMA
-from parklens.streaming.state import SlottedTable
 
 LATEST_COLUMNS = ["id", "name", "park_parkCode", "park_fullName", "park_states",
                   "park_designation", "park_url", "park_name", "fetched_at"]
@@ -95,35 +96,33 @@ def keep_current_fetch(rows: DataFrame) -> DataFrame:
     return picked.select("id", "park_parkCode", "is_marker", *[F.col(f"_v.{c}").alias(c) for c in _ENTRY_FIELDS])
 
 
+def _keep_batches(pages: DataFrame, rows_of: Callable[[DataFrame], DataFrame], target: str) -> DataStreamWriter:
+    """Write what each batch of ``pages`` brings to a folder of its own below ``target``."""
+    def keep(batch: DataFrame, number: int) -> None:
+        rows_of(batch).write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={number}")
+
+    return pages.writeStream.foreachBatch(keep)
+
+
 def activity_feed_latest(pages: DataFrame, target: str, checkpoint: str,
                          available_now: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
-    """Keep ``target`` holding, per activity, the parks listed in its newest fetch.
+    """Keep at ``target`` what is needed for the parks listed in each activity's newest fetch.
 
-    Each batch is merged with the committed table: rows of an activity's newest fetch win,
-    parks absent from it are deleted, and pages of an older fetch change nothing.  The
-    result does not depend on the order in which pages arrive.
+    A batch adds the rows of the newest fetches among its own pages, so its cost does not grow with
+    the table.  The result does not depend on the order in which pages arrive.
     """
-    spark = pages.sparkSession
-    table = SlottedTable(spark, target)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.has_committed(batch_id):
-            return  # a batch replayed after a restart; its result is already stored
-        incoming = _latest_rows(batch)
-        current = table.read()
-        combined = incoming if current is None else current.unionByName(incoming)
-        table.commit(keep_current_fetch(combined), batch_id)
-
-    writer = pages.writeStream.foreachBatch(merge)
+    writer = _keep_batches(pages, lambda batch: keep_current_fetch(_latest_rows(batch)), target)
     return _start(writer, checkpoint, available_now, processing_time)
 
 
 def read_feed_latest(spark: SparkSession, target: str) -> DataFrame:
-    """The current activity-park table kept by :func:`activity_feed_latest`."""
-    stored = SlottedTable(spark, target).read()
-    if stored is None:
-        raise ValueError(f"nothing committed at {target}")
+    """The current activity-park table kept by :func:`activity_feed_latest`.
+
+    Rows of an activity's newest fetch win, parks absent from it are gone, and pages of an older
+    fetch change nothing.
+    """
+    stored = keep_current_fetch(spark.read.parquet(target).drop("batch"))
     return stored.where(~F.col("is_marker")).select(*LATEST_COLUMNS)
 
 
@@ -153,47 +152,27 @@ def parks_per_fetch_counts(pages: DataFrame) -> DataFrame:
 def activity_parks_per_fetch(pages: DataFrame, target: str, checkpoint: str,
                              available_now: bool = True,
                              processing_time: str | None = None) -> StreamingQuery:
-    """Maintain ``target`` with parks and pages per fetch and activity, upserting the groups
-    each batch changed."""
-    spark = pages.sparkSession
-    table = SlottedTable(spark, target)
-    keys = ["fetched_at", "id"]
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if table.has_committed(batch_id):
-            # A batch replayed after a restart: run it so the state stores commit this batch
-            # again, but keep the stored table, which already holds its result.
-            changed.write.format("noop").mode("overwrite").save()
-            return
-        current = table.read()
-        if current is None:
-            merged = changed.select(*keys, "parks", "pages")
-        else:
-            # One full outer join uses the batch once; a changed group replaces the stored one.
-            c, n = current.alias("c"), changed.alias("n")
-            cond = (F.col("c.fetched_at") == F.col("n.fetched_at")) & F.col("c.id").eqNullSafe(F.col("n.id"))
-            is_new = F.col("n.fetched_at").isNotNull()
-            merged = c.join(n, cond, "full").select(
-                *[F.when(is_new, F.col(f"n.{col}")).otherwise(F.col(f"c.{col}")).alias(col)
-                  for col in (*keys, "parks", "pages")])
-        table.commit(merged, batch_id)
-
-    writer = parks_per_fetch_counts(pages).writeStream.outputMode("update").foreachBatch(upsert)
+    """Maintain at ``target`` the parks and pages per fetch and activity.
+
+    Each batch adds the new counts of the groups that it changed.
+    """
+    counts = parks_per_fetch_counts(pages)
+    writer = _keep_batches(counts, lambda changed: changed, target).outputMode("update")
     return _start(writer, checkpoint, available_now, processing_time)
 
 
 def read_parks_per_fetch(spark: SparkSession, target: str) -> DataFrame:
-    stored = SlottedTable(spark, target).read()
-    if stored is None:
-        raise ValueError(f"nothing committed at {target}")
-    return stored
+    """The latest counts of every fetch and activity."""
+    return (spark.read.parquet(target).groupBy("fetched_at", "id")
+                 .agg(F.max_by(F.struct("parks", "pages"), "batch").alias("_latest"))
+                 .select("fetched_at", "id", "_latest.*"))
 
 
 # Jobs over the delivery table stored under a root folder, run until caught up.
 
 # Version of the on-disk layout of stream outputs and checkpoints; a new layout starts afresh
 # instead of resuming state written by an older one.
-STREAM_LAYOUT = 2
+STREAM_LAYOUT = 3
 
 
 def _tag(*parts: str) -> str:

@@ -5,11 +5,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from parklens.operators.sketch import heavy_hitters
 from parklens.plans.approximate import (EXACT_DISTINCT_UNITS_PER_YEAR_SQL, EXACT_REGION_TOTALS_SQL,
                                         EXACT_UNIT_MONTH_TOTALS_SQL, EXACT_UNIT_ROWS_SQL,
                                         approx_distinct_units_per_year, approx_heavy_units,
-                                        approx_monthly_quantiles, sampled_region_totals)
+                                        approx_monthly_quantiles, heavy_hitters, sampled_region_totals)
 from parklens.sources import tables
 from tests.conftest import sf_dir
 from tests.oracle import duck

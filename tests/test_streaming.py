@@ -11,7 +11,6 @@ from parklens.streaming.feed import (ACTIVITY_FEED_LATEST_SQL, ACTIVITY_PARKS_PE
                                      LAND_FEED_PAGES_SQL, activity_feed_latest,
                                      activity_parks_per_fetch, land_feed_pages, page_stream,
                                      read_feed_latest, read_parks_per_fetch)
-from parklens.streaming.state import SlottedTable
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duck
 
@@ -75,18 +74,6 @@ def test_parks_per_fetch_counts_late_pages(spark, delivery_files):
     assert_same_rows(read_parks_per_fetch(spark, target), duck(sf_dir()), ACTIVITY_PARKS_PER_FETCH_SQL)
 
 
-def test_slotted_table_skips_replayed_batches_and_overwrites_partial_slots(spark):
-    path = tempfile.mkdtemp(prefix="run-slots-")
-    table = SlottedTable(spark, path)
-    assert table.read() is None
-    assert table.commit(spark.createDataFrame([(1,)], "v int"), 0)
-    # Half-written output of a batch that crashed before its commit was logged.
-    spark.createDataFrame([(99,)], "v int").write.mode("overwrite").parquet(os.path.join(path, "slot_1"))
-    assert table.commit(spark.createDataFrame([(2,)], "v int"), 1)
-    assert not table.commit(spark.createDataFrame([(3,)], "v int"), 1)
-    assert [r.v for r in table.read().collect()] == [2]
-
-
 @pytest.mark.parametrize("job, read, sql", [
     (activity_parks_per_fetch, read_parks_per_fetch, ACTIVITY_PARKS_PER_FETCH_SQL),
     (activity_feed_latest, read_feed_latest, ACTIVITY_FEED_LATEST_SQL),
