@@ -114,8 +114,9 @@ def match_names(names: DataFrame, units: DataFrame, name: str = "ParkName", stat
     likeliest = F.max(F.struct("odds", "park")).alias("best")
     found = (pairs.join(F.broadcast(learnt), EVIDENCE).groupBy("name_id").agg(likeliest, F.sum("odds").alias("all"))
                   .select("name_id", "best.park", (F.col("best.odds") / (1 + F.col("all"))).alias("_probability")))
-    answers = asked.join(found, "name_id", "left").select("_name", "_state", "park", "_probability")
+    answers = asked.join(found, "name_id", "left").select(
+        "_name", "_state", F.col("park").alias("_park"), "_probability")
     same = F.col(name).eqNullSafe(F.col("_name")) & F.col(state).eqNullSafe(F.col("_state"))
     probability = F.coalesce("_probability", F.lit(0.0))
     return names.join(answers, same, "left").select(
-        *names.columns, F.when(probability >= 0.5, F.col("park")).alias("park_code"), probability.alias("probability"))
+        *names.columns, F.when(probability >= 0.5, F.col("_park")).alias("park_code"), probability.alias("probability"))

@@ -13,6 +13,10 @@ Header values never appear in a row or an error message, and query parameters wh
 looks like a credential are masked in the recorded URL.  ``file://`` and ``data:`` URLs work too and
 count as status 200.
 
+``spark.readStream.format("rest_pages")`` follows an endpoint that grows.  Its URL holds ``{start}`` and
+``{limit}``, the offset of a page's first record and the number of records; the offset of the stream is
+the number of records so far, as the answers' ``total`` names it.  See :func:`follow_endpoint`.
+
 ``fetch`` answers a DataFrame of requests instead, and ``fetch_endpoint`` finds the pages of an
 endpoint from its own answers.
 """
@@ -20,6 +24,7 @@ endpoint from its own answers.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
 import urllib.error
 import urllib.request
@@ -29,7 +34,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from parklens.functions.text import bigint_or_null
 from parklens.session import checkpoint_root
@@ -88,6 +93,53 @@ class RestPagesReader(DataSourceReader):
         yield page, mask_url(url), status, self.fetched_at, received_at, body
 
 
+class RecordsPartition(InputPartition):
+    """Records to fetch: the first one's offset and their number."""
+
+    def __init__(self, start: int, limit: int):
+        super().__init__(start)
+        self.start, self.limit = start, limit
+
+
+class RestPagesStreamReader(DataSourceStreamReader):
+    """New records of an endpoint, page by page.
+
+    A page asks for exactly the records of its batch, so a batch that is run again fetches the same
+    ones, however many there are by then.  A request that fails fails the batch, which is then repeated.
+    """
+
+    def __init__(self, options: dict[str, str]):
+        if not all(part in options.get("url", "") for part in ("{start}", "{limit}")):
+            raise ValueError("option 'url' must hold {start} and {limit}")
+        self.template = options["url"]
+        self.page_size = int(options.get("page_size", "50"))
+        self.timeout = float(options.get("timeout", "30"))
+        self.headers = {k[len("header."):]: v for k, v in options.items() if k.startswith("header.")}
+
+    def _get(self, start: int, limit: int) -> tuple[str, str]:
+        url = self.template.replace("{start}", str(start)).replace("{limit}", str(limit))
+        status, body = _answer(url, self.headers, self.timeout)
+        if status != 200:
+            raise RuntimeError(f"{mask_url(url)} failed with status {status}")
+        return mask_url(url), body
+
+    def initialOffset(self) -> dict:
+        return {"records": 0}
+
+    def latestOffset(self) -> dict:
+        return {"records": int(json.loads(self._get(0, 1)[1])["total"])}
+
+    def partitions(self, start: dict, end: dict) -> list[RecordsPartition]:
+        return [RecordsPartition(first, min(self.page_size, end["records"] - first))
+                for first in range(start["records"], end["records"], self.page_size)]
+
+    def read(self, partition: RecordsPartition):
+        asked_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        url, body = self._get(partition.start, partition.limit)
+        received_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        yield partition.start // self.page_size + 1, url, 200, asked_at, received_at, body
+
+
 class RestPagesDataSource(DataSource):
     """Paged REST endpoint, one input partition per page."""
 
@@ -101,6 +153,9 @@ class RestPagesDataSource(DataSource):
     def reader(self, schema) -> RestPagesReader:
         return RestPagesReader(dict(self.options))
 
+    def streamReader(self, schema) -> RestPagesStreamReader:
+        return RestPagesStreamReader(dict(self.options))
+
 
 def _ship_by_value() -> None:
     # Executors need these classes even where this package is not installed.
@@ -123,6 +178,19 @@ def read_rest_pages(spark: SparkSession, url: str, pages: int = 1, first_page: i
     return reader.load()
 
 
+def follow_endpoint(spark: SparkSession, url: str, page_size: int = 50, headers: dict[str, str] | None = None,
+                    timeout: float = 30.0) -> DataFrame:
+    """New pages of a growing endpoint as a stream, in the columns of stored feed pages.
+
+    Each record arrives once, also after a restart from the query's checkpoint.
+    """
+    _ship_by_value()
+    spark.dataSource.register(RestPagesDataSource)
+    options = {f"header.{name}": value for name, value in (headers or {}).items()}
+    pages = spark.readStream.format(SOURCE_NAME).options(url=url, page_size=page_size, timeout=timeout, **options).load()
+    return pages.select(F.xxhash64("url").alias("response_id"), "fetched_at", "received_at", "page", "http_status", "body")
+
+
 def fetch(requests: DataFrame, url: str = "url", headers: dict[str, str] | None = None,
           timeout: float = 30.0) -> DataFrame:
     """``requests`` with the answer to each row's ``url``: ``http_status``, ``received_at`` and ``body``.

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import argparse
 import hashlib
+import os
 import sys
 from collections.abc import Callable
 
@@ -26,6 +27,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from parklens.plans.feed import SQL_FEED_ELEMENTS, SQL_FEED_ENTRIES
 from parklens.session import build_session, storage_root, stream_checkpoint_root
 from parklens.sources.feed import elements
+from parklens.sources.rest import follow_endpoint
 from parklens.sources.tables import FEED_PAGE_SCHEMA
 
 LATEST_COLUMNS = ["id", "name", "park_parkCode", "park_fullName", "park_states",
@@ -241,7 +243,10 @@ def main(argv: list[str] | None = None) -> int:
     """Run one feed stream: until caught up (default) or continuously with ``--every``."""
     parser = argparse.ArgumentParser(description="parklens feed streams")
     parser.add_argument("job", choices=["land_feed_pages", "activity_feed_latest", "activity_parks_per_fetch"])
-    parser.add_argument("--source", required=True, help="folder receiving feed delivery files (Parquet)")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help="folder receiving feed delivery files (Parquet)")
+    source.add_argument("--url", help="address of a growing endpoint, with {start} and {limit} for the records to send")
+    parser.add_argument("--key-variable", help="environment variable that holds the endpoint's API key")
     parser.add_argument("--glob", default=None, help="only read files whose name matches this pattern")
     parser.add_argument("--target", required=True, help="folder of the maintained table")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder of the stream")
@@ -250,7 +255,11 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session("parklens-" + args.job)
-    pages = page_stream(spark, args.source, args.glob)
+    if args.url:
+        headers = {"X-Api-Key": os.environ[args.key_variable]} if args.key_variable else None
+        pages = follow_endpoint(spark, args.url, headers=headers)
+    else:
+        pages = page_stream(spark, args.source, args.glob)
     timing = {"available_now": args.every is None, "processing_time": args.every}
     if args.job == "land_feed_pages":
         query = land_feed_pages(pages, args.target, args.checkpoint, **timing)

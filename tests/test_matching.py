@@ -1,5 +1,7 @@
 """Damaged names against a list of parks, some of which it lacks."""
 
+import itertools
+import math
 import random
 
 import pytest
@@ -48,7 +50,12 @@ def test_names_without_a_candidate(spark):
 
 
 def test_odds_are_learnt_from_the_pairs():
-    # Made-up counts: the second piece of evidence says nothing, the first one decides.
-    odds = learn_odds({(0, 0): 50, (0, 1): 50, (5, 0): 200, (5, 1): 200}, 100)
-    assert min(odds[0, 0], odds[0, 1]) > 100 and max(odds[5, 0], odds[5, 1]) < 0.01
+    # Made-up pairs: 100 matches agree in each respect nine times in ten, 400 others once in ten.
+    patterns = {}
+    for levels in itertools.product((0, 5), (0, 1), (0, 1)):
+        agree = levels.count(0)
+        patterns[levels] = 100 * 0.9 ** agree * 0.1 ** (3 - agree) + 400 * 0.1 ** agree * 0.9 ** (3 - agree)
+    odds = learn_odds(patterns, 400)
+    for levels, value in odds.items():
+        assert math.isclose(math.log(value), math.log(0.25) + (2 * levels.count(0) - 3) * math.log(9), abs_tol=0.2)
     assert learn_odds({}, 3) == {}

@@ -1,5 +1,6 @@
 """Streaming feed jobs: stop and restart at any point, any arrival order, same final table."""
 
+import json
 import os
 import shutil
 import tempfile
@@ -7,6 +8,8 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from parklens.sources.rest import follow_endpoint
+from parklens.sources.tables import FEED_PAGE_SCHEMA
 from parklens.streaming.feed import (ACTIVITY_FEED_LATEST_SQL, ACTIVITY_PARKS_PER_FETCH_SQL,
                                      LAND_FEED_PAGES_SQL, activity_feed_latest,
                                      activity_parks_per_fetch, land_feed_pages, page_stream,
@@ -120,3 +123,34 @@ def test_each_storage_root_gets_its_own_stream_progress(spark):
             assert_same_rows(run_activity_feed_latest(spark, sf_dir()), duck(sf_dir()), ACTIVITY_FEED_LATEST_SQL)
     finally:
         spark.conf.set("parklens.storage.root", before)
+
+
+def test_endpoint_records_arrive_once_across_restarts(spark):
+    served, work = tempfile.mkdtemp(prefix="run-pages-"), tempfile.mkdtemp(prefix="run-endpoint-")
+    target, checkpoint = os.path.join(work, "out"), os.path.join(work, "ck")
+
+    def serve(total):
+        """Made-up answers of an endpoint with ``total`` records, for every request it may get."""
+        for start in range(total + 1):
+            for limit in (1, 2):
+                data = [{"id": f"A{i}", "name": "x", "parks": []} for i in range(start, min(total, start + limit))]
+                with open(os.path.join(served, f"{start}-{limit}.json"), "w") as file:
+                    json.dump({"total": str(total), "limit": str(limit), "data": data}, file)
+
+    def landed():
+        pages = follow_endpoint(spark, f"file://{served}/{{start}}-{{limit}}.json", page_size=2)
+        land_feed_pages(pages, target, checkpoint).awaitTermination()
+        bodies = spark.read.schema(FEED_PAGE_SCHEMA).parquet(target).collect()
+        return sorted(element["id"] for row in bodies for element in json.loads(row.body)["data"])
+
+    for total in (3, 3, 6):
+        serve(total)
+        assert landed() == [f"A{i}" for i in range(total)]
+    # The last batch wrote its pages, but Spark did not record it: the same records are fetched again.
+    commits = os.path.join(checkpoint, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    serve(7)
+    assert landed() == [f"A{i}" for i in range(6)]  # that run ends with the repeated batch
+    assert landed() == [f"A{i}" for i in range(7)]
