@@ -12,10 +12,12 @@ from __future__ import annotations
 import json
 import math
 import os
-from functools import lru_cache, partial
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ CAPACITY = 1024
 # Pieces in a chunk, on average, and how its islands work.
 CHUNK, ISLANDS, EPOCHS, POPULATION, GENERATIONS = 16_384, 3, 2, 6, 60
 MOST_TASKS = 10_000
+# Documents that a task turns into tokens at a time.
+TEXTS = 200
 
 # How byte-level vocabularies split a text: contractions, letters, numbers, other signs, white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -54,21 +58,26 @@ def token_pieces(docs: DataFrame, vocabulary: str, end: int, capacity: int = CAP
     with open(vocabulary, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def cut(content: str, encoding: tiktoken.Encoding) -> list[bytes]:
-        ids = np.append(encoding.encode_to_numpy(content, allowed_special="all"), end).astype("<u4")
-        first = (len(ids) - 1) % capacity + 1
-        return [ids[max(0, stop - capacity):stop].tobytes() for stop in range(first, len(ids) + 1, capacity)]
-
-    @F.pandas_udf("array<binary>")
-    def pieces(texts: pd.Series) -> pd.Series:
-        return texts.map(partial(cut, encoding=encoder(definition.value)))
-
-    first = F.octet_length(F.get("_pieces", F.lit(0))) / 4
-    # Non-deterministic for the optimizer, so that the pieces aren't computed for each use.
-    return (docs.select(F.col(key).alias(key), pieces.asNondeterministic()(F.coalesce(F.col(text), F.lit(""))).alias("_pieces"))
-                .select(key, first.cast("long").alias("_first"), F.posexplode("_pieces").alias("piece", "token_ids"))
-                .select(key, "piece", F.when(F.col("piece") > 0, F.col("_first") + (F.col("piece") - 1) * capacity)
-                                       .otherwise(0).cast("long").alias("start"), "token_ids"))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = encoder(definition.value)
+        for batch in batches:
+            # A few documents at a time, as their tokens take more room than their texts.
+            for part in (batch.slice(at, TEXTS) for at in range(0, batch.num_rows, TEXTS)):
+                rows, places, starts, tokens = [], [], [], []
+                for row, content in enumerate(part.column(1).to_pylist()):
+                    ids = np.append(encoding.encode_to_numpy(content, allowed_special="all"), end).astype("<u4")
+                    stops = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
+                    rows += [row] * len(stops)
+                    places += range(len(stops))
+                    starts += [max(0, stop - capacity) for stop in stops]
+                    tokens += [ids[max(0, stop - capacity):stop].tobytes() for stop in stops]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()),
+                     pa.array(starts, pa.int64()), pa.array(tokens, pa.binary())], ["key", "piece", "start", "token_ids"])
+
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    schema = f"key {texts.schema['key'].dataType.simpleString()}, piece int, start long, token_ids binary"
+    return texts.mapInArrow(cut, schema).withColumnRenamed("key", key)
 
 
 def best_fit(bins: np.ndarray, sizes: np.ndarray, items: np.ndarray, capacity: int) -> None:
