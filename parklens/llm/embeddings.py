@@ -96,8 +96,8 @@ def _forest(linked: np.ndarray) -> np.ndarray:
         root = lower
 
 
-def _window_links(sorted_rows: DataFrame, threshold: float, window: int) -> DataFrame:
-    """Links ``(src, dst)`` that join all rows with a verified link inside a window.
+def _window_links(sorted_rows: DataFrame, tasks: int, threshold: float, window: int) -> DataFrame:
+    """Links ``(src, dst)`` that join all rows with a verified link inside a window of one of the ``tasks``.
 
     Besides, one row ``(src, NULL, missed)`` for each row and pass, with the logarithm of the chance
     that a link of ``src`` is missed.
@@ -119,7 +119,7 @@ def _window_links(sorted_rows: DataFrame, threshold: float, window: int) -> Data
             task = pd.concat(places, ignore_index=True)
             for _, same in task.groupby(["pass", "group", "size"], sort=False):
                 chances = _chances(same["key"].to_numpy(), threshold, window,
-                                   same.index[0] == 0, same.index[-1] == len(task) - 1)
+                                   tasks > 1 and same.index[0] == 0, tasks > 1 and same.index[-1] == len(task) - 1)
                 yield pd.DataFrame({"src": same["id"], "dst": None, "missed": np.log1p(-np.minimum(chances, 1 - 1e-12))})
 
     return sorted_rows.select("id", "pass", "group", "size", "key", "vector").mapInPandas(
@@ -171,7 +171,7 @@ def _all_links(rows: DataFrame, threshold: float) -> DataFrame:
         keyed = reduce(DataFrame.union, [_hash_keys(rows, number) for number in range(done, done + more)])
         tasks = max(1, math.ceil(total * more / ROWS_PER_TASK))
         found.append(stored(_window_links(keyed.repartitionByRange(tasks, *order).sortWithinPartitions(*order),
-                                          threshold, WINDOW), "links"))
+                                          tasks, threshold, WINDOW), "links"))
         done += more
         passes = reduce(DataFrame.union, found)
         links = passes.where(F.col("dst").isNotNull()).select("src", "dst")

@@ -1,9 +1,9 @@
 """Toxicity scores from subword embeddings and a linear softmax, trained jointly.
 
 A word is the average of the embeddings of its character n-grams, so a misspelt insult shares
-most of its vector with the insults seen in training.  A text is the average of its different
-words, weighted towards those that speak most for toxicity, so that a short insult counts in a
-long text too.  A softmax over two classes turns the text's vector into a probability.  Embeddings,
+most of its vector with the insults seen in training.  A text is read in short stretches, each the
+average of its words, and a softmax over two classes turns a stretch's vector into a probability.  The
+stretch that speaks most for toxicity decides, so that a single insult counts in a long text too.  Embeddings,
 softmax weights and offset are learnt together in numpy from a bounded sample of labelled texts.
 """
 
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 WORDS = re.compile(r"[^\W_]+")
 BUCKETS = 1 << 15
 DIMENSIONS = 16
-# Weight of the words that speak most for toxicity, at the end of the training.
+# Words in a stretch: so many at least, unless the text is shorter, and less than twice as many.
+STRETCH = 2
+# How far the training turns to the stretches that speak most for toxicity, in the end.
 FOCUS = 8.0
 # Labelled texts that are learnt from at most: toxic ones and others.  The rare toxic texts get
 # more than their share, so that insults of less common languages are among them.
@@ -37,8 +39,14 @@ def ngrams(word: str) -> list[int]:
     return [zlib.crc32(edged[i:i + n]) % BUCKETS for n in (3, 4, 5) for i in range(len(edged) - n + 1)]
 
 
-def words_of(text: str | None) -> set[str]:
-    return set(WORDS.findall((text or "").lower()))
+def words_of(text: str | None) -> list[str]:
+    return WORDS.findall((text or "").lower())
+
+
+def stretches(words: int) -> np.ndarray:
+    """Where the stretches of a text with so many words begin."""
+    count = max(1, words // STRETCH)
+    return np.arange(count) * words // count
 
 
 class Model:
@@ -64,8 +72,8 @@ class Model:
         if words:
             memory = self.memory
             values = np.array([memory[w] if w in memory else self._word(w) for w in words])
-            focus = np.exp(FOCUS * (values - values.max()))
-            odds += float(focus @ values / focus.sum())
+            starts = stretches(len(values))
+            odds += float((np.add.reduceat(values, starts) / np.diff(starts, append=len(values))).max())
         return float(1 / (1 + np.exp(-np.clip(odds, -50, 50))))
 
 
@@ -85,9 +93,13 @@ def fit(texts: list[list[str]], labels: list[int], epochs: int = 150, rate: floa
         counts.append(len(found))
     gram_at, gram_counts = np.array(grams), np.array(counts)
     word_at_gram = np.repeat(np.arange(len(vocabulary), dtype=np.int32), gram_counts)
-    sizes = np.array([len(m) for m in members])
-    word_at, starts = np.concatenate(members), np.r_[0, np.cumsum(sizes)[:-1]]
-    text_at = np.repeat(np.arange(len(known)), sizes)
+    word_at = np.concatenate(members)
+    parts = [stretches(len(m)) for m in members]
+    before = np.cumsum([0, *map(len, members)])
+    part_starts = np.concatenate([part + start for part, start in zip(parts, before[:-1], strict=True)])
+    part_sizes = np.diff(part_starts, append=len(word_at))
+    starts = np.cumsum([0, *map(len, parts)])[:-1]
+    text_at = np.repeat(np.arange(len(known)), [len(part) for part in parts])
     target = np.array([y for _, y in known], float)
 
     rng = np.random.default_rng(seed)
@@ -95,14 +107,15 @@ def fit(texts: list[list[str]], labels: list[int], epochs: int = 150, rate: floa
     direction = rng.normal(0, DIMENSIONS ** -0.5, DIMENSIONS)  # difference of the two softmax rows
     seen_e, seen_d, seen_o = np.full((BUCKETS, 1), 1e-8), 1e-8, 1e-8
     for epoch in range(epochs):
-        focus = FOCUS * min(1.0, 2 * epoch / epochs)  # plain averages first
+        focus = FOCUS * min(1.0, 2 * epoch / epochs)  # all stretches alike first
         by_word = np.bincount(word_at_gram, (embeddings @ direction)[gram_at], len(vocabulary)) / gram_counts
-        values = by_word[word_at]
+        values = np.add.reduceat(by_word[word_at], part_starts) / part_sizes
         weight = np.exp(focus * (values - np.maximum.reduceat(values, starts)[text_at]))
         weight /= np.add.reduceat(weight, starts)[text_at]
         odds = np.clip(np.add.reduceat(weight * values, starts) + offset, -50, 50)
         error = (1 / (1 + np.exp(-odds)) - target) / len(target)
-        word_error = np.bincount(word_at, weight * error[text_at], len(vocabulary)) / gram_counts
+        part_error = np.repeat(weight * error[text_at] / part_sizes, part_sizes)
+        word_error = np.bincount(word_at, part_error, len(vocabulary)) / gram_counts
         gram_error = np.bincount(gram_at, word_error[word_at_gram], BUCKETS)
         step_e, step_d, step_o = np.outer(gram_error, direction), gram_error @ embeddings, error.sum()
         seen_e += (step_e ** 2).mean(1, keepdims=True)
@@ -126,12 +139,12 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     chosen = toxic.union(others)
 
     @F.pandas_udf("array<string>")
-    def distinct_words(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sorted(words_of(t)))
+    def words(texts: pd.Series) -> pd.Series:
+        return texts.map(words_of)
 
     rows = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
                 .join(F.broadcast(chosen), "key")
-                .select("key", distinct_words("text").alias("words"), "label").toPandas())
+                .select("key", words("text").alias("words"), "label").toPandas())
     rows = rows.sort_values(["key", "label"])
     return fit([list(w) for w in rows["words"]], rows["label"].tolist())
 
