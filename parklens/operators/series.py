@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parklens.session import checkpoint_root
+
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: str, value: str,
                   alias: str) -> DataFrame:
@@ -69,8 +71,10 @@ def spread_rank(df: DataFrame, keys: Sequence[str], value: str, alias: str, rang
 
     Each group's different values are dealt into about ``ranges`` ranges of similar size.  A rank is
     one plus the rows in higher ranges plus those with a larger value in the same range, so tasks
-    sort single ranges.  ``keys`` and ``value`` must not be NULL.
+    sort single ranges.  ``keys`` and ``value`` must not be NULL.  ``df`` is computed once.
     """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     bounds = counts.groupBy(*keys).agg(
         F.percentile_approx(value, [i / ranges for i in range(1, ranges)], 100 * ranges).alias("_bounds"))

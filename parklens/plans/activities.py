@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from parklens.functions.text import int_or_null, month_number, name_key, ratio, split_list, to_count
 from parklens.plans.common import sql_int, sql_sum
+from parklens.session import checkpoint_root
 from parklens.sources import tables
 from parklens.sources.tables import ACTIVITY_COLUMNS, VISITS_MONTHLY_COLUMNS, VISITS_YEARLY_COLUMNS
 
@@ -199,12 +200,13 @@ def quieter_alternatives(units: DataFrame, activities: DataFrame, monthly: DataF
     in ``year``, then to the smaller code.  Parks meet by state, each with its set of activities, which
     is as small as the number of activities; rows of the visit report are summed first.
     """
+    checkpoint_root(units.sparkSession)
     visited = (monthly.where(int_or_null("Year") == year).groupBy(F.lower("UnitCode").alias("park_code"))
                       .agg(F.sum(to_count("RecreationVisits")).alias("visits")).where("visits IS NOT NULL"))
     offered = offers(activities).groupBy(F.col("code").alias("park_code")).agg(F.collect_set("id").alias("ids"))
     parks = (units.where(F.col("park_code").isNotNull())
                   .select(F.lower("park_code").alias("park_code"), F.explode(split_list("states")).alias("state")).distinct()
-                  .join(visited, "park_code").join(offered, "park_code"))
+                  .join(visited, "park_code").join(offered, "park_code").checkpoint())
     others = parks.select("state", F.col("park_code").alias("alternative"), F.col("visits").alias("alternative_visits"),
                           F.col("ids").alias("other_ids"))
     shared = F.size(F.array_intersect("ids", "other_ids")).cast("bigint")

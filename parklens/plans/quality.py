@@ -4,7 +4,7 @@ name spellings that defeat the exact-name joins, and park codes missing from the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parklens.functions.text import (INTEGER_TEXT, bigint_or_null, int_or_null, month_number,
@@ -169,19 +169,26 @@ def deletion_variants(keys: DataFrame, max_deletions: int = 2, min_length: int =
 
 
 def near_duplicate_pairs(keys: DataFrame, max_distance: int = 2, min_length: int = 0) -> DataFrame:
-    """Pairs ``(src, dst)`` of distinct keys, ``src < dst``, within ``max_distance`` edits,
-    both at least ``min_length`` characters long.
+    """Pairs ``(src, dst)`` of keys within ``max_distance`` edits that join all such keys to each other.
 
-    Keys are grouped by shared deletion variant; only variants shared by two or more keys are
-    kept, and candidate pairs come from those buckets, which hold near-identical strings only.
+    Only keys of at least ``min_length`` characters count.  They are grouped by shared deletion
+    variant, which puts near-identical strings together.  Within a group every key near the first one
+    is linked to that, and only the others are compared with all; keys near the first one are joined
+    through it, so no group needs all its pairs.
     """
     buckets = (deletion_variants(keys, max_distance, min_length)
                .groupBy("variant").agg(F.array_sort(F.collect_set("key")).alias("keys"))
-               .where(F.size("keys") >= 2))
-    candidates = (buckets.select("keys", F.posexplode("keys").alias("p", "src"))
-                         .select("src", F.explode(F.slice("keys", F.col("p") + 2, F.size("keys"))).alias("dst"))
-                         .distinct())
-    return candidates.where(F.levenshtein("src", "dst", max_distance) >= 0)
+               .where(F.size("keys") >= 2)
+               .select("keys", F.get("keys", F.lit(0)).alias("first")))
+
+    def near(a: Column, b: Column) -> Column:
+        return F.levenshtein(a, b, max_distance) >= 0
+
+    far = buckets.select("keys", "first", F.explode(F.concat(
+        F.array("first"), F.filter("keys", lambda key: ~near(F.col("first"), key)))).alias("src"))
+    pairs = far.select("src", F.explode("keys").alias("dst")).where(F.col("src") != F.col("dst"))
+    return (pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+                 .where(near(F.col("src"), F.col("dst"))))
 
 
 def park_name_clusters(yearly: DataFrame, monthly: DataFrame, activities: DataFrame,

@@ -67,6 +67,7 @@ def test_each_table_is_scanned_once(spark, name, run):
     scans = collections.Counter(_re.findall(r"/(\w+)\.parquet\]", plan))
     # The heavy-hitter count reads no column; it is answered from file metadata.
     allowed = {"visits_monthly": 2} if name == "approx_heavy_units" else {}
-    # The change log and the name clusters read checkpointed intermediate results.
-    assert scans or name in ("activity_feed_changes", "park_name_clusters", "region_share")
+    # These read checkpointed intermediate results.
+    assert scans or name in ("activity_feed_changes", "park_name_clusters", "popularity_rank_change",
+                             "quieter_alternatives", "region_share")
     assert all(n <= allowed.get(table, 1) for table, n in scans.items()), dict(scans)
