@@ -16,13 +16,10 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parklens.llm.storage import stored
+from parklens.llm.storage import may_be_among, split_by_keys, stored
 
 WINDOW = 13
 SHINGLE = 5
-# Bits of the first filter for each benchmark shingle, and most bits in all (1 MB).  With more
-# shingles the filter lets more through to the join, which stays exact.
-FILTER_BITS, MOST_FILTER_BITS = 32, 1 << 23
 
 
 def words_of(text: Column) -> Column:
@@ -48,20 +45,6 @@ def benchmark_windows(items: DataFrame, key: str, text: str, window: int) -> Dat
                  .distinct())
 
 
-def _first_filter(shingles: DataFrame) -> Column:
-    """Condition on ``shingle`` that holds for all the given shingles and few others.
-
-    The driver gets one bit for each hash bucket, a bounded number however large the benchmark is.
-    """
-    wanted = FILTER_BITS * shingles.count()
-    bits = min(MOST_FILTER_BITS, max(64, 1 << (wanted - 1).bit_length()))
-    bucket = F.pmod("shingle", F.lit(bits))
-    one = F.expr(f"shiftleft(1L, cast(pmod(shingle, {bits}) % 64 as int))")
-    filled = dict(shingles.groupBy((bucket / 64).cast("int").alias("at")).agg(F.bit_or(one)).collect())
-    table = F.lit([filled.get(i, 0) for i in range(bits // 64)]).cast("array<bigint>")
-    return F.get(table, (bucket / 64).cast("int")).bitwiseAND(one) != 0
-
-
 def find_benchmark_words(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
                          item_key: str = "item_id", item_text: str = "text", window: int = WINDOW) -> DataFrame:
     """One row ``(key, n_words, n_hit, items)`` for each row of ``docs``.
@@ -85,7 +68,7 @@ def find_benchmark_words(docs: DataFrame, items: DataFrame, key: str = "doc_id",
     # All places in the texts of shingles that the benchmark has.
     places = stored(texts.select("key", F.size("words").alias("n_words"), F.explode(
         F.concat(*[_shingles("words", size) for size in sizes])).alias("at"))
-        .select("key", "n_words", "at.*").where(_first_filter(parts.select("shingle").distinct())), "places")
+        .select("key", "n_words", "at.*").where(may_be_among(parts.select("shingle").distinct(), F.col("shingle"))), "places")
 
     frequency = places.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
     rarest = stored(parts.join(frequency, "shingle", "left").groupBy("words").agg(
@@ -99,8 +82,11 @@ def find_benchmark_words(docs: DataFrame, items: DataFrame, key: str = "doc_id",
                                   F.struct(start.alias("start"), F.col("words").alias("window")))).alias("candidates")),
                         "candidates")
 
-    checked = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(candidates, "key", "left")
-    checked = checked.select("key", words_of(F.col("text")).alias("words"), "candidates").select(
+    # Most texts have no candidate: they needn't meet the others' in a join.
+    others, asked = split_by_keys(docs.select(F.col(key).alias("key"), F.col(text).alias("text")),
+                                  candidates.select(F.xxhash64("key")), F.xxhash64("key"))
+    nothing = F.lit(None).cast(candidates.schema["candidates"].dataType).alias("candidates")
+    checked = others.select("key", "text", nothing).union(asked.join(candidates, "key", "left")).select("key", words_of(F.col("text")).alias("words"), "candidates").select(
         "key", F.size("words").cast("long").alias("n_words"),
         F.filter("candidates", lambda c: F.slice("words", c["start"], F.size(c["window"])) == c["window"]).alias("found"))
     # Starts are sorted: each window adds the words beyond the end of those before it.
