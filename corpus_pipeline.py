@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, root)``, where ``root`` holds the stored tables
 DataFrame that is written as Parquet and read again as the next stage's ``docs``.  All but the last
 return the columns of ``docs``.  Rows with the same ``doc_id`` and text are one document; different
 texts are different documents, even if merged sources gave them the same ``doc_id``.
+
+Texts may be very long, so the stages set the session to send fewer rows to Python at a time.
 """
 
 from __future__ import annotations
@@ -15,6 +17,15 @@ from parklens.llm import contamination, language, secrets, simhash, tokens
 from parklens.llm.storage import split_by_keys, stored
 
 
+# Rows that Spark sends to Python at a time; its default of 10,000 suits short rows.
+ROWS_AT_ONCE = 1_000
+
+
+def send_fewer_rows(spark: SparkSession) -> None:
+    """Bound the memory that texts take on their way to Python, for all that this session computes from now on."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+
+
 def with_key(docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` as one value ``doc``, and ``key``, a hash of id and text that names the document."""
     return docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("key"))
@@ -25,6 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     If no text has a language to learn from, ``lang`` stays as it is.
     """
+    send_fewer_rows(spark)
     prototypes = language.learn_prototypes(docs)
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -35,6 +47,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, and one row of it."""
+    send_fewer_rows(spark)
     named = with_key(docs)
     groups = simhash.near_duplicates(named.select("key", "doc.text"), shingle=3, distance=3, key="key")
     keys = groups.groupBy("key").agg(F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias("rows")).join(
@@ -64,6 +77,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
+    send_fewer_rows(spark)
     found = secrets.scan(docs.select("doc_id", "text"), secrets.new_ledger(spark))
     hits = stored(found.where(F.size("findings") > 0).select("blob", "findings").dropDuplicates(["blob"]), "findings")
     named = docs.select(F.struct(*docs.columns).alias("doc"), "text", secrets.content_address("text").alias("blob"))
@@ -76,6 +90,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, 4 bytes each, and their number."""
+    send_fewer_rows(spark)
     coded = tokens.encode(docs.select("doc_id", "lang", "source", "text"), tokens.default_vocabulary())
     return coded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                         "token_ids")
