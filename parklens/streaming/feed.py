@@ -192,7 +192,11 @@ def _locations(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
 
 
 def _stored_pages(spark: SparkSession, root: str) -> DataFrame:
-    return page_stream(spark, root, file_glob="activity_pages.parquet")
+    """The stored delivery table as a stream, whether it is one file or a folder of files.
+
+    A stream takes a plain path for a folder; a pattern may also stand for a file.
+    """
+    return page_stream(spark, f"{root.rstrip('/')}/activity_pages[.]parquet")
 
 
 def run_land_feed_pages(spark: SparkSession, root: str) -> DataFrame:

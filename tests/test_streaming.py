@@ -13,7 +13,8 @@ from parklens.sources.tables import FEED_PAGE_SCHEMA
 from parklens.streaming.feed import (ACTIVITY_FEED_LATEST_SQL, ACTIVITY_PARKS_PER_FETCH_SQL,
                                      LAND_FEED_PAGES_SQL, activity_feed_latest,
                                      activity_parks_per_fetch, land_feed_pages, page_stream,
-                                     read_feed_latest, read_parks_per_fetch)
+                                     read_feed_latest, read_parks_per_fetch,
+                                     run_activity_feed_latest, run_land_feed_pages)
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duck
 
@@ -125,6 +126,23 @@ def test_each_storage_root_gets_its_own_stream_progress(spark):
         spark.conf.set("parklens.storage.root", before)
 
 
+@pytest.fixture(scope="module")
+def split_table(delivery_files):
+    """A root folder whose delivery table is a folder of several files."""
+    root = tempfile.mkdtemp(prefix="run-split-")
+    _feed_in(os.path.join(root, "activity_pages.parquet"), delivery_files)
+    return root
+
+
+@pytest.mark.parametrize("job, sql", [
+    (run_activity_feed_latest, ACTIVITY_FEED_LATEST_SQL),
+    (run_land_feed_pages, LAND_FEED_PAGES_SQL),
+])
+def test_stored_table_may_be_a_folder_of_files(spark, split_table, job, sql):
+    for _ in range(2):
+        assert_same_rows(job(spark, split_table), duck(sf_dir()), sql)
+
+
 def test_endpoint_records_arrive_once_across_restarts(spark):
     served, work = tempfile.mkdtemp(prefix="run-pages-"), tempfile.mkdtemp(prefix="run-endpoint-")
     target, checkpoint = os.path.join(work, "out"), os.path.join(work, "ck")
