@@ -14,7 +14,8 @@ from parklens.streaming.feed import (ACTIVITY_FEED_LATEST_SQL, ACTIVITY_PARKS_PE
                                      LAND_FEED_PAGES_SQL, activity_feed_latest,
                                      activity_parks_per_fetch, land_feed_pages, page_stream,
                                      read_feed_latest, read_parks_per_fetch,
-                                     run_activity_feed_latest, run_land_feed_pages)
+                                     run_activity_feed_latest, run_activity_parks_per_fetch,
+                                     run_land_feed_pages)
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows, duck
 
@@ -137,6 +138,7 @@ def split_table(delivery_files):
 @pytest.mark.parametrize("job, sql", [
     (run_activity_feed_latest, ACTIVITY_FEED_LATEST_SQL),
     (run_land_feed_pages, LAND_FEED_PAGES_SQL),
+    (run_activity_parks_per_fetch, ACTIVITY_PARKS_PER_FETCH_SQL),
 ])
 def test_stored_table_may_be_a_folder_of_files(spark, split_table, job, sql):
     for _ in range(2):
