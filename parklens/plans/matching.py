@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from parklens.session import checkpoint_root
 
 # Parks that a name is compared with: those that share most with it.
 CANDIDATES = 5
+# Names and parks that a task compares at a time.
+NAMES_AT_ONCE, PARKS_AT_ONCE = 20_000, 50_000
 # Share of different letters up to which two names are on the same level of agreement.
 DISTANCES = [0.03, 0.1, 0.17, 0.25, 0.35, 0.5]
 EVIDENCE = ["letters", "beginning", "state"]
@@ -32,18 +36,56 @@ def _letter_groups(key: Column) -> Column:
                                         lambda i: F.substring(edged, i, F.lit(3))))
 
 
+def _sharing_most(names: pd.DataFrame, parks: pd.DataFrame) -> pd.DataFrame:
+    """For each of ``names`` up to ``CANDIDATES`` of ``parks``, by the summed weight of the shared groups."""
+    parks = parks.sort_values("park")  # equal sums go to the smaller code
+    codes = parks["park"].tolist()
+    found: list[tuple[int, str, float]] = []
+    if codes:
+        group, weight = (np.concatenate(parks[column].tolist()) for column in ("groups", "weights"))
+        order = np.argsort(group, kind="stable")
+        place = np.repeat(np.arange(len(codes)), parks["groups"].str.len())[order]
+        group, weight = group[order], weight[order]
+        for name_id, asked in zip(names["name_id"].tolist(), names["groups"].tolist(), strict=True):
+            begin, end = (np.searchsorted(group, asked, side) for side in ("left", "right"))
+            shared = np.flatnonzero(begin < end)
+            if not len(shared):
+                continue
+            begin, end = begin[shared], end[shared]
+            places = np.concatenate([place[i:j] for i, j in zip(begin.tolist(), end.tolist(), strict=True)])
+            sums = np.bincount(places, np.repeat(weight[begin], end - begin), len(codes))
+            for _ in range(CANDIDATES):
+                best = sums.argmax()
+                if not sums[best]:
+                    break
+                found.append((name_id, codes[best], sums[best]))
+                sums[best] = 0
+    return pd.DataFrame(found, columns=["name_id", "park", "weight"])
+
+
 def candidates(names: DataFrame, parks: DataFrame) -> DataFrame:
     """``names`` with up to ``CANDIDATES`` parks each, those sharing the most telling letter groups.
 
     Both have ``key`` and ``groups``; letter groups found in more than a twentieth of the parks (such as
-    those of "National Park") tell too little to be looked up.
+    those of "National Park") tell too little to be looked up.  Names and parks are dealt into blocks, and
+    every block of names meets every block of parks in a task, so that only the best parks of a block
+    leave it, not every pair that shares a group.
     """
     listed = parks.select("park", F.explode("groups").alias("group"))
     total = parks.count()
     telling = (listed.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= max(3, total / 20))
                      .select("group", F.log(F.lit(total + 1.0) / F.col("n")).alias("weight")))
-    shared = (names.select("name_id", F.explode("groups").alias("group")).join(listed.join(telling, "group"), "group")
-                   .groupBy("name_id", "park").agg(F.sum("weight").alias("weight")))
+    name_blocks, park_blocks = names.count() // NAMES_AT_ONCE + 1, total // PARKS_AT_ONCE + 1
+    known = (listed.join(telling, "group").groupBy("park")
+                   .agg(F.collect_list(F.struct(F.xxhash64("group").alias("group"), "weight")).alias("known"))
+                   .select("park", F.col("known.group").alias("groups"), F.col("known.weight").alias("weights"),
+                           F.pmod(F.xxhash64("park"), F.lit(park_blocks)).cast("int").alias("park_block"),
+                           F.explode(F.sequence(F.lit(0), F.lit(name_blocks - 1))).alias("name_block")))
+    asked = names.select("name_id", F.transform("groups", lambda group: F.xxhash64(group)).alias("groups"),
+                         F.pmod("name_id", F.lit(name_blocks)).cast("int").alias("name_block"),
+                         F.explode(F.sequence(F.lit(0), F.lit(park_blocks - 1))).alias("park_block"))
+    shared = (asked.groupBy("name_block", "park_block").cogroup(known.groupBy("name_block", "park_block"))
+                   .applyInPandas(_sharing_most, "name_id long, park string, weight double"))
     order = Window.partitionBy("name_id").orderBy(F.desc("weight"), "park")
     best = shared.withColumn("place", F.row_number().over(order)).where(F.col("place") <= CANDIDATES)
     return names.join(best.select("name_id", "park"), "name_id").join(

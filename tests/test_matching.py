@@ -7,6 +7,7 @@ import random
 import pytest
 
 from parklens.functions.text import name_key
+from parklens.plans import matching
 from parklens.plans.matching import learn_odds, match_names
 from parklens.sources import tables
 from tests.conftest import sf_dir
@@ -59,3 +60,14 @@ def test_odds_are_learnt_from_the_pairs():
     for levels, value in odds.items():
         assert math.isclose(math.log(value), math.log(0.25) + (2 * levels.count(0) - 3) * math.log(9), abs_tol=0.2)
     assert learn_odds({}, 3) == {}
+
+
+def test_blocks_do_not_change_the_answers(spark, monkeypatch):
+    units = tables.park_units(spark, sf_dir("sf0.01"))
+    names = tables.visits_yearly(spark, sf_dir("sf0.01")).select("ParkName", "State").distinct()
+    whole = sorted(match_names(names, units).collect(), key=str)
+    monkeypatch.setattr(matching, "NAMES_AT_ONCE", 50)
+    monkeypatch.setattr(matching, "PARKS_AT_ONCE", 30)
+    split = sorted(match_names(names, units).collect(), key=str)
+    assert [r[:3] for r in split] == [r[:3] for r in whole]
+    assert all(math.isclose(a.probability, b.probability, abs_tol=1e-3) for a, b in zip(split, whole, strict=True))
