@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from parklens.session import checkpoint_root
 from parklens.sources import tables
 from parklens.sources.tables import ACTIVITY_COLUMNS, VISITS_MONTHLY_COLUMNS, VISITS_YEARLY_COLUMNS
 
+# Parks of a state that a task compares with one another at a time.
+PARKS_AT_ONCE = 20_000
+
 
 def offers(activities: DataFrame) -> DataFrame:
     """Distinct ``(code, id)`` pairs: the lower-cased park code offering each activity id."""
@@ -192,28 +197,56 @@ def yearly_visits_coded(yearly: DataFrame, monthly: DataFrame, units: DataFrame,
                           F.coalesce("candidates", F.array().cast("array<string>")).alias("candidates")))
 
 
+def _less_visited(parks: pd.DataFrame, others: pd.DataFrame, most: int) -> pd.DataFrame:
+    """For each of ``parks`` the ``most`` less visited of ``others`` that share most activities with it."""
+    others = others.sort_values(["visits", "park_code"])
+    codes, visits = others["park_code"].tolist(), others["visits"].to_numpy(np.int64)
+    numbers = {name: n for n, name in enumerate(sorted(set().union(*others["ids"])))}
+    offered = np.zeros((len(numbers), len(codes)), np.float32)
+    for place, ids in enumerate(others["ids"]):
+        offered[[numbers[name] for name in ids], place] = 1
+    found: list[tuple] = []
+    for park, visited, ids in zip(parks["park_code"], parks["visits"], parks["ids"], strict=True):
+        # The order of ``others`` settles ties, for the first of equal numbers is taken.
+        shared = offered[[numbers[name] for name in ids if name in numbers], :np.searchsorted(visits, visited)].sum(0)
+        for _ in range(min(most, len(shared))):
+            best = shared.argmax()
+            if not shared[best]:
+                break
+            found.append((park, codes[best], int(shared[best]), int(shared[best]) / len(ids), visited, visits[best]))
+            shared[best] = 0
+    return pd.DataFrame(found, columns=["park_code", "alternative", "shared", "coverage", "visits", "alternative_visits"])
+
+
 def quieter_alternatives(units: DataFrame, activities: DataFrame, monthly: DataFrame, year: int = 2023,
                          most: int = 5) -> DataFrame:
     """For each listed park the less visited ones in its states that share most activities with it.
 
     Codes are compared without case.  At most ``most`` alternatives are kept; ties go to fewer visits
     in ``year``, then to the smaller code.  Parks meet by state, each with its set of activities, which
-    is as small as the number of activities; rows of the visit report are summed first.
+    is as small as the number of activities; rows of the visit report are summed first.  A state with
+    very many parks is dealt into blocks, and only the best alternatives of a block leave its task.
     """
     checkpoint_root(units.sparkSession)
     visited = (monthly.where(int_or_null("Year") == year).groupBy(F.lower("UnitCode").alias("park_code"))
                       .agg(F.sum(to_count("RecreationVisits")).alias("visits")).where("visits IS NOT NULL"))
-    offered = offers(activities).groupBy(F.col("code").alias("park_code")).agg(F.collect_set("id").alias("ids"))
+    offered = (offers(activities).where("id IS NOT NULL").groupBy(F.col("code").alias("park_code"))
+                                 .agg(F.collect_set("id").alias("ids")))
     parks = (units.where(F.col("park_code").isNotNull())
                   .select(F.lower("park_code").alias("park_code"), F.explode(split_list("states")).alias("state")).distinct()
                   .join(visited, "park_code").join(offered, "park_code").checkpoint())
-    others = parks.select("state", F.col("park_code").alias("alternative"), F.col("visits").alias("alternative_visits"),
-                          F.col("ids").alias("other_ids"))
-    shared = F.size(F.array_intersect("ids", "other_ids")).cast("bigint")
-    pairs = (parks.join(others, "state").where("alternative_visits < visits")
-                  .select("park_code", "alternative", shared.alias("shared"), ratio(shared, F.size("ids")).alias("coverage"),
-                          "visits", "alternative_visits")
-                  .where("shared > 0").distinct())  # some share several states
+    blocks = parks.groupBy("state").agg(F.floor(F.count(F.lit(1)) / PARKS_AT_ONCE).cast("int").alias("last_block"))
+    dealt = parks.join(blocks, "state").withColumn("own", F.pmod(F.hash("park_code"), F.col("last_block") + 1))
+    every = F.explode(F.sequence(F.lit(0), "last_block"))
+    columns = [F.col(name).alias(name) for name in ("park_code", "visits", "ids", "state")]
+    asked = dealt.select(*columns, F.col("own").alias("block"), every.alias("other_block"))
+    others = dealt.select(*columns, F.col("own").alias("other_block"), every.alias("block"))
+    meeting = ["state", "block", "other_block"]
+    pairs = (asked.groupBy(*meeting).cogroup(others.groupBy(*meeting))
+                  .applyInPandas(lambda parks, others: _less_visited(parks, others, most),
+                                 "park_code string, alternative string, shared long, coverage double, visits long, "
+                                 "alternative_visits long")
+                  .distinct())  # some share several states
     order = Window.partitionBy("park_code").orderBy(F.desc("shared"), "alternative_visits", "alternative")
     return (pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
                  .select("park_code", "alternative", "rank", "shared", "coverage", "visits", "alternative_visits"))
