@@ -102,8 +102,8 @@ def visits_as_of_month(monthly: DataFrame, versions: DataFrame) -> DataFrame:
     """Every monthly visit row with the park's name and designation on the first day of its month.
 
     A row meets each version with its code, whatever the case, that is valid on that day; without any,
-    or without a readable month, it stays once with NULLs.  Versions are looked up once per park and
-    month, not per row, and rows are joined by both, so that a park with very many rows is spread.
+    or without a readable month, it stays once with NULLs.  The versions, a few per park, are sent to
+    every task, so that the visit rows stay where they are.
     """
     month = int_or_null("Year").cast("bigint") * 12 + month_number("Month") - 1
     rows = monthly.withColumn("_code", F.lower("UnitCode")).withColumn("_month", month)
@@ -112,10 +112,8 @@ def visits_as_of_month(monthly: DataFrame, versions: DataFrame) -> DataFrame:
         F.col("valid_from").cast("date").alias("valid_from"),
         _month_index(F.col("valid_from").cast("timestamp")).alias("_from"),
         _month_index(F.col("valid_to").cast("timestamp")).alias("_to"))
-    asked = rows.select("_code", "_month").where("_code IS NOT NULL AND _month IS NOT NULL").distinct()
-    valid = (asked.join(dated, "_code").where("_from <= _month AND (_to IS NULL OR _month < _to)")
-                  .drop("_from", "_to"))
-    return (rows.join(valid, ["_code", "_month"], "left")
+    is_valid = (rows["_code"] == dated["_code"]) & F.expr("_from <= _month AND (_to IS NULL OR _month < _to)")
+    return (rows.join(F.broadcast(dated), is_valid, "left")
                 .select(*monthly.columns, "park_id", "full_name", "designation", "valid_from"))
 
 

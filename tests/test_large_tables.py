@@ -2,7 +2,7 @@
 
 import pytest
 
-from parklens.plans import activities
+from parklens.plans import activities, directory
 from parklens.sources import tables
 from tests.conftest import sf_dir
 
@@ -23,3 +23,9 @@ def test_blocks_of_parks_do_not_change_the_alternatives(spark, monkeypatch):
     whole = sorted(activities.run_quieter_alternatives(spark, sf_dir("sf0.01")).collect())
     monkeypatch.setattr(activities, "PARKS_AT_ONCE", 2)
     assert whole and sorted(activities.run_quieter_alternatives(spark, sf_dir("sf0.01")).collect()) == whole
+
+
+def test_dated_names_do_not_move_the_visits(spark, monthly):
+    versions = spark.createDataFrame([], "park_code string, park_id string, full_name string, designation string, "
+                                         "valid_from date, valid_to date")
+    assert "SortMergeJoin" not in _plan(directory.visits_as_of_month(monthly, versions))
