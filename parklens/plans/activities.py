@@ -151,7 +151,8 @@ def park_visits_enriched_by_name(monthly: DataFrame, units: DataFrame) -> DataFr
     """Every monthly visit row with the park ids found by its code and by its exact name.
 
     ``agreement`` tells whether both ways lead to the same parks: ``same``, ``different``,
-    ``code_only``, ``name_only`` or ``none``.
+    ``code_only``, ``name_only`` or ``none``.  The park list is sent to every task, so that the visit
+    rows stay where they are.
     """
     def ids(key, alias: str) -> DataFrame:
         return (units.where(key.isNotNull()).groupBy(key.alias(f"_{alias}"))
@@ -159,8 +160,8 @@ def park_visits_enriched_by_name(monthly: DataFrame, units: DataFrame) -> DataFr
 
     by_code, by_name = ids(F.lower("park_code"), "ids_by_code"), ids(F.col("full_name"), "ids_by_name")
     nothing = F.array().cast("array<string>")
-    found = (monthly.join(by_code, F.lower("UnitCode") == F.col("_ids_by_code"), "left")
-                    .join(by_name, F.col("ParkName") == F.col("_ids_by_name"), "left")
+    found = (monthly.join(F.broadcast(by_code), F.lower("UnitCode") == F.col("_ids_by_code"), "left")
+                    .join(F.broadcast(by_name), F.col("ParkName") == F.col("_ids_by_name"), "left")
                     .select(*VISITS_MONTHLY_COLUMNS,
                             *[F.coalesce(c, nothing).alias(c) for c in ("ids_by_code", "ids_by_name")]))
     coded, named = F.size("ids_by_code") > 0, F.size("ids_by_name") > 0

@@ -29,3 +29,8 @@ def test_dated_names_do_not_move_the_visits(spark, monthly):
     versions = spark.createDataFrame([], "park_code string, park_id string, full_name string, designation string, "
                                          "valid_from date, valid_to date")
     assert "SortMergeJoin" not in _plan(directory.visits_as_of_month(monthly, versions))
+
+
+def test_parks_by_name_do_not_move_the_visits(spark, monthly):
+    found = activities.park_visits_enriched_by_name(monthly, tables.park_units(spark, sf_dir()))
+    assert "SortMergeJoin" not in _plan(found)
