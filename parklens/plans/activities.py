@@ -110,13 +110,13 @@ def top_activity_per_region(monthly: DataFrame, activities: DataFrame) -> DataFr
 def park_visits_enriched(monthly: DataFrame, units: DataFrame) -> DataFrame:
     """Every monthly visit row with the park list's id and full name, matched by code.
 
-    Adaptive execution broadcasts the park list if its measured size allows it, and else splits the
-    rows of a unit that holds a large share of them over several tasks.
+    The park list is sent to every task, so that the visit rows stay where they are, however many of
+    them one unit has.
     """
     visits = monthly.withColumn("_code", F.lower("UnitCode"))
     listed = units.where(F.col("park_code").isNotNull()).select(
         F.lower("park_code").alias("_code"), "park_id", "full_name")
-    joined = visits.join(listed, on="_code", how="left")
+    joined = visits.join(F.broadcast(listed), on="_code", how="left")
     return joined.select(*VISITS_MONTHLY_COLUMNS, "park_id", "full_name")
 
 

@@ -34,3 +34,7 @@ def test_dated_names_do_not_move_the_visits(spark, monthly):
 def test_parks_by_name_do_not_move_the_visits(spark, monthly):
     found = activities.park_visits_enriched_by_name(monthly, tables.park_units(spark, sf_dir()))
     assert "SortMergeJoin" not in _plan(found)
+
+
+def test_parks_by_code_do_not_move_the_visits(spark, monthly):
+    assert "SortMergeJoin" not in _plan(activities.park_visits_enriched(monthly, tables.park_units(spark, sf_dir())))
