@@ -28,9 +28,7 @@ import json
 import re
 import urllib.error
 import urllib.request
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -201,12 +199,11 @@ def fetch(requests: DataFrame, url: str = "url", headers: dict[str, str] | None
     _ship_by_value()
     sent = dict(headers or {})
 
-    @F.pandas_udf("http_status int, received_at timestamp, body string")
-    def answered(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for urls in batches:
-            rows = [(*_answer(u or "", sent, timeout), pd.Timestamp.now("UTC")) for u in urls]
-            frame = pd.DataFrame(rows, columns=["http_status", "body", "received_at"])
-            yield frame.astype({"http_status": "Int32"})[["http_status", "received_at", "body"]]
+    # Not an Arrow function, which would hold the answers to thousands of requests at a time.
+    @F.udf("http_status int, received_at timestamp, body string", useArrow=False)
+    def answered(address: str | None) -> tuple[int | None, dt.datetime, str]:
+        status, body = _answer(address or "", sent, timeout)
+        return status, dt.datetime.now(dt.timezone.utc), body
 
     # Non-deterministic for the optimizer, so that no request is sent once for each column.
     return (requests.withColumn("_answer", answered.asNondeterministic()(F.col(url)))

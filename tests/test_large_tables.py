@@ -3,7 +3,7 @@
 import pytest
 
 from parklens.plans import activities, directory
-from parklens.sources import tables
+from parklens.sources import rest, tables
 from tests.conftest import sf_dir
 
 
@@ -38,3 +38,7 @@ def test_parks_by_name_do_not_move_the_visits(spark, monthly):
 
 def test_parks_by_code_do_not_move_the_visits(spark, monthly):
     assert "SortMergeJoin" not in _plan(activities.park_visits_enriched(monthly, tables.park_units(spark, sf_dir())))
+
+
+def test_answers_are_not_gathered_in_arrow_batches(spark):
+    assert "ArrowEvalPython" not in _plan(rest.fetch(spark.createDataFrame([("data:,x",)], "url string")))
