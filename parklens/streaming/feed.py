@@ -174,21 +174,30 @@ def read_parks_per_fetch(spark: SparkSession, target: str) -> DataFrame:
 
 # Version of the on-disk layout of stream outputs and checkpoints; a new layout starts afresh
 # instead of resuming state written by an older one.
-STREAM_LAYOUT = 3
+STREAM_LAYOUT = 4
 
 
 def _tag(*parts: str) -> str:
     return hashlib.sha1("|".join([*parts, str(STREAM_LAYOUT)]).encode("utf-8")).hexdigest()[:12]
 
 
+def _found(spark: SparkSession, pattern: str) -> int:
+    """How many files or folders match ``pattern``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return len(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or [])
+
+
 def _locations(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
     """Output and checkpoint folders of a job reading the deliveries under ``root``.
 
     The checkpoint folder is named after the output folder too: a checkpoint records progress
-    into one output, so a different output (another storage root) never resumes it.
+    into one output, so a different output (another storage root) never resumes it.  If the output
+    is gone, its progress is worthless: the job begins again with a new, numbered checkpoint.
     """
     target = f"{storage_root(spark)}/streams/{job}-{_tag(root.rstrip('/'))}"
-    return target, f"{stream_checkpoint_root(spark)}/{job}-{_tag(root.rstrip('/'), target)}"
+    progress = f"{stream_checkpoint_root(spark)}/{job}-{_tag(root.rstrip('/'), target)}"
+    begun = _found(spark, f"{progress}/*")
+    return target, f"{progress}/{max(begun - 1, 0) if _found(spark, target) else begun}"
 
 
 def _stored_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -145,6 +145,23 @@ def test_stored_table_may_be_a_folder_of_files(spark, split_table, job, sql):
         assert_same_rows(job(spark, split_table), duck(sf_dir()), sql)
 
 
+@pytest.mark.parametrize("job, sql", [
+    (run_activity_parks_per_fetch, ACTIVITY_PARKS_PER_FETCH_SQL),
+    (run_activity_feed_latest, ACTIVITY_FEED_LATEST_SQL),
+    (run_land_feed_pages, LAND_FEED_PAGES_SQL),
+])
+def test_lost_output_is_built_again(spark, job, sql):
+    before, storage = spark.conf.get("parklens.storage.root"), tempfile.mkdtemp(prefix="run-lost-")
+    try:
+        spark.conf.set("parklens.storage.root", storage)
+        job(spark, sf_dir())
+        os.rename(os.path.join(storage, "streams"), os.path.join(storage, "moved"))
+        for _ in range(2):
+            assert_same_rows(job(spark, sf_dir()), duck(sf_dir()), sql)
+    finally:
+        spark.conf.set("parklens.storage.root", before)
+
+
 def test_endpoint_records_arrive_once_across_restarts(spark):
     served, work = tempfile.mkdtemp(prefix="run-pages-"), tempfile.mkdtemp(prefix="run-endpoint-")
     target, checkpoint = os.path.join(work, "out"), os.path.join(work, "ck")
