@@ -14,6 +14,19 @@ from pyspark.sql import functions as F
 
 from parklens.functions.text import to_count
 
+# Rows that a task takes at a time where nearly every row is a group of its own.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(*tables: DataFrame) -> int:
+    """How many tasks share the rows of ``tables``, so that none holds more groups in larger tables.
+
+    Grouping before the shuffle doesn't shrink rows that are nearly all different: it only gathers
+    them in the memory of the scan.  Such rows are dealt by their keys to this many tasks first.
+    """
+    rows = sum(table.count() for table in tables)
+    return max(rows // ROWS_PER_TASK + 1, tables[0].sparkSession.sparkContext.defaultParallelism)
+
 
 def total_by(df: DataFrame, keys: Sequence[str | Column], value: str = "RecreationVisits",
              alias: str = "total", strict: bool = True) -> DataFrame:

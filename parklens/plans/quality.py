@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parklens.functions.text import (INTEGER_TEXT, bigint_or_null, int_or_null, month_number,
                                      name_key)
+from parklens.operators.aggregate import tasks_for
 from parklens.operators.graph import connected_components
 from parklens.plans.common import sql_int, sql_month
 from parklens.sources import tables
@@ -40,8 +41,8 @@ def validate_visit_counts(yearly: DataFrame, monthly: DataFrame) -> DataFrame:
 
 def duplicate_monthly_rows(monthly: DataFrame) -> DataFrame:
     """Distinct monthly rows that occur more than once (all eight columns equal, NULL = NULL)."""
-    return (monthly.groupBy(*monthly.columns).agg(F.count(F.lit(1)).alias("copies"))
-                   .where(F.col("copies") > 1))
+    dealt = monthly.repartition(tasks_for(monthly), *monthly.columns)
+    return dealt.groupBy(*monthly.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def missing_months(monthly: DataFrame) -> DataFrame:

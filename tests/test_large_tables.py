@@ -2,7 +2,7 @@
 
 import pytest
 
-from parklens.plans import activities, directory
+from parklens.plans import activities, directory, quality
 from parklens.sources import rest, tables
 from tests.conftest import sf_dir
 
@@ -42,3 +42,7 @@ def test_parks_by_code_do_not_move_the_visits(spark, monthly):
 
 def test_answers_are_not_gathered_in_arrow_batches(spark):
     assert "ArrowEvalPython" not in _plan(rest.fetch(spark.createDataFrame([("data:,x",)], "url string")))
+
+
+def test_different_rows_are_not_gathered_where_they_are_read(spark, monthly):
+    assert "HashAggregate" not in _plan(quality.duplicate_monthly_rows(monthly)).rsplit("Exchange", 1)[1]
