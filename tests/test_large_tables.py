@@ -2,7 +2,8 @@
 
 import pytest
 
-from parklens.plans import activities, directory, quality
+from parklens.operators import aggregate
+from parklens.plans import activities, directory, quality, reports
 from parklens.sources import rest, tables
 from tests.conftest import sf_dir
 
@@ -46,3 +47,12 @@ def test_answers_are_not_gathered_in_arrow_batches(spark):
 
 def test_different_rows_are_not_gathered_where_they_are_read(spark, monthly):
     assert "HashAggregate" not in _plan(quality.duplicate_monthly_rows(monthly)).rsplit("Exchange", 1)[1]
+
+
+def test_monthly_totals_are_grouped_and_ordered_in_small_tasks(spark, monthly, monkeypatch):
+    monkeypatch.setattr(aggregate, "ROWS_PER_TASK", 200)
+    found = reports.yearly_monthly_visits(tables.visits_yearly(spark, sf_dir()), monthly)
+    assert "HashAggregate" not in _plan(found).rsplit("Exchange", 1)[1]
+    assert aggregate.tasks_for(monthly) > 8
+    keys = [[(value is None, value or "") for value in (r.ParkName, r.Year, r.Month)] for r in found.collect()]
+    assert keys and keys == sorted(keys)
