@@ -14,28 +14,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parklens.functions.text import empty_as_null
 from parklens.plans.ingest import ingest
-from parklens.sources.files import CSV_QUOTING, list_files, of_each_file
+from parklens.sources.files import CSV_QUOTING, has_record_per_line, list_files, of_each_file
 from parklens.sources.tables import VISITS_BY_MONTH, text_schema
 
+# Reports of more bytes are read by several tasks where their lines allow it.
+WHOLE_BYTES = 128 * 1024 * 1024
+
 
 def read_drops(spark: SparkSession, folder: str, columns: list[str]) -> tuple[DataFrame, dict[str, list[str]]]:
     """``columns`` of all header CSV files below ``folder`` as text, and the files set aside.
 
     Returns the rows and, for each file without some of the columns, the names that it lacks; a
     name that a header repeats is taken as lacking.  Files without any text are passed over.  Text is kept as written, line breaks included;
-    empty text is NULL.  Files with the same header are read in one scan, each file by one task.
+    empty text is NULL.  Files with the same header are read in one scan.  A file is read by one task,
+    or by several if it is larger than ``WHOLE_BYTES`` and none of its fields holds a line break.
     A row whose number of fields differs from its header's is an error.
     """
     reader = spark.read.options(header=True, multiLine=True, **CSV_QUOTING)
     files = list_files(spark, folder)
-    by_header = defaultdict(list)
-    for file, header in zip(files, of_each_file(files, lambda file: reader.csv(file).columns)):
-        by_header[tuple(name.removeprefix("\ufeff") for name in header)].append(file)
-    lacking = {header: [name for name in columns if name not in header] for header in by_header}
-    rows = [reader.schema(text_schema(list(header))).option("mode", "FAILFAST").csv(found)
-                  .select(*[empty_as_null(f"`{name}`").alias(name) for name in columns])
-            for header, found in by_header.items() if not lacking[header]]
-    set_aside = {file: lacking[header] for header, found in by_header.items() for file in found if lacking[header]}
+    headers = {file: tuple(name.removeprefix("\ufeff") for name in header)
+               for file, header in zip(files, of_each_file(files, lambda file: reader.csv(file).columns))}
+    lacking = {file: [name for name in columns if name not in header] for file, header in headers.items()}
+    set_aside = {file: names for file, names in lacking.items() if names}
+    usable = [file for file in files if file not in set_aside]
+    large = [file for file in list_files(spark, folder, WHOLE_BYTES) if file in usable]
+    shared = dict(zip(large, of_each_file(large, lambda file: has_record_per_line(spark, file))))
+    scans = defaultdict(list)
+    for file in usable:
+        scans[headers[file], shared.get(file, False)].append(file)
+    rows = [spark.read.schema(text_schema(list(header)))
+                 .options(header=True, multiLine=not split, columnPruning=False, mode="FAILFAST", **CSV_QUOTING)
+                 .csv(found)
+                 .select(*[empty_as_null(f"`{name}`").alias(name) for name in columns])
+            for (header, split), found in scans.items()]
     return reduce(DataFrame.union, rows, spark.createDataFrame([], text_schema(columns))), set_aside
 
 

@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parklens.session import checkpoint_root
@@ -23,6 +24,11 @@ from parklens.session import checkpoint_root
 # How landed CSV is written and read: quotes inside a field are doubled.
 CSV_QUOTING = {"quote": '"', "escape": '"'}
 
+# A line that is a record of its own: every quoted field is closed in it, and carriage returns only end it.
+# Lines of nothing but blanks are left out, as readers differ on them.
+_RECORD = (r'^(?![\x00-\x0C\x0E-\x20]+\r?\z)'
+           r'(?:"(?:[^"\r]|"")*+"|[^",\r]*+)(?:,(?:"(?:[^"\r]|"")*+"|[^",\r]*+))*+\r?\z')
+
 
 def _computed(df: DataFrame) -> DataFrame:
     """``df`` computed in full and read back from the checkpoint folder."""
@@ -105,13 +111,24 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of all files below ``folder``, in order; names starting with ``_`` or ``.`` are left out.
+def has_record_per_line(spark: SparkSession, file: str) -> bool:
+    """Whether each line of a CSV file is a record of its own, so that tasks can share the file.
+
+    Not so if a field holds a line break, or if only some lines end with a carriage return.
+    """
+    lines = spark.read.option("lineSep", "\n").text(file)
+    returns = F.col("value").endswith("\r")
+    found = lines.agg(F.every(F.col("value").rlike(_RECORD)), F.min(returns) == F.max(returns)).first()
+    return all(found)
+
+
+def list_files(spark: SparkSession, folder: str, larger_than: int = -1) -> list[str]:
+    """Paths of all files below ``folder`` with more bytes than ``larger_than``, in order.
 
-    Only the listing is read, not the files.
+    Names starting with ``_`` or ``.`` are left out.  Only the listing is read, not the files.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return sorted(row.path for row in files.select("path").toLocalIterator())
+    return sorted(row.path for row in files.where(F.col("length") > larger_than).select("path").toLocalIterator())
 
 
 def of_each_file(files: Sequence[str], describe: Callable[[str], Any]) -> list[Any]:

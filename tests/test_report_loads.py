@@ -5,7 +5,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from parklens.plans import drops
 from parklens.plans.drops import load_report_drops
 from parklens.plans.feed import extract_activities
 from parklens.plans.ingest import ingest
@@ -49,6 +51,38 @@ def test_report_files_are_loaded_by_header(spark, capsys):
     assert spark.table(VISITS_BY_MONTH.table).count() == 3
 
 
+# Made-up reports: what follows a thousand plain rows, and whether several tasks may read the file.
+@pytest.mark.parametrize("last, ends, shared", [
+    ('"Oak, ""Old"" Grove ", OAKA,"",East,"AZ,UT",2002,01,3\n\nÉlm,,,,,,,\n', "\n", True),
+    ('"Oak, ""Old"" Grove ", OAKA,"",East,"AZ,UT",2002,01,3\n\nÉlm,,,,,,,\n', "\r\n", True),
+    ('"Oak\nGrove",OAKA,,East,AZ,2002,1,3\n', "\n", False),
+    ("Oak\rGrove,OAKA,,East,AZ,2002,1,3\n", "\n", False),
+    ("Oak,OAKA,,East,AZ,2002,1,3\r\n", "\n", False),
+    ('Oak 5" tall,OAKA,,East,AZ,2002,1,"3\n4"\n', "\n", False),
+])
+def test_tasks_share_a_large_report(spark, monkeypatch, last, ends, shared):
+    folder = tempfile.mkdtemp(prefix="run-drops-")
+    header, row = FIRST.splitlines()[:2]
+    text = "\n".join([header, *[f"{row}{n}" for n in range(1000)], last])
+    _write(folder, "a.csv", text.replace("\n", ends), "utf-8-sig")
+    whole = drops.read_drops(spark, folder, VISITS_BY_MONTH.columns)[0].collect()
+    assert len(whole) > 1000
+    monkeypatch.setattr(drops, "WHOLE_BYTES", 10_000, raising=False)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        rows = drops.read_drops(spark, folder, VISITS_BY_MONTH.columns)[0]
+        assert sorted(map(repr, rows.collect())) == sorted(map(repr, whole))
+        tasks = rows.select(F.spark_partition_id()).distinct().count()
+        assert tasks > 3 if shared else tasks == 1
+        if shared:
+            _write(folder, "a.csv", text + "Elm,too few fields\n")
+            with pytest.raises(Exception, match="MALFORMED"):
+                drops.read_drops(spark, folder, VISITS_BY_MONTH.columns)[0].select("ParkName").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_only_unusable_reports_change_nothing(spark):
     folder, storage = tempfile.mkdtemp(prefix="run-drops-"), tempfile.mkdtemp(prefix="run-lake-")
     ingest(spark, spark.createDataFrame(ROWS, VISITS_BY_MONTH.schema), VISITS_BY_MONTH, storage)
